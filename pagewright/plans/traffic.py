@@ -243,3 +243,38 @@ def arrival_lag_profile(requests: DataFrame, logins: DataFrame) -> DataFrame:
         F.max("lag").alias("max_lag_us"),
         F.count_if(F.col("lag") < 0).alias("n_negative"),
     )
+
+
+def traffic_forecast(requests: DataFrame, history_days: int = 14) -> DataFrame:
+    """Next-day request volume per site from a least-squares trend over its daily counts.
+
+    Daily counts come from a combining aggregate; the trend uses only the
+    sums over each site's last `history_days` days, so no site's history is
+    collected anywhere. Also reports the recent mean and the same weekday's
+    mean, and the forecast is the trend clipped at zero.
+    """
+    reqs = routing.distinct_requests(requests, "site_id", "ts")
+    daily = reqs.groupBy("site_id", _day()).agg(F.count(F.lit(1)).alias("n"))
+    last = daily.groupBy("site_id").agg(F.max("day").alias("last_day"))
+    recent = daily.join(last, "site_id").withColumn("x", F.datediff("day", "last_day").cast("double")).where(
+        F.col("x") > -history_days)
+    target_dow = F.dayofweek(F.date_add("last_day", 1))
+    sums = recent.groupBy("site_id", "last_day").agg(
+        F.count(F.lit(1)).alias("k"), F.sum("x").alias("sx"), F.sum("n").alias("sy"),
+        F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("x") * F.col("n")).alias("sxy"),
+        F.avg(F.when(F.dayofweek("day") == target_dow, F.col("n"))).alias("same_weekday_mean"),
+    )
+    k = F.col("k").cast("double")
+    denom = k * F.col("sxx") - F.col("sx") * F.col("sx")
+    slope = F.when(denom != 0, (k * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(F.lit(0.0))
+    intercept = (F.col("sy") - slope * F.col("sx")) / k
+    trend = intercept + slope * F.lit(1.0)
+    return sums.select(
+        "site_id",
+        F.date_add("last_day", 1).alias("forecast_day"),
+        F.col("k").alias("n_days"),
+        F.round(F.col("sy") / k, 3).alias("recent_mean"),
+        F.round("same_weekday_mean", 3).alias("same_weekday_mean"),
+        F.round(slope, 4).alias("slope_per_day"),
+        F.round(F.greatest(trend, F.lit(0.0)), 3).alias("forecast"),
+    )
