@@ -44,26 +44,26 @@ def _name_keys(names: DataFrame, k: int) -> DataFrame:
                                           ).select("site_id", "name", "file", "L", "s.seg_no", "s.seg")
 
 
-def _query_keys(queries: DataFrame, k: int) -> DataFrame:
+def _query_keys(queries: DataFrame, names: DataFrame, k: int) -> DataFrame:
+    """Join keys of the paths: only for name lengths that occur in the site."""
     parts = k + 1
-    combos = [F.struct(F.lit(dl).alias("dl"), F.lit(i).alias("seg_no"), F.lit(sh).alias("shift"))
-              for dl in range(-k, k + 1) for i in range(parts) for sh in range(-k, k + 1)]
+    lengths = names.select("site_id", F.length("name").alias("L")).where(F.col("L") >= parts).distinct()
     lq = F.length("q")
-    exploded = queries.select("site_id", "path", "q", lq.alias("lq"), F.explode(F.array(*combos)).alias("c"))
-    L = F.col("lq") + F.col("c.dl")
-    cols = []
-    for i in range(parts):
-        start, seg_len = _segment(L, i, parts)
-        cols.append((i, start, seg_len))
+    by_len = queries.select("site_id", "path", "q", lq.alias("lq"),
+                            F.explode(F.sequence(lq - k, lq + k)).alias("L")).join(
+        lengths, ["site_id", "L"], "left_semi")
+    combos = [F.struct(F.lit(i).alias("seg_no"), F.lit(sh).alias("shift"))
+              for i in range(parts) for sh in range(-k, k + 1)]
+    exploded = by_len.select("site_id", "path", "q", "lq", "L", F.explode(F.array(*combos)).alias("c"))
     start = F.lit(None).cast("int")
     seg_len = F.lit(None).cast("int")
-    for i, s, n in cols:
+    for i in range(parts):
+        s, n = _segment(F.col("L"), i, parts)
         start = F.when(F.col("c.seg_no") == i, s + F.col("c.shift")).otherwise(start)
         seg_len = F.when(F.col("c.seg_no") == i, n).otherwise(seg_len)
-    keyed = exploded.select("site_id", "path", "q", "lq", L.alias("L"), F.col("c.seg_no").alias("seg_no"),
+    keyed = exploded.select("site_id", "path", "q", "lq", "L", F.col("c.seg_no").alias("seg_no"),
                             start.alias("start"), seg_len.alias("seg_len"))
-    valid = keyed.where((F.col("L") >= parts) & (F.col("start") >= 0)
-                        & (F.col("start") + F.col("seg_len") <= F.col("lq")))
+    valid = keyed.where((F.col("start") >= 0) & (F.col("start") + F.col("seg_len") <= F.col("lq")))
     return valid.select("site_id", "path", "q", "L", "seg_no",
                         F.substring(F.col("q"), F.col("start") + 1, F.col("seg_len")).alias("seg")).distinct()
 
@@ -74,7 +74,7 @@ def suggest(queries: DataFrame, names: DataFrame, k: int = MAX_DISTANCE) -> Data
     Returns (site_id, path, suggestion, distance) for every query with a name
     within distance k: the least distance, ties broken by the least file.
     """
-    long_pairs = _query_keys(queries, k).join(_name_keys(names, k), ["site_id", "L", "seg_no", "seg"], "inner")
+    long_pairs = _query_keys(queries, names, k).join(_name_keys(names, k), ["site_id", "L", "seg_no", "seg"], "inner")
     short_names = names.where(F.length("name") <= k).select(
         "site_id", "name", "file", F.explode(F.sequence(F.lit(0), F.length("name") + k)).alias("lq"))
     short_pairs = queries.where(F.length("q") <= 2 * k).select("site_id", "path", "q", F.length("q").alias("lq")) \

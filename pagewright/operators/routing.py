@@ -178,3 +178,22 @@ def url_resolve(requests: DataFrame, files: DataFrame) -> DataFrame:
     """One row per distinct request: request_id, site_id, status, match_kind, file."""
     reqs = distinct_requests(requests, "site_id", "path", "is_admin")
     return attribute(reqs, files).select("request_id", "site_id", "status", "match_kind", "file")
+
+
+# Reference statement of request_gate in DuckDB SQL, over a view named `requests`.
+REQUEST_GATE_SQL = r"""
+WITH r AS (
+  SELECT DISTINCT request_id, site_id, path, is_admin,
+         string_split(regexp_replace(path, '^/+|/+$', '', 'g'), '/') AS segs
+  FROM requests
+)
+SELECT request_id, site_id, decision,
+       CAST(CASE decision WHEN 'api' THEN 404 WHEN 'redirect' THEN 302 END AS INTEGER) AS status
+FROM (
+  SELECT request_id, site_id,
+         CASE WHEN starts_with(path, 'api/') THEN 'api'
+              WHEN segs[1] = 'admin' AND (len(segs) < 2 OR segs[2] <> 'login') AND NOT is_admin THEN 'redirect'
+              ELSE 'pass' END AS decision
+  FROM r
+)
+"""

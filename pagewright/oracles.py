@@ -1,9 +1,18 @@
 """Reference SQL for the queries whose result DuckDB can state directly.
 
-Each statement runs over the input tables registered as views under their
-own names; the tests compare these results with the Spark jobs.
+Each statement lives beside its query's code and runs over the input
+tables registered as views under their own names; the tests compare these
+results with the Spark jobs.
 """
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+from pagewright.operators.routing import REQUEST_GATE_SQL
+from pagewright.plans.traffic import ADMIN_REDIRECTS_DAILY_SQL, ARRIVAL_LAG_PROFILE_SQL, CLIENT_TRAFFIC_SQL
+
+ORACLE_SQL: dict[str, str] = {
+    "request_gate": REQUEST_GATE_SQL,
+    "admin_redirects_daily": ADMIN_REDIRECTS_DAILY_SQL,
+    "arrival_lag_profile": ARRIVAL_LAG_PROFILE_SQL,
+    "client_traffic": CLIENT_TRAFFIC_SQL,
+}

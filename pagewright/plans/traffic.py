@@ -278,3 +278,62 @@ def traffic_forecast(requests: DataFrame, history_days: int = 14) -> DataFrame:
         F.round(slope, 4).alias("slope_per_day"),
         F.round(F.greatest(trend, F.lit(0.0)), 3).alias("forecast"),
     )
+
+
+# Reference statements in DuckDB SQL, over views named after the input tables.
+
+# Unicode whitespace as Python's str.strip() sees it, for RE2.
+_SQL_WS = r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+_SQL_CLIENT = (
+    "CASE WHEN forwarded_for IS NOT NULL AND forwarded_for <> '' "
+    f"THEN regexp_replace(split_part(forwarded_for, ',', 1), '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g') "
+    "WHEN peer IS NOT NULL THEN peer ELSE 'unknown' END"
+)
+
+ADMIN_REDIRECTS_DAILY_SQL = r"""
+WITH r AS (
+  SELECT DISTINCT request_id, site_id, ts, path, is_admin,
+         string_split(regexp_replace(path, '^/+|/+$', '', 'g'), '/') AS segs
+  FROM requests
+)
+SELECT site_id, CAST(timezone('UTC', ts) AS DATE) AS day,
+       COUNT(*) AS n_admin,
+       COUNT(*) FILTER (WHERE len(segs) >= 2 AND segs[2] = 'login') AS n_login,
+       COUNT(*) FILTER (WHERE NOT starts_with(path, 'api/') AND (len(segs) < 2 OR segs[2] <> 'login')
+                        AND NOT is_admin) AS n_redirected,
+       COUNT(*) FILTER (WHERE is_admin) AS n_cookie
+FROM r WHERE segs[1] = 'admin'
+GROUP BY 1, 2
+"""
+
+ARRIVAL_LAG_PROFILE_SQL = r"""
+WITH rows AS (
+  SELECT DISTINCT 'requests' AS log, request_id AS row_id, site_id, ts, received_at FROM requests
+  UNION ALL
+  SELECT DISTINCT 'logins' AS log, attempt_id AS row_id, site_id, ts, received_at FROM logins
+)
+SELECT log, site_id, CAST(timezone('UTC', ts) AS DATE) AS day,
+       COUNT(*) AS n_rows,
+       COUNT(*) FILTER (WHERE epoch_us(received_at) - epoch_us(ts) > 60000000) AS n_over_1m,
+       COUNT(*) FILTER (WHERE epoch_us(received_at) - epoch_us(ts) > 600000000) AS n_over_10m,
+       COUNT(*) FILTER (WHERE epoch_us(received_at) - epoch_us(ts) > 3600000000) AS n_over_1h,
+       MAX(epoch_us(received_at) - epoch_us(ts)) AS max_lag_us,
+       COUNT(*) FILTER (WHERE epoch_us(received_at) - epoch_us(ts) < 0) AS n_negative
+FROM rows GROUP BY 1, 2, 3
+"""
+
+CLIENT_TRAFFIC_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT request_id, site_id, ts, path, is_admin, forwarded_for, peer,
+         string_split(regexp_replace(path, '^/+|/+$', '', 'g'), '/') AS segs
+  FROM requests
+)
+SELECT site_id, {_SQL_CLIENT} AS client,
+       COUNT(*) AS n_requests,
+       COUNT(*) FILTER (WHERE NOT starts_with(path, 'api/') AND segs[1] = 'admin'
+                        AND (len(segs) < 2 OR segs[2] <> 'login') AND NOT is_admin) AS n_redirect,
+       COUNT(*) FILTER (WHERE starts_with(path, 'api/')) AS n_api,
+       MIN(ts) AS first_ts, MAX(ts) AS last_ts
+FROM r GROUP BY 1, 2
+"""
