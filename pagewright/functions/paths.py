@@ -86,3 +86,8 @@ def ancestor_folders(col: Column) -> Column:
     return F.when(n <= 1, empty_strings()).otherwise(
         F.transform(F.sequence(F.lit(1), n - 1), lambda k: F.array_join(F.slice(segs, 1, k), "/"))
     )
+
+
+def indices(n: Column) -> Column:
+    """0, 1, ..., n-1 as an array; empty for n <= 0 (sequence(0, -1) would count down)."""
+    return F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast(T.ArrayType(T.IntegerType())))

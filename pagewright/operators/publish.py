@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pagewright.functions.jsonparse import parse_catalog, parse_object
-from pagewright.functions.paths import collapse_slashes
+from pagewright.functions.paths import collapse_slashes, indices
 from pagewright.functions.text import PY_WHITESPACE_CLASS, decode_utf8, html_escape, literal_regex
 
 # --- parameters ---------------------------------------------------------------
@@ -212,7 +212,7 @@ def expand_markers(content: Column, context: Column, renderers: Mapping[str, Ren
             expr = F.when(name == key, value) if expr is None else expr.when(name == key, value)
         return expr.otherwise(out)
 
-    tail = F.transform(F.sequence(F.lit(0), F.size(markers) - 1),
+    tail = F.transform(indices(F.size(markers)),
                        lambda i: F.concat(replacement(i), F.get(pieces, i + 1)))
     return F.when(F.size(markers) == 0, content).otherwise(
         F.concat(F.get(pieces, 0), F.array_join(tail, ""))

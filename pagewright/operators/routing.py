@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pagewright.functions.paths import normalize_relative, outer_segments
+from pagewright.functions.paths import normalize_relative, outer_segments, strip_slashes
 
 API = "api"
 REDIRECT = "redirect"
@@ -74,24 +74,22 @@ def request_gate(requests: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(path: Column, segs: Column) -> Column:
+def _prefix_candidates(stripped: Column, top: Column) -> Column:
+    """For k = top down to 1: the first k segments of `stripped` plus .html."""
+    return F.when(top >= 1, F.transform(
+        F.sequence(top, F.lit(1), F.lit(-1)),
+        lambda k: F.concat(F.call_function("substring_index", stripped, F.lit("/"), k), F.lit(".html")),
+    )).otherwise(F.array().cast(T.ArrayType(T.StringType())))
+
+
+def _candidates(path: Column) -> Column:
     """Ordered candidate file paths for a non-API path; element 0 is rank 0.
 
-    `segs` is the path's segment list with outer slashes removed, passed as
-    a column so it is computed once per path. For the home path the only
-    candidate is home.html. Otherwise: the path itself, path.html,
-    path/index.html, then for k = segments-1 down to 1 the first k segments
-    plus .html.
+    For the home path the only candidate is home.html. Otherwise: the path
+    itself, path.html, path/index.html, then for k = segments-1 down to 1 the
+    first k segments (outer slashes removed) plus .html.
     """
-    n = F.size(segs)
-    prefixes = F.when(n >= 2, F.transform(
-        F.sequence(n - 1, F.lit(1), F.lit(-1)),
-        lambda k: F.concat(F.array_join(F.slice(segs, 1, k), "/"), F.lit(".html")),
-    )).otherwise(F.array().cast(T.ArrayType(T.StringType())))
-    regular = F.concat(
-        F.array(path, F.concat(path, F.lit(".html")), F.concat(path, F.lit("/index.html"))),
-        prefixes,
-    )
+    regular = F.array(path, F.concat(path, F.lit(".html")), F.concat(path, F.lit("/index.html")))
     return F.when(path.isin("", "/"), F.array(F.lit(HOME_FILE))).otherwise(regular)
 
 
@@ -115,14 +113,33 @@ def resolve_paths(paths: DataFrame, files: DataFrame) -> DataFrame:
     applied per request by `attribute`). API paths get NULLs.
     """
     keys = paths.select("site_id", "path").distinct()
-    cands = (
-        keys.where(~F.startswith(F.col("path"), F.lit("api/")))
-        .select("site_id", "path", outer_segments(F.col("path")).alias("segs"))
-        .select("site_id", "path",
-                F.posexplode(_candidates(F.col("path"), F.col("segs"))).alias("rank", "cand"))
-        .select("site_id", "path", "rank", normalize_relative(F.col("cand")).alias("file"))
-        .where(F.col("file").isNotNull() & (F.col("file") != ""))
+    serving = keys.where(~F.startswith(F.col("path"), F.lit("api/")))
+    # The direct, .html and index candidates, normalized one by one.
+    fixed = serving.select(
+        "site_id", "path", F.posexplode(_candidates(F.col("path"))).alias("rank", "cand")
+    ).select("site_id", "path", "rank", normalize_relative(F.col("cand")).alias("file"))
+    # Prefix candidates. When the path has no empty, '.' or '..' segment they
+    # are already normalized, so only unusual paths pay for normalization.
+    stripped = strip_slashes(F.col("path"))
+    segs = F.split(F.col("stripped"), "/", -1)
+    with_segs = serving.where(~F.col("path").isin("", "/")).select("site_id", "path", stripped.alias("stripped")) \
+        .withColumn("n", F.size(segs)).withColumn(
+            "plain", ~F.exists(segs, lambda seg: seg.isin("", ".", "..")))
+    # A plain candidate of k segments can only match a file of k segments, so
+    # plain paths stop at the site's deepest file; ranks keep their order.
+    depth = files.groupBy("site_id").agg(F.max(F.size(F.split("path", "/", -1))).alias("depth"))
+    top = F.when(F.col("plain"), F.least(F.col("n") - 1, F.coalesce(F.col("depth"), F.lit(0)))).otherwise(
+        F.col("n") - 1)
+    prefixes = with_segs.where(F.col("n") >= 2).join(depth, "site_id", "left").select(
+        "site_id", "path", "stripped", "plain", "n", top.alias("top"),
+    ).select(
+        "site_id", "path", "plain", "n", "top",
+        F.posexplode(_prefix_candidates(F.col("stripped"), F.col("top"))).alias("k", "cand"),
+    ).select(
+        "site_id", "path", (F.col("n") - 1 - F.col("top") + F.col("k") + 3).alias("rank"),
+        F.when(F.col("plain"), F.col("cand")).otherwise(normalize_relative(F.col("cand"))).alias("file"),
     )
+    cands = fixed.unionByName(prefixes).where(F.col("file").isNotNull() & (F.col("file") != ""))
     listing = files.select("site_id", F.col("path").alias("file")).distinct()
     matched = cands.join(listing, ["site_id", "file"], "inner")
     best = matched.groupBy("site_id", "path").agg(

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagewright.functions.jsonparse import parse_object
+from pagewright.functions.paths import indices
 from pagewright.functions.text import PY_WHITESPACE_CLASS
 from pagewright.operators import graph, publish as pub, routing
 
@@ -34,7 +35,7 @@ def matches_with_pos(text: Column, regex: str, group: int = 1) -> Column:
     whole = F.transform(F.regexp_extract_all(text, F.lit(regex), 0), lambda m: F.length(m))
     pieces = F.transform(F.split(text, regex, -1), lambda p: F.length(p))
     return F.transform(
-        F.sequence(F.lit(0), F.size(values) - 1),
+        indices(F.size(values)),
         lambda i: F.struct(
             (F.aggregate(F.slice(pieces, 1, i + 1), F.lit(0), lambda a, b: a + b)
              + F.aggregate(F.slice(whole, 1, i), F.lit(0), lambda a, b: a + b)).cast("long").alias("pos"),
