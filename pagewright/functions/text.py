@@ -42,8 +42,12 @@ def normalize_newlines(col: Column) -> Column:
 
 
 def decode_utf8(col: Column) -> Column:
-    """UTF-8 text of a binary column with newlines normalized."""
-    return normalize_newlines(F.decode(col, "UTF-8"))
+    """UTF-8 text of a binary column with newlines normalized.
+
+    Malformed byte sequences become U+FFFD instead of failing the job, so a
+    binary file that reaches a text expression cannot stop a whole build.
+    """
+    return normalize_newlines(F.make_valid_utf8(col.cast("string")))
 
 
 def html_escape(col: Column) -> Column:

@@ -187,44 +187,48 @@ def page_context(repo_files: DataFrame, site_name: str = SITE_NAME) -> DataFrame
 
 # --- markers ---------------------------------------------------------------------------
 
-def expand_markers(content: Column, context: Column, renderers: Mapping[str, Renderer],
-                   namespace: str = MARKER_NAMESPACE) -> Column:
-    """Replace registered markers in one left-to-right pass.
+def with_expanded(df: DataFrame, content: str, context: str, renderers: Mapping[str, Renderer],
+                  namespace: str = MARKER_NAMESPACE, out: str = "expanded") -> DataFrame:
+    """Add `out`: `content` with registered markers replaced in one left-to-right pass.
 
     The body is split around every marker; each marker is replaced by its
     renderer's output (NULL or '' deletes it) or kept verbatim when the name
-    has no renderer. Inserted text is never rescanned.
+    has no renderer. Inserted text is never rescanned. The split pieces are
+    materialized as columns first, so the per-marker lambda only reads them.
     """
     if not renderers:
-        return content
+        return df.withColumn(out, F.col(content))
     regex = marker_regex(namespace)
-    pieces = F.split(content, regex, -1)
-    markers = F.regexp_extract_all(content, F.lit(regex), 0)
-    names = F.regexp_extract_all(content, F.lit(regex), 1)
-    ctx_map = F.map_from_entries(context)
+    parts = (
+        df.withColumn("_pieces", F.split(F.col(content), regex, -1))
+        .withColumn("_markers", F.regexp_extract_all(F.col(content), F.lit(regex), 0))
+        .withColumn("_names", F.regexp_extract_all(F.col(content), F.lit(regex), 1))
+        .withColumn("_ctx", F.map_from_entries(F.col(context)))
+    )
+    values = {key: F.coalesce(render(F.col("_ctx")), F.lit("")) for key, render in renderers.items()}
+    parts = parts.withColumn("_rendered", F.struct(*[v.alias(f"r{i}") for i, v in enumerate(values.values())]))
+    keys = list(values)
 
     def replacement(i: Column) -> Column:
-        name = F.get(names, i)
-        out = F.get(markers, i)
+        name = F.get(F.col("_names"), i)
         expr = None
-        for key, render in renderers.items():
-            value = F.coalesce(render(ctx_map), F.lit(""))
+        for j, key in enumerate(keys):
+            value = F.col("_rendered")[f"r{j}"]
             expr = F.when(name == key, value) if expr is None else expr.when(name == key, value)
-        return expr.otherwise(out)
+        return expr.otherwise(F.get(F.col("_markers"), i))
 
-    tail = F.transform(indices(F.size(markers)),
-                       lambda i: F.concat(replacement(i), F.get(pieces, i + 1)))
-    return F.when(F.size(markers) == 0, content).otherwise(
-        F.concat(F.get(pieces, 0), F.array_join(tail, ""))
-    )
+    tail = F.transform(indices(F.size(F.col("_markers"))),
+                       lambda i: F.concat(replacement(i), F.get(F.col("_pieces"), i + 1)))
+    expanded = F.when(F.size(F.col("_markers")) == 0, F.col(content)).otherwise(
+        F.concat(F.get(F.col("_pieces"), 0), F.array_join(tail, "")))
+    return parts.withColumn(out, expanded).drop("_pieces", "_markers", "_names", "_ctx", "_rendered")
 
 
 def marker_expand(repo_files: DataFrame, renderers: Mapping[str, Renderer] | None = None,
                   namespace: str = MARKER_NAMESPACE) -> DataFrame:
     rend = default_renderers() if renderers is None else renderers
-    pages = accepted_pages(repo_files)
-    return pages.select("site_id", "dir_name",
-                        expand_markers(F.col("content"), F.col("context"), rend, namespace).alias("content"))
+    pages = with_expanded(accepted_pages(repo_files), "content", "context", rend, namespace)
+    return pages.select("site_id", "dir_name", F.col("expanded").alias("content"))
 
 
 # --- rendering ---------------------------------------------------------------------------
@@ -267,9 +271,8 @@ def render_pages(repo_files: DataFrame, shell: str = DEFAULT_SHELL,
                  namespace: str = MARKER_NAMESPACE, site_name: str = SITE_NAME) -> DataFrame:
     """Accepted pages rendered through the shell: site_id, dir_name, slug, path, html."""
     rend = default_renderers() if renderers is None else renderers
-    pages = accepted_pages(repo_files, site_name)
-    body = expand_markers(F.col("content"), F.col("context"), rend, namespace)
-    html = render_shell(shell, with_content(F.col("context"), body))
+    pages = with_expanded(accepted_pages(repo_files, site_name), "content", "context", rend, namespace)
+    html = render_shell(shell, with_content(F.col("context"), F.col("expanded")))
     return pages.select("site_id", "dir_name", "slug", "path", html.alias("html"), "n_config_keys")
 
 

@@ -115,9 +115,12 @@ def resolve_paths(paths: DataFrame, files: DataFrame) -> DataFrame:
     keys = paths.select("site_id", "path").distinct()
     serving = keys.where(~F.startswith(F.col("path"), F.lit("api/")))
     # The direct, .html and index candidates, normalized one by one.
+    # Outer explodes: a plain explode makes the optimizer copy the candidate
+    # arrays into an inferred filter and build them twice.
     fixed = serving.select(
-        "site_id", "path", F.posexplode(_candidates(F.col("path"))).alias("rank", "cand")
-    ).select("site_id", "path", "rank", normalize_relative(F.col("cand")).alias("file"))
+        "site_id", "path", F.posexplode_outer(_candidates(F.col("path"))).alias("rank", "cand")
+    ).where(F.col("cand").isNotNull()).select(
+        "site_id", "path", "rank", normalize_relative(F.col("cand")).alias("file"))
     # Prefix candidates. When the path has no empty, '.' or '..' segment they
     # are already normalized, so only unusual paths pay for normalization.
     stripped = strip_slashes(F.col("path"))
@@ -134,8 +137,8 @@ def resolve_paths(paths: DataFrame, files: DataFrame) -> DataFrame:
         "site_id", "path", "stripped", "plain", "n", top.alias("top"),
     ).select(
         "site_id", "path", "plain", "n", "top",
-        F.posexplode(_prefix_candidates(F.col("stripped"), F.col("top"))).alias("k", "cand"),
-    ).select(
+        F.posexplode_outer(_prefix_candidates(F.col("stripped"), F.col("top"))).alias("k", "cand"),
+    ).where(F.col("cand").isNotNull()).select(
         "site_id", "path", (F.col("n") - 1 - F.col("top") + F.col("k") + 3).alias("rank"),
         F.when(F.col("plain"), F.col("cand")).otherwise(normalize_relative(F.col("cand"))).alias("file"),
     )

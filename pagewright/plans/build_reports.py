@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagewright.functions.jsonparse import parse_object
-from pagewright.functions.paths import indices
 from pagewright.functions.text import PY_WHITESPACE_CLASS
 from pagewright.operators import graph, publish as pub, routing
+from pagewright.operators.docs import with_matches
 
 REGISTERED_MARKERS = ["badge", "toc"]
 
@@ -28,22 +28,6 @@ PLACEHOLDER_JAVA_RE = (
 HREF_RE = 'href="([^"]*)"'
 
 
-def matches_with_pos(text: Column, regex: str, group: int = 1) -> Column:
-    """array<struct<pos, value>>: every non-overlapping match, left to right,
-    with the 0-based code-point offset of the match and its group text."""
-    values = F.regexp_extract_all(text, F.lit(regex), group)
-    whole = F.transform(F.regexp_extract_all(text, F.lit(regex), 0), lambda m: F.length(m))
-    pieces = F.transform(F.split(text, regex, -1), lambda p: F.length(p))
-    return F.transform(
-        indices(F.size(values)),
-        lambda i: F.struct(
-            (F.aggregate(F.slice(pieces, 1, i + 1), F.lit(0), lambda a, b: a + b)
-             + F.aggregate(F.slice(whole, 1, i), F.lit(0), lambda a, b: a + b)).cast("long").alias("pos"),
-            F.get(values, i).alias("value"),
-        ),
-    )
-
-
 # --- build and publish ----------------------------------------------------------------
 
 def site_build(spark: SparkSession, repo_files: DataFrame, target: str) -> DataFrame:
@@ -111,8 +95,9 @@ def marker_census(repo_files: DataFrame, namespace: str = pub.MARKER_NAMESPACE,
                   registered: list[str] = REGISTERED_MARKERS) -> DataFrame:
     """Markers per site and name over all page bodies, and whether a renderer exists."""
     bodies = pub.page_source_scan(repo_files).where(F.col("content").isNotNull())
-    names = bodies.select("site_id", "dir_name", F.explode(
-        F.regexp_extract_all(F.col("content"), F.lit(pub.marker_regex(namespace)), 1)).alias("name"))
+    names = bodies.select("site_id", "dir_name", F.explode_outer(
+        F.regexp_extract_all(F.col("content"), F.lit(pub.marker_regex(namespace)), 1)).alias("name")).where(
+        F.col("name").isNotNull())
     return names.groupBy("site_id", "name").agg(
         F.count(F.lit(1)).alias("n_markers"), F.count_distinct("dir_name").alias("n_pages"),
     ).withColumn("registered", F.col("name").isin(*registered))
@@ -131,7 +116,8 @@ def unresolved_placeholders(repo_files: DataFrame) -> DataFrame:
     """Placeholders still present in rendered output, per page or stub and name."""
     out = rendered_outputs(repo_files).where(F.contains(F.col("html"), F.lit("{{")))
     names = out.select("site_id", "kind", "source",
-                       F.explode(F.regexp_extract_all(F.col("html"), F.lit(PLACEHOLDER_JAVA_RE), 1)).alias("name"))
+                       F.explode_outer(F.regexp_extract_all(F.col("html"), F.lit(PLACEHOLDER_JAVA_RE), 1)).alias(
+                           "name")).where(F.col("name").isNotNull())
     return names.groupBy("site_id", "kind", "source", "name").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -204,7 +190,9 @@ def link_target(href: Column, page_path: Column) -> Column:
 def page_link_extract(repo_files: DataFrame) -> DataFrame:
     """Links in the bodies of accepted pages, with each internal link's target."""
     pages = pub.accepted_pages(repo_files).where(F.contains(F.col("content"), F.lit('href="')))
-    links = pages.select("site_id", "dir_name", "path", F.explode(matches_with_pos(F.col("content"), HREF_RE)).alias("m"))
+    found = with_matches(pages.select("site_id", "dir_name", "path", "content"), "content", HREF_RE)
+    links = found.select("site_id", "dir_name", "path", F.explode_outer("matches").alias("m")).where(
+        F.col("m").isNotNull())
     kind = link_kind(F.col("m.value"))
     return links.select(
         "site_id", "dir_name", F.col("m.pos").alias("pos"), F.col("m.value").alias("href"), kind.alias("kind"),
