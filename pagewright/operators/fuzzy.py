@@ -6,7 +6,9 @@ principle: cut a page name of length L >= k+1 into k+1 fixed segments; if
 the edit distance to a path q is at most k, one segment is untouched and
 appears in q at its own offset shifted by at most k. So each name emits its
 k+1 segments and each path emits, for every compatible length and segment,
-its substrings at the 2k+1 nearby offsets; pairs that share a key are
+its substrings at the few offsets where an untouched copy can start (at
+most i from the segment's own offset and k - i from it moved by the length
+difference, for segment i, as in PassJoin); pairs that share a key are
 verified with Spark's `levenshtein` with a threshold. Names shorter than
 k+1 chars can be within k of any short path, so they are joined by length
 alone, which only pairs short names with paths of at most 2k chars.
@@ -52,9 +54,13 @@ def _query_keys(queries: DataFrame, names: DataFrame, k: int) -> DataFrame:
     by_len = queries.select("site_id", "path", "q", lq.alias("lq"),
                             F.explode(F.sequence(lq - k, lq + k)).alias("L")).join(
         lengths, ["site_id", "L"], "left_semi")
+    # Start offsets of segment i (0-based) that can hold an untouched copy: at
+    # most i positions left or right of its own offset, and within k - i of
+    # its offset moved by the length difference (multi-match-aware bounds).
     combos = [F.struct(F.lit(i).alias("seg_no"), F.lit(sh).alias("shift"))
-              for i in range(parts) for sh in range(-k, k + 1)]
-    exploded = by_len.select("site_id", "path", "q", "lq", "L", F.explode(F.array(*combos)).alias("c"))
+              for i in range(parts) for sh in range(-i, i + 1)]
+    exploded = by_len.select("site_id", "path", "q", "lq", "L", F.explode(F.array(*combos)).alias("c")).where(
+        F.abs(F.col("c.shift") - (F.col("lq") - F.col("L"))) <= F.lit(k) - F.col("c.seg_no"))
     start = F.lit(None).cast("int")
     seg_len = F.lit(None).cast("int")
     for i in range(parts):
