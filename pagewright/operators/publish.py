@@ -173,7 +173,12 @@ def context_entries(entries: Column, slug: Column, defaults: Mapping[str, str])
 
 def accepted_pages(repo_files: DataFrame, site_name: str = SITE_NAME) -> DataFrame:
     """Accepted (status ok) pages with their context entries, body and path."""
-    v = page_validate(page_source_scan(repo_files), keep_parsed=True).where(F.col("status") == "ok")
+    return accepted_from(page_validate(page_source_scan(repo_files), keep_parsed=True), site_name)
+
+
+def accepted_from(parsed: DataFrame, site_name: str = SITE_NAME) -> DataFrame:
+    """Accepted pages from `page_validate(..., keep_parsed=True)` output."""
+    v = parsed.where(F.col("status") == "ok")
     ctx = context_entries(F.col("parsed.entries"), F.col("slug"), default_context(site_name))
     return v.select("site_id", "dir_name", "slug", "path", "content", ctx.alias("context"),
                     F.size(F.col("parsed.entries")).alias("n_config_keys"))
@@ -270,8 +275,14 @@ def render_pages(repo_files: DataFrame, shell: str = DEFAULT_SHELL,
                  renderers: Mapping[str, Renderer] | None = None,
                  namespace: str = MARKER_NAMESPACE, site_name: str = SITE_NAME) -> DataFrame:
     """Accepted pages rendered through the shell: site_id, dir_name, slug, path, html."""
+    return render_accepted(accepted_pages(repo_files, site_name), shell, renderers, namespace)
+
+
+def render_accepted(accepted: DataFrame, shell: str = DEFAULT_SHELL,
+                    renderers: Mapping[str, Renderer] | None = None,
+                    namespace: str = MARKER_NAMESPACE) -> DataFrame:
     rend = default_renderers() if renderers is None else renderers
-    pages = with_expanded(accepted_pages(repo_files, site_name), "content", "context", rend, namespace)
+    pages = with_expanded(accepted, "content", "context", rend, namespace)
     html = render_shell(shell, with_content(F.col("context"), F.col("expanded")))
     return pages.select("site_id", "dir_name", "slug", "path", html.alias("html"), "n_config_keys")
 
@@ -422,8 +433,11 @@ class Build:
         _check_prefix(prefix)
         self.repo_files = repo_files
         self.sources = page_source_scan(repo_files)
-        self.validated = page_validate(self.sources)
-        self.pages = render_pages(repo_files, shell, renderers, namespace, site_name)
+        # Folders are paired and parsed once; every output derives from this.
+        self.parsed = page_validate(self.sources, keep_parsed=True)
+        self.validated = self.parsed.select("site_id", "dir_name", "slug", "path", "status", "error")
+        self.accepted = accepted_from(self.parsed, site_name)
+        self.pages = render_accepted(self.accepted, shell, renderers, namespace)
         self.manifest = manifest_scan(repo_files)
         self.gaps = gaps_from(self.manifest, self.pages, prefix)
         self.stubs = render_stubs(self.gaps, shell, stub_template, prefix, site_name)

@@ -35,6 +35,8 @@ def site_build(spark: SparkSession, repo_files: DataFrame, target: str) -> DataF
     per-site report and the quarantined folders and catalog entries, and
     return the snapshot as written."""
     build = pub.Build(repo_files)
+    # Four outputs share the parsed folders: keep them instead of re-parsing.
+    build.parsed.persist()
     snap_path = posixpath.join(target, "snapshot")
     build.snapshot().write.mode("overwrite").parquet(snap_path)
     build.report().write.mode("overwrite").parquet(posixpath.join(target, "report"))
@@ -42,6 +44,7 @@ def site_build(spark: SparkSession, repo_files: DataFrame, target: str) -> DataF
         posixpath.join(target, "quarantine_pages"))
     build.gaps.where(F.col("status") != "ok").write.mode("overwrite").parquet(
         posixpath.join(target, "quarantine_entries"))
+    build.parsed.unpersist()
     return spark.read.parquet(snap_path).select("site_id", "path", "kind", "body")
 
 
