@@ -148,6 +148,44 @@ def _fold_statuses(params: Sequence[tuple[int, int]]):
     return run
 
 
+COUNT_SCHEMA = T.StructType([
+    T.StructField("site_id", T.StringType()),
+    T.StructField("param", T.IntegerType()),
+    T.StructField("n_ok", T.LongType()),
+    T.StructField("n_wrong", T.LongType()),
+    T.StructField("n_blocked", T.LongType()),
+])
+
+
+def _fold_counts(params: Sequence[tuple[int, int]]):
+    """mapInPandas function: status counts per (site_id, param) of the task's
+    attempts, so only a handful of rows per task leave it."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        key = None
+        limiters: list[Limiter] = []
+        counts: dict[tuple[str, int], list[int]] = {}
+        slot = {OK: 0, WRONG: 1, BLOCKED: 2}
+        for pdf in batches:
+            sites = pdf["site_id"].tolist()
+            clients = pdf["client"].tolist()
+            segs = pdf["segment"].tolist()
+            ts = pdf["ts_us"].tolist()
+            oks = pdf["password_ok"].tolist()
+            for i in range(len(ts)):
+                k = (sites[i], clients[i], segs[i])
+                if k != key:
+                    key = k
+                    limiters = [Limiter(lim, win) for lim, win in params]
+                for j, lim in enumerate(limiters):
+                    c = counts.setdefault((sites[i], j), [0, 0, 0])
+                    c[slot[lim.step(ts[i], bool(oks[i]))]] += 1
+        if counts:
+            yield pd.DataFrame([(s, j, *c) for (s, j), c in counts.items()], columns=COUNT_SCHEMA.fieldNames())
+
+    return run
+
+
 def _fold_final(limit: int, window_us: int):
     """mapInPandas function: the history left at the end of every segment."""
 
@@ -235,12 +273,10 @@ def throttle_what_if(logins: DataFrame, limits: Sequence[int] = WHAT_IF_LIMITS,
     """Status counts per site under every (limit, window) combination, from one
     pass over each client's ordered attempts."""
     params = [(lim, win) for lim in limits for win in windows_s]
-    st = throttle_statuses(distinct_attempts(logins), params)
-    counts = st.groupBy("site_id", "param").agg(
-        F.count_if(F.col("status") == OK).alias("n_ok"),
-        F.count_if(F.col("status") == WRONG).alias("n_wrong"),
-        F.count_if(F.col("status") == BLOCKED).alias("n_blocked"),
-    )
+    params_us = [(int(lim), int(win) * US) for lim, win in params]
+    ordered = _ordered(with_segments(distinct_attempts(logins), max(w for _, w in params_us)))
+    counts = ordered.mapInPandas(_fold_counts(params_us), COUNT_SCHEMA).groupBy("site_id", "param").agg(
+        F.sum("n_ok").alias("n_ok"), F.sum("n_wrong").alias("n_wrong"), F.sum("n_blocked").alias("n_blocked"))
     spark = logins.sparkSession
     table = spark.createDataFrame([(i, lim, win) for i, (lim, win) in enumerate(params)],
                                   "param int, limit int, window_s int")
