@@ -129,13 +129,19 @@ def catalog_entries(text):
     return {"is_object": True, "entries": out}
 
 
+# Both parsers are marked nondeterministic only so the optimizer never copies
+# them into a pushed-down filter or a lambda, which would parse every text twice.
 @F.pandas_udf(OBJECT)
-def parse_object(texts: pd.Series) -> pd.DataFrame:
+def _parse_object(texts: pd.Series) -> pd.DataFrame:
     rows = [object_entries(t) for t in texts]
     return pd.DataFrame({"is_object": [r["is_object"] for r in rows], "entries": [r["entries"] for r in rows]})
 
 
 @F.pandas_udf(CATALOG)
-def parse_catalog(texts: pd.Series) -> pd.DataFrame:
+def _parse_catalog(texts: pd.Series) -> pd.DataFrame:
     rows = [catalog_entries(t) for t in texts]
     return pd.DataFrame({"is_object": [r["is_object"] for r in rows], "entries": [r["entries"] for r in rows]})
+
+
+parse_object = _parse_object.asNondeterministic()
+parse_catalog = _parse_catalog.asNondeterministic()

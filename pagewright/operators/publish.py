@@ -56,7 +56,6 @@ SCALAR_TYPES = ["string", "integer", "float", "boolean"]
 
 Renderer = Callable[[Column], Column]
 
-
 def default_context(site_name: str = SITE_NAME) -> dict[str, str]:
     return {"title": "Untitled", "description": "", "body_class": "", "site_name": site_name}
 
@@ -210,17 +209,20 @@ def with_expanded(df: DataFrame, content: str, context: str, renderers: Mapping[
         .withColumn("_names", F.regexp_extract_all(F.col(content), F.lit(regex), 1))
         .withColumn("_ctx", F.map_from_entries(F.col(context)))
     )
-    values = {key: F.coalesce(render(F.col("_ctx")), F.lit("")) for key, render in renderers.items()}
+    values = {key: F.struct(F.lit(True).alias("ok"), render(F.col("_ctx")).alias("value"))
+              for key, render in renderers.items()}
     parts = parts.withColumn("_rendered", F.struct(*[v.alias(f"r{i}") for i, v in enumerate(values.values())]))
     keys = list(values)
 
     def replacement(i: Column) -> Column:
         name = F.get(F.col("_names"), i)
+        marker = F.get(F.col("_markers"), i)
         expr = None
         for j, key in enumerate(keys):
-            value = F.col("_rendered")[f"r{j}"]
+            r = F.col("_rendered")[f"r{j}"]
+            value = F.when(r["ok"], F.coalesce(r["value"], F.lit(""))).otherwise(marker)
             expr = F.when(name == key, value) if expr is None else expr.when(name == key, value)
-        return expr.otherwise(F.get(F.col("_markers"), i))
+        return expr.otherwise(marker)
 
     tail = F.transform(indices(F.size(F.col("_markers"))),
                        lambda i: F.concat(replacement(i), F.get(F.col("_pieces"), i + 1)))

@@ -166,3 +166,10 @@ def test_results_survive_repartitioning(spark, small_dir):
     a = sorted(map(tuple, routing.url_resolve(req, files).collect()))
     b = sorted(map(tuple, routing.url_resolve(req.repartition(13, "request_id"), files.repartition(3)).collect()))
     assert a == b
+
+
+def test_folder_filter_on_existing_docs(spark):
+    docs = spark.createDataFrame([("s", "GUIDE.md", "x"), ("s", "build/GUIDE.md", "x"), ("s", "a/venv/GUIDE.md", "x"),
+                                  ("s", "a/GUIDE.md", "x")], "site_id string, path string, text string")
+    assert sorted(r.path for r in D.without_dirs(docs).collect()) == ["GUIDE.md", "a/GUIDE.md"]
+    assert sorted(r.path for r in D.without_dirs(docs, ["a"]).collect()) == ["GUIDE.md", "build/GUIDE.md"]
