@@ -15,7 +15,7 @@ from pagewright.operators import kv as kv_ops
 from pagewright.operators import publish as pub
 from pagewright.operators import routing
 from pagewright.operators import throttle
-from pagewright.plans import build_reports, ingest, logins as login_reports, traffic
+from pagewright.plans import build_reports, fleet, ingest, logins as login_reports, traffic
 from pagewright.session import scratch_path
 from pagewright.sources import tables
 
@@ -324,3 +324,7 @@ def not_found_suggestions(spark: SparkSession, d: str) -> DataFrame:
 def traffic_forecast(spark: SparkSession, d: str) -> DataFrame:
     return traffic.traffic_forecast(_req(spark, d))
 
+
+
+def site_health_summary(spark: SparkSession, d: str) -> DataFrame:
+    return fleet.site_health_summary(_repo(spark, d), _req(spark, d), _files(spark, d), _logins(spark, d))

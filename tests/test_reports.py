@@ -205,3 +205,20 @@ def test_login_reports(logs, spark):
     got = {(r.site_id, r.limit, r.window_s): (r.n_ok, r.n_wrong, r.n_blocked)
            for r in throttle.throttle_what_if(logs["logins"]).collect()}
     assert got == what_if
+
+
+def test_site_health_summary_agrees_with_parts(spark, small_dir):
+    from pagewright import queries as Q
+
+    got = {r.site_id: r for r in Q.site_health_summary(spark, small_dir).collect()}
+    build = {r.site_id: r for r in Q.build_report(spark, small_dir).collect()}
+    health = {r.site_id: r for r in Q.doc_health(spark, small_dir).collect()}
+    traffic = Counter()
+    for r in Q.site_traffic_daily(spark, small_dir).collect():
+        traffic[r.site_id] += r.n_requests
+    logins = Counter(r.site_id for r in Q.login_throttle(spark, small_dir).collect())
+    assert set(got) == set(build) | set(traffic) | set(logins)
+    for site, r in got.items():
+        assert r.build_ok == (build[site].ok if site in build else None)
+        assert r.doc_issues == (health[site].n_issues if site in health else None)
+        assert r.n_requests == traffic[site] and r.n_logins == logins[site]
