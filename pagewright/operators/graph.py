@@ -24,7 +24,9 @@ def bfs_depths(nodes: DataFrame, edges: DataFrame, starts: DataFrame) -> DataFra
     """
     spark = nodes.sparkSession
     checkpoint_dir(spark)
-    edges = edges.select("site_id", "src", "dst").distinct()
+    # The inputs are computed once; every round reads them back.
+    edges = edges.select("site_id", "src", "dst").distinct().checkpoint(eager=True)
+    nodes = nodes.select("site_id", "node").distinct().checkpoint(eager=True)
     frontier = starts.select("site_id", "node").distinct().checkpoint(eager=True)
     reached = frontier.withColumn("depth", F.lit(0))
     depth = 0
@@ -39,7 +41,8 @@ def bfs_depths(nodes: DataFrame, edges: DataFrame, starts: DataFrame) -> DataFra
         )
         if step.isEmpty():
             break
-        reached = reached.unionByName(step.withColumn("depth", F.lit(depth))).checkpoint(eager=True)
+        reached = reached.unionByName(step.withColumn("depth", F.lit(depth)))
+        if depth % 4 == 0:
+            reached = reached.checkpoint(eager=True)
         frontier = step
-    return nodes.select("site_id", "node").distinct().join(reached, ["site_id", "node"], "left").withColumn(
-        "depth", F.col("depth").cast("int"))
+    return nodes.join(reached, ["site_id", "node"], "left").withColumn("depth", F.col("depth").cast("int"))
