@@ -282,3 +282,39 @@ def throttle_what_if(logins: DataFrame, limits: Sequence[int] = WHAT_IF_LIMITS,
                                   "param int, limit int, window_s int")
     return counts.join(F.broadcast(table), "param").select(
         "site_id", "limit", "window_s", "n_ok", "n_wrong", "n_blocked")
+
+
+# Statement of login_throttle in DuckDB SQL over a view named `logins`: a
+# recursive CTE that numbers each client's attempts and carries the list of
+# failure times from one attempt to the next.
+_SQL_WS = r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+LOGIN_THROTTLE_SQL = rf"""
+WITH RECURSIVE att AS (
+  SELECT DISTINCT attempt_id, site_id, ts, forwarded_for, peer, password_ok FROM logins
+), a AS (
+  SELECT attempt_id, site_id, epoch_us(ts) AS t, password_ok,
+         CASE WHEN forwarded_for IS NOT NULL AND forwarded_for <> ''
+              THEN regexp_replace(split_part(forwarded_for, ',', 1), '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g')
+              WHEN peer IS NOT NULL THEN peer ELSE 'unknown' END AS client
+  FROM att
+), n AS (
+  SELECT *, row_number() OVER (PARTITION BY site_id, client ORDER BY t, attempt_id) AS rn FROM a
+), r AS (
+  SELECT site_id, client, rn, attempt_id,
+         CAST(CASE WHEN password_ok THEN 200 ELSE 401 END AS INTEGER) AS status,
+         CASE WHEN password_ok THEN CAST([] AS BIGINT[]) ELSE [t] END AS hist
+  FROM n WHERE rn = 1
+  UNION ALL
+  SELECT n.site_id, n.client, n.rn, n.attempt_id,
+         CAST(CASE WHEN len(list_filter(r.hist, lambda x: x >= n.t - 60000000)) >= 5 THEN 429
+                   WHEN NOT n.password_ok THEN 401 ELSE 200 END AS INTEGER),
+         CASE WHEN len(list_filter(r.hist, lambda x: x >= n.t - 60000000)) >= 5
+                   THEN list_filter(r.hist, lambda x: x >= n.t - 60000000)
+              WHEN NOT n.password_ok THEN list_append(list_filter(r.hist, lambda x: x >= n.t - 60000000), n.t)
+              ELSE CAST([] AS BIGINT[]) END
+  FROM r JOIN n ON n.site_id = r.site_id AND n.client = r.client AND n.rn = r.rn + 1
+), decided AS (
+  SELECT r.attempt_id, r.site_id, r.client, r.status, att.ts FROM r JOIN att USING (attempt_id)
+)
+SELECT attempt_id, site_id, client, status FROM decided
+"""

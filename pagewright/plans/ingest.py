@@ -49,3 +49,22 @@ def login_log_ingest(spark: SparkSession, logins: DataFrame, target: str) -> Dat
     clean = clean_logins(logins)
     write_by_day(clean, target)
     return read_back(spark, target, clean.columns)
+
+
+# Statements of the two clean log tables in DuckDB SQL, over views named after
+# the input tables.
+REQUEST_LOG_INGEST_SQL = """
+SELECT DISTINCT request_id, site_id, ts, path, is_admin, forwarded_for, peer, received_at,
+       CAST(timezone('UTC', ts) AS DATE) AS day
+FROM requests
+"""
+
+_SQL_WS = r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+LOGIN_LOG_INGEST_SQL = rf"""
+SELECT DISTINCT attempt_id, site_id, ts, forwarded_for, peer, password_ok, received_at,
+       CASE WHEN forwarded_for IS NOT NULL AND forwarded_for <> ''
+            THEN regexp_replace(split_part(forwarded_for, ',', 1), '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g')
+            WHEN peer IS NOT NULL THEN peer ELSE 'unknown' END AS client,
+       CAST(timezone('UTC', ts) AS DATE) AS day
+FROM logins
+"""

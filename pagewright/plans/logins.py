@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagewright.operators.throttle import BLOCKED, OK, WRONG, decided_attempts
+from pagewright.operators.throttle import BLOCKED, LOGIN_THROTTLE_SQL, OK, WRONG, decided_attempts
 
 
 def login_outcomes_daily(logins: DataFrame) -> DataFrame:
@@ -87,3 +87,28 @@ def login_abuse_model(logins: DataFrame) -> DataFrame:
         F.col("fleet_sites").cast("bigint").alias("fleet_sites"),
         F.round(score, 6).alias("score"), (score >= 0.5).alias("suspect"),
     )
+
+
+# Statements in DuckDB SQL, built on the throttle's recursive CTE (its
+# `decided` step holds attempt_id, site_id, client, status and ts).
+_DECIDED = LOGIN_THROTTLE_SQL[:LOGIN_THROTTLE_SQL.rindex("SELECT attempt_id, site_id, client, status FROM decided")]
+
+LOGIN_OUTCOMES_DAILY_SQL = _DECIDED + """
+SELECT site_id, CAST(timezone('UTC', ts) AS DATE) AS day,
+       COUNT(*) FILTER (WHERE status = 200) AS n_ok, COUNT(*) FILTER (WHERE status = 401) AS n_wrong,
+       COUNT(*) FILTER (WHERE status = 429) AS n_blocked, COUNT(DISTINCT client) AS n_clients
+FROM decided GROUP BY 1, 2
+"""
+
+BLOCKED_CLIENTS_SQL = _DECIDED + """
+SELECT site_id, client, COUNT(*) AS n_attempts, COUNT(*) FILTER (WHERE status = 429) AS n_blocked,
+       COUNT(*) FILTER (WHERE status = 200) AS n_ok,
+       MIN(ts) FILTER (WHERE status = 429) AS first_blocked, MAX(ts) FILTER (WHERE status = 429) AS last_blocked
+FROM decided GROUP BY 1, 2 HAVING COUNT(*) FILTER (WHERE status = 429) > 0
+"""
+
+CROSS_SITE_GUESSERS_SQL = _DECIDED + """
+SELECT client, COUNT(DISTINCT site_id) AS n_sites, COUNT(*) FILTER (WHERE status = 401) AS n_wrong,
+       COUNT(*) FILTER (WHERE status = 429) AS n_blocked, MIN(ts) AS first_ts, MAX(ts) AS last_ts
+FROM decided WHERE status IN (401, 429) GROUP BY 1 HAVING COUNT(DISTINCT site_id) >= 3
+"""
