@@ -18,7 +18,11 @@ than a window apart, so a segment can only start at the first attempt of a
 slice), and the ordering window function runs over the slices of a client,
 which are bounded by the time span rather than by the number of attempts.
 The fold then runs per (site_id, client, segment), so a client hammering one
-site is spread over many tasks instead of one.
+site is spread over many tasks instead of one. A client that never pauses
+for a whole window forms one long segment; past a size bound such segments
+are cut into time chunks that are folded in parallel and then corrected
+from their predecessors' end state until the decisions converge (see
+`chunked_statuses`), which stays exact.
 
 The same step function drives the streaming version.
 """
@@ -226,6 +230,10 @@ def _fold_final(limit: int, window_us: int):
     return run
 
 
+# A segment with more attempts than this is folded in time chunks instead of by one task.
+LONG_SEGMENT = 1_000_000
+
+
 def throttle_statuses(att: DataFrame, params: Sequence[tuple[int, int]]) -> DataFrame:
     """Per attempt and parameter index: status under (limit, window seconds) params[i]."""
     params_us = [(int(lim), int(win) * US) for lim, win in params]
@@ -234,15 +242,36 @@ def throttle_statuses(att: DataFrame, params: Sequence[tuple[int, int]]) -> Data
     return ordered.mapInPandas(_fold_statuses(params_us), STATUS_SCHEMA)
 
 
+def longest_segment(att: DataFrame, window_s: int = WINDOW_S) -> int:
+    """Attempts in the largest segment (one small aggregate over segment sizes)."""
+    sizes = with_segments(att, window_s * US).groupBy("site_id", "client", "segment").count()
+    return sizes.agg(F.max("count")).first()[0] or 0
+
+
+def decide(att: DataFrame, limit: int = LIMIT, window_s: int = WINDOW_S,
+           long_segment: int = LONG_SEGMENT) -> DataFrame:
+    """attempt_id, site_id, client, ts_us, status of distinct attempts.
+
+    Segments are folded by one task each; when some segment is longer than
+    `long_segment` attempts (a client that never pauses for a window), the
+    exact chunked fold spreads it over many tasks instead.
+    """
+    # No segment is longer than its client's whole log, so the segment sizes
+    # are only measured when some client has more attempts than the bound.
+    busiest = att.groupBy("site_id", "client").count().agg(F.max("count")).first()[0] or 0
+    if busiest > long_segment and longest_segment(att, window_s) > long_segment:
+        return chunked_statuses(att, limit, window_s)
+    return throttle_statuses(att, [(limit, window_s)]).select("attempt_id", "site_id", "client", "ts_us", "status")
+
+
 def login_throttle(logins: DataFrame, limit: int = LIMIT, window_s: int = WINDOW_S) -> DataFrame:
     """Status of every distinct attempt: attempt_id, site_id, client, status."""
-    st = throttle_statuses(distinct_attempts(logins), [(limit, window_s)])
-    return st.select("attempt_id", "site_id", "client", "status")
+    return decide(distinct_attempts(logins), limit, window_s).select("attempt_id", "site_id", "client", "status")
 
 
 def decided_attempts(logins: DataFrame, limit: int = LIMIT, window_s: int = WINDOW_S) -> DataFrame:
     """Distinct attempts with site_id, client, ts and status, for the reports."""
-    st = throttle_statuses(distinct_attempts(logins), [(limit, window_s)])
+    st = decide(distinct_attempts(logins), limit, window_s)
     return st.select("attempt_id", "site_id", "client", F.timestamp_micros("ts_us").alias("ts"), "status")
 
 
@@ -318,3 +347,120 @@ WITH RECURSIVE att AS (
 )
 SELECT attempt_id, site_id, client, status FROM decided
 """
+
+
+# --- chunked fold for segments that never pause ----------------------------------------
+
+CHUNK_WINDOWS = 30
+
+CHUNK_ROW = T.StructType([
+    T.StructField("attempt_id", T.LongType()),
+    T.StructField("site_id", T.StringType()),
+    T.StructField("client", T.StringType()),
+    T.StructField("segment", T.LongType()),
+    T.StructField("chunk", T.LongType()),
+    T.StructField("ts_us", T.LongType()),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("hist", T.ArrayType(T.LongType())),
+])
+
+
+def _fold_chunks(limit: int, window_us: int, rerun: bool):
+    """mapInPandas over attempts ordered by (site, client, segment, chunk, ts, id).
+
+    First run (rerun=False): fold each chunk from an empty history and keep
+    the history after every attempt. Rerun: fold from the chunk's `start`
+    history and stop at the first attempt whose history equals the first
+    run's, since every later decision is then the first run's too.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        key = None
+        lim = None
+        done = False
+        for pdf in batches:
+            cols = {c: pdf[c].tolist() for c in pdf.columns}
+            out = {f: [] for f in CHUNK_ROW.fieldNames()}
+            for i in range(len(cols["attempt_id"])):
+                k = (cols["site_id"][i], cols["client"][i], cols["segment"][i], cols["chunk"][i])
+                if k != key:
+                    key = k
+                    start = cols["start"][i] if rerun else None
+                    lim = Limiter(limit, window_us, [int(x) for x in start] if start is not None else ())
+                    done = False
+                if done:
+                    continue
+                status = lim.step(cols["ts_us"][i], bool(cols["password_ok"][i]))
+                hist = list(lim.history)
+                if rerun and status == cols["status"][i] and hist == [int(x) for x in cols["hist"][i]]:
+                    done = True
+                    continue
+                for f in ("attempt_id", "site_id", "client", "segment", "chunk", "ts_us"):
+                    out[f].append(cols[f][i])
+                out["status"].append(status)
+                out["hist"].append(hist)
+            if out["attempt_id"]:
+                yield pd.DataFrame(out, columns=CHUNK_ROW.fieldNames())
+
+    return run
+
+
+def chunked_statuses(att: DataFrame, limit: int = LIMIT, window_s: int = WINDOW_S,
+                     chunk_windows: int = CHUNK_WINDOWS) -> DataFrame:
+    """Exact statuses with long segments cut into time chunks folded in parallel.
+
+    Chunks are folded from an empty history, then each chunk whose
+    predecessor ends with a different history than it started from is
+    folded again from that history until its decisions converge with the
+    first fold. Rounds repeat only for chunks whose predecessor changed, so
+    the work is parallel over chunks and sequential only along chains of
+    chunks that never converge. Returns attempt_id, site_id, client, ts_us, status.
+    """
+    from pagewright.session import checkpoint_dir
+
+    checkpoint_dir(att.sparkSession)
+    window_us = window_s * US
+    keys = ["site_id", "client", "segment", "chunk"]
+    seg = with_segments(att, window_us).withColumn(
+        "chunk", F.floor(F.col("ts_us") / F.lit(window_us * chunk_windows)))
+    base = seg.select("attempt_id", *keys, "ts_us", "password_ok").checkpoint(eager=True)
+    first = base.repartition(*keys).sortWithinPartitions(*keys, "ts_us", "attempt_id").mapInPandas(
+        _fold_chunks(limit, window_us, False), CHUNK_ROW).checkpoint(eager=True)
+    empty = F.array().cast(T.ArrayType(T.LongType()))
+    last_row = F.struct("ts_us", "attempt_id")
+    ends = first.groupBy(*keys).agg(F.max_by("hist", last_row).alias("end_first"), F.max(last_row).alias("last"))
+    # Per chunk: its first-run end, the start its current result was folded
+    # from, its current end, and the round that produced that result.
+    chunks = ends.select(*keys, "end_first", "last", F.col("end_first").alias("end"), empty.alias("used"),
+                         F.lit(0).alias("round")).checkpoint(eager=True)
+    w = Window.partitionBy("site_id", "client", "segment").orderBy("chunk")
+    fixes = None
+    rnd = 0
+    while True:
+        rnd += 1
+        wanted = chunks.withColumn("want", F.coalesce(F.lag("end").over(w), empty))
+        todo = wanted.where(F.col("want") != F.col("used")).select(*keys, F.col("want").alias("start")).checkpoint(
+            eager=True)
+        if todo.isEmpty():
+            break
+        rows = base.join(todo, keys, "inner").join(first.select("attempt_id", "status", "hist"), "attempt_id")
+        redo = rows.repartition(*keys).sortWithinPartitions(*keys, "ts_us", "attempt_id").mapInPandas(
+            _fold_chunks(limit, window_us, True), CHUNK_ROW).withColumn("round", F.lit(rnd)).checkpoint(eager=True)
+        # A rerun that reaches the chunk's last attempt never converged: its last history is the new end.
+        redo_end = redo.groupBy(*keys).agg(F.max_by("hist", last_row).alias("redo_end"),
+                                           F.max(last_row).alias("redo_last"))
+        chunks = wanted.join(todo.select(*keys, F.lit(True).alias("rerun")), keys, "left").join(
+            redo_end, keys, "left").select(
+            *keys, "end_first", "last",
+            F.when(F.col("rerun").isNull(), F.col("end"))
+            .when(F.col("redo_last") == F.col("last"), F.col("redo_end"))
+            .otherwise(F.col("end_first")).alias("end"),
+            F.when(F.col("rerun").isNull(), F.col("used")).otherwise(F.col("want")).alias("used"),
+            F.when(F.col("rerun").isNull(), F.col("round")).otherwise(F.lit(rnd)).alias("round"),
+        ).checkpoint(eager=True)
+        fixes = redo if fixes is None else fixes.unionByName(redo)
+    if fixes is None:
+        return first.select("attempt_id", "site_id", "client", "ts_us", "status")
+    latest = fixes.join(chunks.select(*keys, "round"), keys + ["round"], "inner").select("attempt_id", "status")
+    return first.join(latest.withColumnRenamed("status", "fixed"), "attempt_id", "left").select(
+        "attempt_id", "site_id", "client", "ts_us", F.coalesce("fixed", "status").alias("status"))

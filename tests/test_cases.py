@@ -173,3 +173,29 @@ def test_folder_filter_on_existing_docs(spark):
                                   ("s", "a/GUIDE.md", "x")], "site_id string, path string, text string")
     assert sorted(r.path for r in D.without_dirs(docs).collect()) == ["GUIDE.md", "a/GUIDE.md"]
     assert sorted(r.path for r in D.without_dirs(docs, ["a"]).collect()) == ["GUIDE.md", "build/GUIDE.md"]
+
+
+def test_chunked_fold_equals_sequential_fold(spark):
+    import random
+
+    rng = random.Random(11)
+    rows, aid = [], 0
+    # made-up clients that never pause for a window, so each is one long segment
+    for client in ("c1", "c2"):
+        t = 0.0
+        for _ in range(1500):
+            t += rng.choice([0.0, 0.5, 1, 2, 4])
+            aid += 1
+            rows.append((aid, "s", T0 + datetime.timedelta(seconds=t), None, client, rng.random() < 0.2))
+    df = spark.createDataFrame(rows, "attempt_id long, site_id string, ts timestamp, forwarded_for string, "
+                                     "peer string, password_ok boolean")
+    att = TH.distinct_attempts(df)
+    assert TH.longest_segment(att) == 1500
+    got = {r.attempt_id: r.status for r in TH.chunked_statuses(att, chunk_windows=3).collect()}
+    want = {}
+    for client in ("c1", "c2"):
+        us = [((r[2] - datetime.datetime(1970, 1, 1)) // datetime.timedelta(microseconds=1), r[0], r[5])
+              for r in rows if r[4] == client]
+        want.update(brute.throttle(us)[0])
+    assert got == want
+    assert {r.attempt_id: r.status for r in TH.decide(att, long_segment=100).collect()} == want
