@@ -496,3 +496,22 @@ def empty_snapshot_schema() -> T.StructType:
         T.StructField("site_id", T.StringType()), T.StructField("path", T.StringType()),
         T.StructField("kind", T.StringType()), T.StructField("body", T.BinaryType()),
     ])
+
+
+# Statement of page_source_scan in DuckDB SQL over a view named `repo_files`.
+PAGE_SOURCE_SCAN_SQL = """
+WITH parts AS (
+  SELECT site_id, regexp_extract(path, '^pages/([^/]*)/(.+)$', 1) AS dir_name,
+         regexp_extract(path, '^pages/([^/]*)/(.+)$', 2) AS rest, body
+  FROM repo_files WHERE starts_with(path, 'pages/')
+), paired AS (
+  SELECT site_id, dir_name,
+         max(body) FILTER (WHERE rest = 'config.json') AS config_bytes,
+         max(body) FILTER (WHERE rest = 'content.html') AS content_bytes
+  FROM parts WHERE rest <> '' GROUP BY 1, 2
+)
+SELECT site_id, dir_name,
+       replace(replace(decode(config_bytes), chr(13) || chr(10), chr(10)), chr(13), chr(10)) AS config_json,
+       replace(replace(decode(content_bytes), chr(13) || chr(10), chr(10)), chr(13), chr(10)) AS content
+FROM paired
+"""

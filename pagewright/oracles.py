@@ -7,6 +7,8 @@ results with the Spark jobs.
 
 from __future__ import annotations
 
+from pagewright.operators.docs import DOC_CORPUS_SCAN_SQL
+from pagewright.operators.publish import PAGE_SOURCE_SCAN_SQL
 from pagewright.operators.routing import REQUEST_GATE_SQL
 from pagewright.operators.throttle import LOGIN_THROTTLE_SQL
 from pagewright.plans.ingest import LOGIN_LOG_INGEST_SQL, REQUEST_LOG_INGEST_SQL
@@ -24,4 +26,6 @@ ORACLE_SQL: dict[str, str] = {
     "login_outcomes_daily": LOGIN_OUTCOMES_DAILY_SQL,
     "blocked_clients": BLOCKED_CLIENTS_SQL,
     "cross_site_guessers": CROSS_SITE_GUESSERS_SQL,
+    "doc_corpus_scan": DOC_CORPUS_SCAN_SQL,
+    "page_source_scan": PAGE_SOURCE_SCAN_SQL,
 }
