@@ -298,14 +298,31 @@ WHAT_IF_WINDOWS = (30, 60, 300)
 
 
 def throttle_what_if(logins: DataFrame, limits: Sequence[int] = WHAT_IF_LIMITS,
-                     windows_s: Sequence[int] = WHAT_IF_WINDOWS) -> DataFrame:
+                     windows_s: Sequence[int] = WHAT_IF_WINDOWS, long_segment: int = 1_000_000) -> DataFrame:
     """Status counts per site under every (limit, window) combination, from one
     pass over each client's ordered attempts."""
     params = [(lim, win) for lim in limits for win in windows_s]
     params_us = [(int(lim), int(win) * US) for lim, win in params]
-    ordered = _ordered(with_segments(distinct_attempts(logins), max(w for _, w in params_us)))
-    counts = ordered.mapInPandas(_fold_counts(params_us), COUNT_SCHEMA).groupBy("site_id", "param").agg(
-        F.sum("n_ok").alias("n_ok"), F.sum("n_wrong").alias("n_wrong"), F.sum("n_blocked").alias("n_blocked"))
+    att = distinct_attempts(logins)
+    widest = max(windows_s)
+    busiest = att.groupBy("site_id", "client").count().agg(F.max("count")).first()[0] or 0
+    if busiest > long_segment and longest_segment(att, widest) > long_segment:
+        # Some client never pauses: fold each grid cell with the chunked fold.
+        parts = []
+        for i, (lim, win) in enumerate(params):
+            st = chunked_statuses(att, lim, win)
+            parts.append(st.groupBy("site_id").agg(
+                F.count_if(F.col("status") == OK).alias("n_ok"),
+                F.count_if(F.col("status") == WRONG).alias("n_wrong"),
+                F.count_if(F.col("status") == BLOCKED).alias("n_blocked")).withColumn("param", F.lit(i)))
+        counts = parts[0]
+        for part in parts[1:]:
+            counts = counts.unionByName(part)
+    else:
+        ordered = _ordered(with_segments(att, max(w for _, w in params_us)))
+        counts = ordered.mapInPandas(_fold_counts(params_us), COUNT_SCHEMA).groupBy("site_id", "param").agg(
+            F.sum("n_ok").alias("n_ok"), F.sum("n_wrong").alias("n_wrong"),
+            F.sum("n_blocked").alias("n_blocked"))
     spark = logins.sparkSession
     table = spark.createDataFrame([(i, lim, win) for i, (lim, win) in enumerate(params)],
                                   "param int, limit int, window_s int")

@@ -199,3 +199,26 @@ def test_chunked_fold_equals_sequential_fold(spark):
         want.update(brute.throttle(us)[0])
     assert got == want
     assert {r.attempt_id: r.status for r in TH.decide(att, long_segment=100).collect()} == want
+
+
+def test_what_if_with_chunked_fold(spark):
+    import random
+    from collections import Counter
+
+    rng = random.Random(5)
+    rows, t = [], 0.0
+    # a made-up client that never pauses for the widest window
+    for aid in range(1, 400):
+        t += rng.choice([0.0, 1, 3, 7])
+        rows.append((aid, "s", T0 + datetime.timedelta(seconds=t), None, "c", rng.random() < 0.25))
+    df = spark.createDataFrame(rows, "attempt_id long, site_id string, ts timestamp, forwarded_for string, "
+                                     "peer string, password_ok boolean")
+    got = {(r.limit, r.window_s): (r.n_ok, r.n_wrong, r.n_blocked)
+           for r in TH.throttle_what_if(df, (3, 5), (30, 60), long_segment=50).collect()}
+    us = [((r[2] - datetime.datetime(1970, 1, 1)) // datetime.timedelta(microseconds=1), r[0], r[5]) for r in rows]
+    want = {}
+    for lim in (3, 5):
+        for win in (30, 60):
+            c = Counter(brute.throttle(us, lim, win * 1_000_000)[0].values())
+            want[(lim, win)] = (c[200], c[401], c[429])
+    assert got == want
