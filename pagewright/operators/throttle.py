@@ -275,11 +275,25 @@ def decided_attempts(logins: DataFrame, limit: int = LIMIT, window_s: int = WIND
     return st.select("attempt_id", "site_id", "client", F.timestamp_micros("ts_us").alias("ts"), "status")
 
 
-def throttle_final_state(logins: DataFrame, limit: int = LIMIT, window_s: int = WINDOW_S) -> DataFrame:
+def throttle_final_state(logins: DataFrame, limit: int = LIMIT, window_s: int = WINDOW_S,
+                         long_segment: int = LONG_SEGMENT) -> DataFrame:
     """Each client's history after its last attempt, so a live limiter can resume."""
     window_us = window_s * US
-    ordered = _ordered(with_segments(distinct_attempts(logins), window_us))
-    seg = ordered.mapInPandas(_fold_final(limit, window_us), FINAL_SCHEMA)
+    att = distinct_attempts(logins)
+    busiest = att.groupBy("site_id", "client").count().agg(F.max("count")).first()[0] or 0
+    if busiest > long_segment and longest_segment(att, window_s) > long_segment:
+        statuses, chunks = chunked_fold(att, limit, window_s)
+        last = statuses.groupBy("site_id", "client").agg(
+            F.max_by(F.struct("ts_us", "status"), F.struct("ts_us", "attempt_id")).alias("l"),
+            F.count(F.lit(1)).alias("n_attempts"))
+        hist = chunks.groupBy("site_id", "client").agg(
+            F.max_by("end", F.struct("segment", "chunk")).alias("history"))
+        seg = last.join(hist, ["site_id", "client"]).select(
+            "site_id", "client", F.lit(0).cast("long").alias("segment"), "history",
+            F.col("l.ts_us").alias("last_ts_us"), F.col("l.status").alias("last_status"), "n_attempts")
+    else:
+        ordered = _ordered(with_segments(att, window_us))
+        seg = ordered.mapInPandas(_fold_final(limit, window_us), FINAL_SCHEMA)
     per_client = seg.groupBy("site_id", "client").agg(
         F.max_by(F.struct("history", "last_ts_us", "last_status"), F.col("segment")).alias("last"),
         F.sum("n_attempts").alias("n_attempts"),
@@ -424,6 +438,12 @@ def _fold_chunks(limit: int, window_us: int, rerun: bool):
 
 def chunked_statuses(att: DataFrame, limit: int = LIMIT, window_s: int = WINDOW_S,
                      chunk_windows: int = CHUNK_WINDOWS) -> DataFrame:
+    """Exact statuses from the chunked fold (see `chunked_fold`)."""
+    return chunked_fold(att, limit, window_s, chunk_windows)[0]
+
+
+def chunked_fold(att: DataFrame, limit: int = LIMIT, window_s: int = WINDOW_S,
+                 chunk_windows: int = CHUNK_WINDOWS) -> tuple[DataFrame, DataFrame]:
     """Exact statuses with long segments cut into time chunks folded in parallel.
 
     Chunks are folded from an empty history, then each chunk whose
@@ -431,7 +451,9 @@ def chunked_statuses(att: DataFrame, limit: int = LIMIT, window_s: int = WINDOW_
     folded again from that history until its decisions converge with the
     first fold. Rounds repeat only for chunks whose predecessor changed, so
     the work is parallel over chunks and sequential only along chains of
-    chunks that never converge. Returns attempt_id, site_id, client, ts_us, status.
+    chunks that never converge. Returns the statuses (attempt_id, site_id,
+    client, ts_us, status) and the chunk table, whose `end` is the true
+    history after each chunk.
     """
     from pagewright.session import checkpoint_dir
 
@@ -477,7 +499,8 @@ def chunked_statuses(att: DataFrame, limit: int = LIMIT, window_s: int = WINDOW_
         ).checkpoint(eager=True)
         fixes = redo if fixes is None else fixes.unionByName(redo)
     if fixes is None:
-        return first.select("attempt_id", "site_id", "client", "ts_us", "status")
+        return first.select("attempt_id", "site_id", "client", "ts_us", "status"), chunks
     latest = fixes.join(chunks.select(*keys, "round"), keys + ["round"], "inner").select("attempt_id", "status")
-    return first.join(latest.withColumnRenamed("status", "fixed"), "attempt_id", "left").select(
+    statuses = first.join(latest.withColumnRenamed("status", "fixed"), "attempt_id", "left").select(
         "attempt_id", "site_id", "client", "ts_us", F.coalesce("fixed", "status").alias("status"))
+    return statuses, chunks

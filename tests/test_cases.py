@@ -222,3 +222,23 @@ def test_what_if_with_chunked_fold(spark):
             c = Counter(brute.throttle(us, lim, win * 1_000_000)[0].values())
             want[(lim, win)] = (c[200], c[401], c[429])
     assert got == want
+
+
+def test_final_state_with_chunked_fold(spark):
+    import random
+
+    rng = random.Random(9)
+    rows, t = [], 0.0
+    # a made-up client that never pauses for a window
+    for aid in range(1, 500):
+        t += rng.choice([0.0, 1, 2, 5])
+        rows.append((aid, "s", T0 + datetime.timedelta(seconds=t), None, "c", rng.random() < 0.2))
+    df = spark.createDataFrame(rows, "attempt_id long, site_id string, ts timestamp, forwarded_for string, "
+                                     "peer string, password_ok boolean")
+    chunked = TH.throttle_final_state(df, long_segment=50).collect()[0]
+    plain = TH.throttle_final_state(df).collect()[0]
+    assert tuple(chunked) == tuple(plain)
+    us = [((r[2] - datetime.datetime(1970, 1, 1)) // datetime.timedelta(microseconds=1), r[0], r[5]) for r in rows]
+    out, hist = brute.throttle(us)
+    assert [(h - datetime.datetime(1970, 1, 1)) // datetime.timedelta(microseconds=1) for h in chunked.history] == hist
+    assert chunked.n_attempts == len(rows) and chunked.last_status == out[rows[-1][0]]

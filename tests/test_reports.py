@@ -222,3 +222,17 @@ def test_site_health_summary_agrees_with_parts(spark, small_dir):
         assert r.build_ok == (build[site].ok if site in build else None)
         assert r.doc_issues == (health[site].n_issues if site in health else None)
         assert r.n_requests == traffic[site] and r.n_logins == logins[site]
+
+
+def test_throttle_final_state(logs):
+    by = defaultdict(list)
+    for r in {r.attempt_id: r for r in logs["logins"].collect()}.values():
+        by[(r.site_id, brute.client(r.forwarded_for, r.peer))].append((_us(r.ts), r.attempt_id, r.password_ok))
+    want = {}
+    for key, atts in by.items():
+        out, hist = brute.throttle(atts)
+        last = max(atts)
+        want[key] = (hist, last[0], out[last[1]], len(atts))
+    got = {(r.site_id, r.client): ([_us(h) for h in r.history], _us(r.last_ts), r.last_status, r.n_attempts)
+           for r in throttle.throttle_final_state(logs["logins"]).collect()}
+    assert got == want
