@@ -41,12 +41,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     Only when it is unset (a local session, a test) is a fresh folder made
     and registered, so iterative jobs can still cut their lineage.
     """
+    sc = spark.sparkContext
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
-        current = tempfile.mkdtemp(prefix="pagewright-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", current)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(current)
+        # The setting cannot change at runtime; register a folder with the
+        # context instead, once per session.
+        current = sc.getCheckpointDir() or tempfile.mkdtemp(prefix="pagewright-ckpt-")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(current)
     return current
 
 

@@ -1,20 +1,14 @@
 import os
-import tempfile
 
 from pagewright.session import checkpoint_dir, scratch_path
 
 
-def test_checkpoint_folder_from_the_session_is_kept(spark):
-    preset = tempfile.mkdtemp(prefix="shared-ckpt-")
-    before = spark.conf.get("spark.checkpoint.dir", None)
-    spark.conf.set("spark.checkpoint.dir", preset)
-    try:
-        assert checkpoint_dir(spark) == preset
-        path = scratch_path(spark, "table")
-        assert path.startswith(preset + os.sep) and not os.path.exists(path)
-        assert scratch_path(spark, "table") != path
-    finally:
-        if before is None:
-            spark.conf.unset("spark.checkpoint.dir")
-        else:
-            spark.conf.set("spark.checkpoint.dir", before)
+def test_checkpoint_folder_follows_the_session(spark):
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    base = checkpoint_dir(spark)
+    if configured:
+        assert base == configured
+    assert spark.sparkContext.getCheckpointDir() is not None
+    first, second = scratch_path(spark, "table"), scratch_path(spark, "table")
+    assert first.startswith(base.rstrip("/") + os.sep) and first != second
+    assert not os.path.exists(first)
