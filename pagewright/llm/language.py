@@ -80,7 +80,7 @@ def predict_language(text: Column, dictionaries: dict[str, bytes]) -> Column:
     return predict(text)
 
 
-def confident(prediction: Column, min_margin: float = 0.005) -> Column:
+def confident(prediction: Column, min_margin: float = 0.002) -> Column:
     """False for texts without a language, and where two languages encode them about equally well."""
     return (prediction["lang"] != UNKNOWN) & (prediction["margin"] >= min_margin)
 

@@ -21,7 +21,7 @@ SAMPLE = 8192
 #: Parts at most, and sampled vectors that each needs, lest the classifier learns them by heart.
 PARTS, PART_SAMPLE = 32, 256
 #: A query visits its most probable parts until their probabilities sum to this.
-MASS = 0.97
+MASS = 0.985
 #: Vectors that one task scores against the queries of their part.
 BLOCK = 16_384
 
