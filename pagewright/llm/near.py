@@ -10,6 +10,7 @@ pivot for all that have it. Each pivot's region is then joined by the triangle i
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -20,9 +21,9 @@ from xxhash import xxh3_64_intdigest
 from pagewright.llm.components import components
 from pagewright.llm.frames import free_name, staged, table
 
-#: Words found in this many of so many sampled texts are common. They only decide which shingles
-#: come first, hence the amount of work, never the result.
-SAMPLED_TEXTS, COMMON_TEXTS = 1000, 5
+#: In this many sampled texts, words of COMMON_TEXTS texts and shingles of two are common. They only
+#: decide which shingles come first, hence the amount of work, never the result.
+SAMPLED_TEXTS, COMMON_TEXTS = 4000, 20
 #: Documents of one region that one task compares with as many others.
 CELL = 512
 MIX = np.uint64(0x9E3779B97F4A7C15)  # an odd constant that spreads bits
@@ -32,37 +33,57 @@ def _words(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split()  # of bytes: A-Z and ASCII white space only
 
 
-def _shingles(words: list[bytes], k: int, common: np.ndarray) -> np.ndarray:
-    """Sorted distinct shingles: the number of common words in the top bits, then a hash."""
+def _among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    if not len(ordered):
+        return np.zeros(len(values), bool)
+    return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
+
+
+class Common(NamedTuple):
+    """Sorted hashes of what many texts share."""
+
+    words: np.ndarray
+    shingles: np.ndarray
+
+
+def _shingles(words: list[bytes], k: int, common: Common) -> np.ndarray:
+    """Sorted distinct shingles, each a 61-bit hash; above it 7 if it is common, or else how many of its words are."""
     if not words:
         return np.empty(0, np.uint64)
     each = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-    at = np.minimum(np.searchsorted(common, each), len(common) - 1)
-    usual = (common[at] == each).astype(np.uint64) if len(common) else np.zeros(len(each), np.uint64)
+    usual = _among(each, common.words).astype(np.uint64)
     width = min(k, len(each))
     count, code = np.zeros(len(each) - width + 1, np.uint64), np.full(len(each) - width + 1, width, np.uint64)
     for i in range(width):
         code = (code ^ each[i : i + len(code)]) * MIX
         code ^= code >> np.uint64(29)
         count += usual[i : i + len(count)]
-    return np.unique((np.minimum(count, np.uint64(3)) << np.uint64(61)) | (code >> np.uint64(3)))
+    code >>= np.uint64(3)
+    count = np.where(_among(code, common.shingles), np.uint64(7), np.minimum(count, np.uint64(6)))
+    return np.unique((count << np.uint64(61)) | code)
 
 
-def _common_words(docs: DataFrame) -> np.ndarray:
-    texts = docs.select("text").where(F.col("text").isNotNull()).orderBy(F.xxhash64("id")).limit(SAMPLED_TEXTS)
-    counts = texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[\x20\x09-\x0D]+"))).alias("word")).groupBy("word").count()
-    found = [row["word"].encode() for row in counts.where(F.col("count") >= COMMON_TEXTS).collect()]
-    return np.unique(np.array([xxh3_64_intdigest(word) for word in found], np.uint64))
+def _common(docs: DataFrame, k: int) -> Common:
+    """Both lists are bounded by the sample's words."""
+    none = np.empty(0, np.uint64)
+    texts = staged(docs.where(F.col("text").isNotNull()).orderBy(F.xxhash64("id"), "text").limit(SAMPLED_TEXTS).repartition(16), "sampled-texts")
+    shared = lambda sets, least: np.array(
+        [r["s"] for r in sets.select(F.explode("shingles").alias("s")).groupBy("s").count().where(F.col("count") >= least).collect()], np.int64
+    ).view(np.uint64)
+    low = np.uint64((1 << 61) - 1)
+    words = np.unique(shared(_with_sets(texts, 1, Common(none, none), None, raw=True), COMMON_TEXTS))
+    return Common(words, np.unique(shared(_with_sets(texts, k, Common(none, none), None), 2) & low))
 
 
-def _with_sets(docs: DataFrame, k: int, common: np.ndarray, percent: int | None) -> DataFrame:
-    """id, n, sha, shingles: all of a set or, given percent, those of which similar sets share one."""
+def _with_sets(docs: DataFrame, k: int, common: Common, percent: int | None, raw: bool = False) -> DataFrame:
+    """id, n, sha, shingles: all of a set or, given percent, those of which similar sets share one; raw: hashed words."""
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for i, text in zip(batch["id"], batch["text"], strict=True):
-                found = _shingles(_words(text), k, common)
+                words = _words(text)
+                found = np.array([xxh3_64_intdigest(w) for w in set(words)], np.uint64) if raw else _shingles(words, k, common)
                 n = len(found)
                 first = n if percent is None else n - -(-n * percent // 100) + 1 if n else 0
                 key = xxh3_64_intdigest(found.tobytes()) ^ n, xxh3_64_intdigest(found.tobytes(), 1)
@@ -142,7 +163,7 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80, doc_id: str
     one, and the others as the module describes.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
-    common = _common_words(docs)
+    common = _common(docs, k)
     first = staged(_with_sets(docs, k, common, percent), "shingles")
     members = first.select("id", "n", "sha")
     same = first.where("n > 0").groupBy("sha").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.min_by("shingles", "id").alias("shingles"))
