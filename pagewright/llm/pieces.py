@@ -20,7 +20,7 @@ from pagewright.llm.frames import table
 SPACE = "▁"
 #: Spaces only begin a piece, so a path over the lattice of a text passes every start of such a part.
 PART = re.compile(r" *[^ ]+| +")
-CACHED_PARTS = 300_000
+CACHED_PARTS = 600_000
 SEGMENTED = """doc_id long, ids array<int>, score double, round_trip boolean,
     alternatives array<struct<score: double, changes: array<struct<at: int, replaced: int, ids: array<int>>>>>"""
 
@@ -30,6 +30,20 @@ class Segmentation(NamedTuple):
     ids: tuple[int, ...]
 
 
+class Part(NamedTuple):
+    """A stretch of text: its best score, what its second best loses, and the best ids as 32-bit integers."""
+
+    score: float
+    loss: float
+    ids: bytes
+
+
+class Change(NamedTuple):
+    at: int
+    replaced: int
+    ids: tuple[int, ...]
+
+
 class PieceModel:
     """The pieces of a SentencePiece model with scores that add up along a text.
 
@@ -49,29 +63,54 @@ class PieceModel:
                 piece = piece.replace(SPACE, " ")
                 if " " in piece.lstrip(" "):
                     raise ValueError(f"a piece with a space inside: {piece!r}")
-                self.plain[piece], self.text[i] = (i, -float(np.log(rank + 2))), piece.encode()
+                self.plain[piece], self.text[i] = ((i,), -float(np.log(rank + 2))), piece.encode()
         self.longest = max(map(len, self.plain))
         self.fallback = -float(np.log(len(order) + 2)) - 10
-        self._parts: dict[str, list[Segmentation]] = {}
+        self._parts: dict[str, Part] = {}
+
+    def forward(self, part: str) -> Part:
+        """Viterbi over the lattice, keeping the score of the second best path beside the best one."""
+        get, longest = self.plain.get, self.longest
+        first, second, back = [0.0], [-np.inf], [(0, ())]
+        for b in range(1, len(part) + 1):
+            best = next_best = -np.inf
+            for a in range(b - longest if b > longest else 0, b):
+                found = get(part[a:b])
+                if found is None:
+                    if a < b - 1:
+                        continue
+                    raw = part[a].encode()
+                    found = tuple(self.byte_ids[x] for x in raw), self.fallback * len(raw)
+                score = first[a] + found[1]
+                if score > best:
+                    next_best, best, step = best, score, (a, found[0])
+                elif score > next_best:
+                    next_best = score
+                score = second[a] + found[1]
+                if score > next_best:
+                    next_best = score
+            first.append(best)
+            second.append(next_best)
+            back.append(step)
+        ids, at = [], len(part)
+        while at:
+            at, piece = back[at]
+            ids.append(piece)
+        return Part(first[-1], first[-1] - second[-1], np.array([i for piece in reversed(ids) for i in piece], np.int32).tobytes())
 
     def segment(self, part: str) -> list[Segmentation]:
         """The best segmentations, best first: backward A* search, with forward Viterbi scores as exact heuristics."""
-        ahead = [0.0] + [-np.inf] * len(part)
-        edges: list[list[tuple[int, float, tuple[int, ...]]]] = [[] for _ in range(len(part) + 1)]
-        plain, longest = self.plain, self.longest
-        for a in range(len(part)):
-            for b in range(a + 1, min(len(part), a + longest) + 1):
-                found = plain.get(part[a:b])
-                if found:
-                    edges[b].append((a, found[1], (found[0],)))
-                elif b == a + 1:
+        ahead, edges = [0.0], [[]]
+        for b in range(1, len(part) + 1):
+            into = []
+            for a in range(max(0, b - self.longest), b):
+                if found := self.plain.get(part[a:b]):
+                    into.append((a, found[1], found[0]))
+                elif a == b - 1:
                     raw = part[a].encode()
-                    found = None, self.fallback * len(raw)
-                    edges[b].append((a, found[1], tuple(self.byte_ids[x] for x in raw)))
-                else:
-                    continue
-                if ahead[a] + found[1] > ahead[b]:
-                    ahead[b] = ahead[a] + found[1]
+                    into.append((a, self.fallback * len(raw), tuple(self.byte_ids[x] for x in raw)))
+            edges.append(into)
+            ahead.append(max(ahead[a] + score for a, score, _ in into))
         order, out = count(), []
         heap = [(-ahead[-1], next(order), len(part), 0.0, None)]
         while heap and len(out) < self.best:
@@ -87,22 +126,23 @@ class PieceModel:
                 heapq.heappush(heap, (-(ahead[a] + score + behind), next(order), a, score + behind, (ids, path)))
         return out
 
-    def encode(self, text: str) -> tuple[list[int], list[tuple[float, dict[int, int]]], list[list[Segmentation]]]:
-        """Ids of the best segmentation; for each of the n best its score and which parts take which alternative; the parts."""
+    def encode(self, text: str) -> tuple[np.ndarray, list[tuple[float, list[Change]]]]:
+        """Ids of the best segmentation; for each of the n best its score and its changes to those ids."""
         if len(self._parts) > CACHED_PARTS:
             self._parts.clear()
         cached, names = self._parts, PART.findall(" " + text)
-        for name in names:
-            if name not in cached:
-                cached[name] = self.segment(name)
+        for name in {name for name in names if name not in cached}:
+            cached[name] = self.forward(name)
         parts = [cached[name] for name in names]
         # Only the parts whose second best costs least can change in the n best.
-        loss = [p[0].score - p[1].score if len(p) > 1 else np.inf for p in parts]
-        total, combined = sum(p[0].score for p in parts), [(0.0, {})]
-        for i in heapq.nsmallest(self.best - 1, range(len(parts)), key=loss.__getitem__):
-            more = [(lost + parts[i][0].score - s.score, taken | ({i: k} if k else {})) for lost, taken in combined for k, s in enumerate(parts[i])]
+        losses = np.fromiter([p.loss for p in parts], float, len(parts))
+        total, combined = sum([p.score for p in parts]), [(0.0, [])]
+        for i in np.argsort(losses, kind="stable")[: self.best - 1].tolist():
+            options = self.segment(names[i])
+            change = lambda k, i=i, options=options: Change(sum(len(p.ids) for p in parts[:i]) // 4, len(parts[i].ids) // 4, options[k].ids)
+            more = [(lost + options[0].score - s.score, [*taken, change(k)] if k else taken) for lost, taken in combined for k, s in enumerate(options)]
             combined = heapq.nsmallest(self.best, more, key=lambda x: x[0])
-        return [i for p in parts for i in p[0].ids], [(total - lost, taken) for lost, taken in combined], parts
+        return np.frombuffer(b"".join([p.ids for p in parts]), np.int32), [(total - lost, sorted(taken)) for lost, taken in combined]
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.text.__getitem__, ids))[1:].decode()
@@ -124,12 +164,9 @@ def segment_texts(docs: DataFrame, model_path: str, best: int = 3, doc_id: str =
         for batch in batches:
             rows = []
             for i, value in zip(batch["doc_id"], batch["text"], strict=True):
-                ids, ranked, parts = pieces.encode(value or "")
-                others = []
-                for score, taken in ranked[1:]:
-                    changes = [{"at": sum(len(p[0].ids) for p in parts[:n]), "replaced": len(parts[n][0].ids), "ids": list(parts[n][k].ids)} for n, k in sorted(taken.items())]
-                    others.append({"score": score, "changes": changes})
-                rows.append((i, np.array(ids, np.int32), ranked[0][0], pieces.decode(ids) == (value or ""), others))
+                ids, ranked = pieces.encode(value or "")
+                others = [{"score": score, "changes": [c._asdict() | {"ids": list(c.ids)} for c in changes]} for score, changes in ranked[1:]]
+                rows.append((i, ids, ranked[0][0], pieces.decode(ids.tolist()) == (value or ""), others))
             yield pd.DataFrame(rows, columns=["doc_id", "ids", "score", "round_trip", "alternatives"]).astype({"doc_id": "Int64"})
 
     return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInPandas(encode, SEGMENTED)
