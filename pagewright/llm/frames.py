@@ -12,7 +12,19 @@ from pagewright.session import checkpoint_dir
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
+#: Rows in one Arrow batch at most. Texts are long, and a task holds a batch several times over.
+BATCH_ROWS = 1000
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Sets the session's Arrow batches to BATCH_ROWS, unless they are smaller."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= BATCH_ROWS:
+        spark.conf.set(name, str(BATCH_ROWS))
+
+
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    small_batches(spark)
     return spark.read.parquet(f"{base}/{name}.parquet")
 
 
@@ -22,6 +34,7 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     Cuts the lineage, so a lost executor costs a reread; and gives later plans a known size,
     by which Spark decides whether a side may be broadcast.
     """
+    small_batches(df.sparkSession)
     path = f"{checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
