@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagewright.llm import language, lines, near, packing, secrets
-from pagewright.llm.frames import DOCUMENT_COLUMNS, free_name, staged, table
+from pagewright.llm.frames import DOCUMENT_COLUMNS, free_name, small_batches, staged, table
 from pagewright.llm.tokens import default_ranks
 
 COLUMNS = [f"`{c}`" for c in DOCUMENT_COLUMNS]
@@ -22,6 +22,7 @@ def in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     The labels outside the held-out fifth teach the languages; a missing `lang` is filled in.
     """
+    small_batches(spark)
     known = language.learn_languages(docs.where(language.learnable()))
     found = free_name(docs, "found")
     judged = docs.withColumn(found, language.predict_language(F.col("text"), known)).where(language.confident(F.col(found)))
@@ -40,6 +41,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces credentials in the texts by their kind; every document stays."""
+    small_batches(spark)
     return _with_text(docs.withColumn("text", secrets.mask_secrets(F.col("text"))))
 
 
