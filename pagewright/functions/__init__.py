@@ -6,7 +6,6 @@ from pagewright.functions.paths import (
     collapse_slashes,
     last_segment,
     normalize_relative,
-    normalize_segments,
     outer_segments,
     parent_folder,
     strip_slashes,
@@ -21,6 +20,5 @@ from pagewright.functions.text import (
 
 __all__ = [
     "ancestor_folders", "client_key", "collapse_slashes", "decode_utf8", "html_escape",
-    "last_segment", "normalize_newlines", "normalize_relative", "normalize_segments",
     "outer_segments", "parent_folder", "py_splitlines", "py_strip", "strip_slashes",
 ]

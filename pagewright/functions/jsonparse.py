@@ -15,6 +15,7 @@ Scalar values also carry their text as Python prints them (`True`, `10`,
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -71,11 +72,26 @@ def python_text(value):
         return None
 
 
-def _loads(text):
+LONE_SURROGATE = re.compile("[\ud800-\udfff]")
+
+
+def _clean(value):
+    """value with lone surrogates, which no UTF-8 text can hold, as U+FFFD in keys and strings."""
+    if isinstance(value, str):
+        return type(value)(LONE_SURROGATE.sub("\ufffd", value))
+    if isinstance(value, list):
+        return [_clean(item) for item in value]
+    if isinstance(value, dict):
+        return {_clean(key): _clean(item) for key, item in value.items()}
+    return value
+
+
+def _loads(text, **numbers):
     if text is None:
         return None, False
     try:
-        return json.loads(text), True
+        value = json.loads(text, **numbers)
+        return _clean(value) if "\\u" in text else value, True
     except (ValueError, RecursionError):
         return None, False
 
@@ -100,13 +116,8 @@ def catalog_entries(text):
     """Entries of a catalog object: `items` if it is a non-empty array, else
     `entries` if it is an array. Non-object elements are skipped but keep
     their index. A slug that is a number keeps its JSON text."""
-    if text is None:
-        return {"is_object": False, "entries": None}
-    try:
-        value = json.loads(text, parse_int=_RawNumber, parse_float=_RawNumber, parse_constant=_RawNumber)
-    except (ValueError, RecursionError):
-        return {"is_object": False, "entries": None}
-    if not isinstance(value, dict):
+    value, ok = _loads(text, parse_int=_RawNumber, parse_float=_RawNumber, parse_constant=_RawNumber)
+    if not ok or not isinstance(value, dict):
         return {"is_object": False, "entries": None}
     items = value.get("items")
     if not (isinstance(items, list) and items):

@@ -61,14 +61,9 @@ def normalize_relative(col: Column) -> Column:
     )
 
 
-def normalize_segments(segments: Column) -> Column:
-    """Normalized segment array of an already split relative path, NULL when outside."""
-    return _fold_segments(segments)
-
-
 def parent_folder(col: Column) -> Column:
     """Folder part of a relative file path ('' for a file at the root)."""
-    return F.regexp_extract(col, "^(.*)/[^/]*\\z", 1)
+    return F.regexp_extract(col, "(?s)^(.*)/[^/]*\\z", 1)
 
 
 def last_segment(col: Column) -> Column:

@@ -92,8 +92,8 @@ def page_source_scan(repo_files: DataFrame) -> DataFrame:
     """
     parts = repo_files.where(F.startswith(F.col("path"), F.lit("pages/"))).select(
         "site_id",
-        F.regexp_extract("path", "^pages/([^/]*)/(.+)\\z", 1).alias("dir_name"),
-        F.regexp_extract("path", "^pages/([^/]*)/(.+)\\z", 2).alias("rest"),
+        F.regexp_extract("path", "(?s)^pages/([^/]*)/(.+)\\z", 1).alias("dir_name"),
+        F.regexp_extract("path", "(?s)^pages/([^/]*)/(.+)\\z", 2).alias("rest"),
         "body",
     ).where(F.col("rest") != "")
     paired = parts.groupBy("site_id", "dir_name").agg(

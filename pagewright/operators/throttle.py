@@ -18,20 +18,20 @@ than a window apart, so a segment can only start at the first attempt of a
 slice), and the ordering window function runs over the slices of a client,
 which are bounded by the time span rather than by the number of attempts.
 The fold then runs per (site_id, client, segment), so a client hammering one
-site is spread over many tasks instead of one. A client that never pauses
-for a whole window forms one long segment; past a size bound such segments
-are cut into time chunks that are folded in parallel and then corrected
-from their predecessors' end state until the decisions converge (see
-`chunked_statuses`), which stays exact.
+site is spread over many tasks instead of one. A client that never pauses for
+a whole window is one segment, however long. It streams through its task in
+batches, and blocked stretches, which are nearly all of it, are skipped by a
+binary search each.
 
-The same step function drives the streaming version.
+The same fold drives the streaming version.
 """
 
 from __future__ import annotations
 
-from collections import deque
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,30 +43,43 @@ LIMIT = 5
 WINDOW_S = 60
 OK, WRONG, BLOCKED = 200, 401, 429
 US = 1_000_000
+OUTPUT_ROWS = 10_000  # of one batch that a task hands on
 
 
 class Limiter:
-    """The per-client rate-limit state: failure times in microseconds."""
+    """Decides one client's attempts in blocks; keeps the latest failures, `limit` at most, in between."""
 
-    __slots__ = ("limit", "window_us", "history")
-
-    def __init__(self, limit: int, window_us: int, history: Sequence[int] = ()):
+    def __init__(self, limit: int, window_us: int, failures: Sequence[int] = ()):
         self.limit = limit
         self.window_us = window_us
-        self.history = deque(history)
-
-    def step(self, ts: int, password_ok: bool) -> int:
-        h = self.history
-        floor = ts - self.window_us
-        while h and h[0] < floor:
-            h.popleft()
-        if len(h) >= self.limit:
-            return BLOCKED
-        if not password_ok:
-            h.append(ts)
-            return WRONG
-        h.clear()
-        return OK
+        self.failures = list(failures)
+        self.latest = 0
+
+    def decide(self, ts: np.ndarray, password_ok: np.ndarray) -> np.ndarray:
+        """Statuses of attempts in time order."""
+        status = np.full(len(ts), BLOCKED, np.int32)
+        at = 0
+        while at < len(ts):
+            if len(self.failures) >= self.limit:
+                # Everything is blocked until the first of these failures is more than a window old.
+                free = int(np.searchsorted(ts, self.failures[-self.limit] + self.window_us, side="right"))
+                if free > at:
+                    at = free
+                    continue
+            if password_ok[at]:
+                status[at] = OK
+                self.failures = []
+            else:
+                status[at] = WRONG
+                self.failures = [*self.failures, int(ts[at])][-self.limit:]
+            at += 1
+        if len(ts):
+            self.latest = int(ts[-1])
+        return status
+
+    def history(self) -> list[int]:
+        """Failures still within the window at the latest attempt."""
+        return [t for t in self.failures if t >= self.latest - self.window_us]
 
 
 def distinct_attempts(logins: DataFrame) -> DataFrame:
@@ -119,35 +132,43 @@ FINAL_SCHEMA = T.StructType([
 ])
 
 
+def _decided(batches: Iterator[pd.DataFrame], params: Sequence[tuple[int, int]]):
+    """For each stretch of one segment's rows: its key, its rows, and the limiters with their statuses.
+
+    Rows come ordered by segment and time; a segment may go on in the next batch.
+    """
+    current, limiters = None, []
+    for rows in batches:
+        keys = list(zip(rows["site_id"], rows["client"], rows["segment"]))
+        edges = [0, *(i for i in range(1, len(keys)) if keys[i] != keys[i - 1]), len(keys)]
+        ts, password_ok = rows["ts_us"].to_numpy(), rows["password_ok"].to_numpy()
+        for a, b in zip(edges, edges[1:]):
+            if a == b:
+                continue
+            if keys[a] != current:
+                current, limiters = keys[a], [Limiter(*p) for p in params]
+            yield current, rows.iloc[a:b], limiters, [lim.decide(ts[a:b], password_ok[a:b]) for lim in limiters]
+
+
 def _fold_statuses(params: Sequence[tuple[int, int]]):
     """mapInPandas function: statuses of every attempt under every (limit, window_us)."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        key = None
-        limiters: list[Limiter] = []
-        for pdf in batches:
-            sites = pdf["site_id"].tolist()
-            clients = pdf["client"].tolist()
-            segs = pdf["segment"].tolist()
-            ts = pdf["ts_us"].tolist()
-            oks = pdf["password_ok"].tolist()
-            ids = pdf["attempt_id"].tolist()
-            out_ids, out_sites, out_clients, out_ts, out_param, out_status = [], [], [], [], [], []
-            for i in range(len(ids)):
-                k = (sites[i], clients[i], segs[i])
-                if k != key:
-                    key = k
-                    limiters = [Limiter(lim, win) for lim, win in params]
-                for j, lim in enumerate(limiters):
-                    out_ids.append(ids[i])
-                    out_sites.append(sites[i])
-                    out_clients.append(clients[i])
-                    out_ts.append(ts[i])
-                    out_param.append(j)
-                    out_status.append(lim.step(ts[i], bool(oks[i])))
-            yield pd.DataFrame({"attempt_id": out_ids, "site_id": out_sites, "client": out_clients,
-                                "ts_us": out_ts, "param": out_param, "status": out_status},
-                               columns=STATUS_SCHEMA.fieldNames())
+        parts, size = [], 0
+        for _, rows, _, statuses in _decided(batches, params):
+            parts.append((rows[["attempt_id", "site_id", "client", "ts_us"]], statuses))
+            size += len(rows)
+            if size >= OUTPUT_ROWS:
+                yield joined(parts)
+                parts, size = [], 0
+        if parts:
+            yield joined(parts)
+
+    def joined(parts):
+        rows = pd.concat([r for r, _ in parts])
+        return pd.concat([
+            rows.assign(param=j, status=np.concatenate([s[j] for _, s in parts])) for j in range(len(params))
+        ])
 
     return run
 
@@ -166,26 +187,14 @@ def _fold_counts(params: Sequence[tuple[int, int]]):
     attempts, so only a handful of rows per task leave it."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        key = None
-        limiters: list[Limiter] = []
-        counts: dict[tuple[str, int], list[int]] = {}
-        slot = {OK: 0, WRONG: 1, BLOCKED: 2}
-        for pdf in batches:
-            sites = pdf["site_id"].tolist()
-            clients = pdf["client"].tolist()
-            segs = pdf["segment"].tolist()
-            ts = pdf["ts_us"].tolist()
-            oks = pdf["password_ok"].tolist()
-            for i in range(len(ts)):
-                k = (sites[i], clients[i], segs[i])
-                if k != key:
-                    key = k
-                    limiters = [Limiter(lim, win) for lim, win in params]
-                for j, lim in enumerate(limiters):
-                    c = counts.setdefault((sites[i], j), [0, 0, 0])
-                    c[slot[lim.step(ts[i], bool(oks[i]))]] += 1
-        if counts:
-            yield pd.DataFrame([(s, j, *c) for (s, j), c in counts.items()], columns=COUNT_SCHEMA.fieldNames())
+        counts: Counter = Counter()
+        for (site, _, _), _, _, statuses in _decided(batches, params):
+            for j, status in enumerate(statuses):
+                for value in (OK, WRONG, BLOCKED):
+                    counts[site, j, value] += int((status == value).sum())
+        groups = dict.fromkeys((site, j) for site, j, _ in counts)
+        yield pd.DataFrame([(s, j, *(counts[s, j, v] for v in (OK, WRONG, BLOCKED))) for s, j in groups],
+                           columns=COUNT_SCHEMA.fieldNames())
 
     return run
 
@@ -194,46 +203,22 @@ def _fold_final(limit: int, window_us: int):
     """mapInPandas function: the history left at the end of every segment."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        key = None
-        lim = None
-        last_ts = last_status = None
-        n = 0
-        rows = []
-
-        def flush():
-            if key is not None:
-                rows.append((key[0], key[1], key[2], list(lim.history), last_ts, last_status, n))
-
-        for pdf in batches:
-            sites = pdf["site_id"].tolist()
-            clients = pdf["client"].tolist()
-            segs = pdf["segment"].tolist()
-            ts = pdf["ts_us"].tolist()
-            oks = pdf["password_ok"].tolist()
-            for i in range(len(ts)):
-                k = (sites[i], clients[i], segs[i])
-                if k != key:
-                    flush()
-                    key = k
-                    lim = Limiter(limit, window_us)
-                    n = 0
-                last_status = lim.step(ts[i], bool(oks[i]))
-                last_ts = ts[i]
-                n += 1
-            if rows:
-                yield pd.DataFrame(rows, columns=FINAL_SCHEMA.fieldNames())
-                rows = []
-        flush()
-        if rows:
-            yield pd.DataFrame(rows, columns=FINAL_SCHEMA.fieldNames())
+        ended, last = [], None
+        for key, rows, (limiter,), (status,) in _decided(batches, [(limit, window_us)]):
+            seen = len(rows)
+            if last and last[:3] == key:
+                seen += last[-1]
+            elif last:
+                ended.append(last)
+            last = (*key, limiter.history(), limiter.latest, int(status[-1]), seen)
+            if len(ended) >= OUTPUT_ROWS:
+                yield pd.DataFrame(ended, columns=FINAL_SCHEMA.fieldNames())
+                ended = []
+        yield pd.DataFrame([*ended, last] if last else [], columns=FINAL_SCHEMA.fieldNames())
 
     return run
 
 
-# A segment with more attempts than this is folded in time chunks instead of by one task.
-LONG_SEGMENT = 1_000_000
-
-
 def throttle_statuses(att: DataFrame, params: Sequence[tuple[int, int]]) -> DataFrame:
     """Per attempt and parameter index: status under (limit, window seconds) params[i]."""
     params_us = [(int(lim), int(win) * US) for lim, win in params]
@@ -242,25 +227,8 @@ def throttle_statuses(att: DataFrame, params: Sequence[tuple[int, int]]) -> Data
     return ordered.mapInPandas(_fold_statuses(params_us), STATUS_SCHEMA)
 
 
-def longest_segment(att: DataFrame, window_s: int = WINDOW_S) -> int:
-    """Attempts in the largest segment (one small aggregate over segment sizes)."""
-    sizes = with_segments(att, window_s * US).groupBy("site_id", "client", "segment").count()
-    return sizes.agg(F.max("count")).first()[0] or 0
-
-
-def decide(att: DataFrame, limit: int = LIMIT, window_s: int = WINDOW_S,
-           long_segment: int = LONG_SEGMENT) -> DataFrame:
-    """attempt_id, site_id, client, ts_us, status of distinct attempts.
-
-    Segments are folded by one task each; when some segment is longer than
-    `long_segment` attempts (a client that never pauses for a window), the
-    exact chunked fold spreads it over many tasks instead.
-    """
-    # No segment is longer than its client's whole log, so the segment sizes
-    # are only measured when some client has more attempts than the bound.
-    busiest = att.groupBy("site_id", "client").count().agg(F.max("count")).first()[0] or 0
-    if busiest > long_segment and longest_segment(att, window_s) > long_segment:
-        return chunked_statuses(att, limit, window_s)
+def decide(att: DataFrame, limit: int = LIMIT, window_s: int = WINDOW_S) -> DataFrame:
+    """attempt_id, site_id, client, ts_us, status of distinct attempts."""
     return throttle_statuses(att, [(limit, window_s)]).select("attempt_id", "site_id", "client", "ts_us", "status")
 
 
@@ -275,25 +243,11 @@ def decided_attempts(logins: DataFrame, limit: int = LIMIT, window_s: int = WIND
     return st.select("attempt_id", "site_id", "client", F.timestamp_micros("ts_us").alias("ts"), "status")
 
 
-def throttle_final_state(logins: DataFrame, limit: int = LIMIT, window_s: int = WINDOW_S,
-                         long_segment: int = LONG_SEGMENT) -> DataFrame:
+def throttle_final_state(logins: DataFrame, limit: int = LIMIT, window_s: int = WINDOW_S) -> DataFrame:
     """Each client's history after its last attempt, so a live limiter can resume."""
     window_us = window_s * US
-    att = distinct_attempts(logins)
-    busiest = att.groupBy("site_id", "client").count().agg(F.max("count")).first()[0] or 0
-    if busiest > long_segment and longest_segment(att, window_s) > long_segment:
-        statuses, chunks = chunked_fold(att, limit, window_s)
-        last = statuses.groupBy("site_id", "client").agg(
-            F.max_by(F.struct("ts_us", "status"), F.struct("ts_us", "attempt_id")).alias("l"),
-            F.count(F.lit(1)).alias("n_attempts"))
-        hist = chunks.groupBy("site_id", "client").agg(
-            F.max_by("end", F.struct("segment", "chunk")).alias("history"))
-        seg = last.join(hist, ["site_id", "client"]).select(
-            "site_id", "client", F.lit(0).cast("long").alias("segment"), "history",
-            F.col("l.ts_us").alias("last_ts_us"), F.col("l.status").alias("last_status"), "n_attempts")
-    else:
-        ordered = _ordered(with_segments(att, window_us))
-        seg = ordered.mapInPandas(_fold_final(limit, window_us), FINAL_SCHEMA)
+    ordered = _ordered(with_segments(distinct_attempts(logins), window_us))
+    seg = ordered.mapInPandas(_fold_final(limit, window_us), FINAL_SCHEMA)
     per_client = seg.groupBy("site_id", "client").agg(
         F.max_by(F.struct("history", "last_ts_us", "last_status"), F.col("segment")).alias("last"),
         F.sum("n_attempts").alias("n_attempts"),
@@ -312,34 +266,16 @@ WHAT_IF_WINDOWS = (30, 60, 300)
 
 
 def throttle_what_if(logins: DataFrame, limits: Sequence[int] = WHAT_IF_LIMITS,
-                     windows_s: Sequence[int] = WHAT_IF_WINDOWS, long_segment: int = 1_000_000) -> DataFrame:
+                     windows_s: Sequence[int] = WHAT_IF_WINDOWS) -> DataFrame:
     """Status counts per site under every (limit, window) combination, from one
     pass over each client's ordered attempts."""
     params = [(lim, win) for lim in limits for win in windows_s]
     params_us = [(int(lim), int(win) * US) for lim, win in params]
-    att = distinct_attempts(logins)
-    widest = max(windows_s)
-    busiest = att.groupBy("site_id", "client").count().agg(F.max("count")).first()[0] or 0
-    if busiest > long_segment and longest_segment(att, widest) > long_segment:
-        # Some client never pauses: fold each grid cell with the chunked fold.
-        parts = []
-        for i, (lim, win) in enumerate(params):
-            st = chunked_statuses(att, lim, win)
-            parts.append(st.groupBy("site_id").agg(
-                F.count_if(F.col("status") == OK).alias("n_ok"),
-                F.count_if(F.col("status") == WRONG).alias("n_wrong"),
-                F.count_if(F.col("status") == BLOCKED).alias("n_blocked")).withColumn("param", F.lit(i)))
-        counts = parts[0]
-        for part in parts[1:]:
-            counts = counts.unionByName(part)
-    else:
-        ordered = _ordered(with_segments(att, max(w for _, w in params_us)))
-        counts = ordered.mapInPandas(_fold_counts(params_us), COUNT_SCHEMA).groupBy("site_id", "param").agg(
-            F.sum("n_ok").alias("n_ok"), F.sum("n_wrong").alias("n_wrong"),
-            F.sum("n_blocked").alias("n_blocked"))
-    spark = logins.sparkSession
-    table = spark.createDataFrame([(i, lim, win) for i, (lim, win) in enumerate(params)],
-                                  "param int, limit int, window_s int")
+    ordered = _ordered(with_segments(distinct_attempts(logins), max(w for _, w in params_us)))
+    counts = ordered.mapInPandas(_fold_counts(params_us), COUNT_SCHEMA).groupBy("site_id", "param").agg(
+        F.sum("n_ok").alias("n_ok"), F.sum("n_wrong").alias("n_wrong"), F.sum("n_blocked").alias("n_blocked"))
+    table = logins.sparkSession.createDataFrame([(i, lim, win) for i, (lim, win) in enumerate(params)],
+                                                "param int, limit int, window_s int")
     return counts.join(F.broadcast(table), "param").select(
         "site_id", "limit", "window_s", "n_ok", "n_wrong", "n_blocked")
 
@@ -378,129 +314,3 @@ WITH RECURSIVE att AS (
 )
 SELECT attempt_id, site_id, client, status FROM decided
 """
-
-
-# --- chunked fold for segments that never pause ----------------------------------------
-
-CHUNK_WINDOWS = 30
-
-CHUNK_ROW = T.StructType([
-    T.StructField("attempt_id", T.LongType()),
-    T.StructField("site_id", T.StringType()),
-    T.StructField("client", T.StringType()),
-    T.StructField("segment", T.LongType()),
-    T.StructField("chunk", T.LongType()),
-    T.StructField("ts_us", T.LongType()),
-    T.StructField("status", T.IntegerType()),
-    T.StructField("hist", T.ArrayType(T.LongType())),
-])
-
-
-def _fold_chunks(limit: int, window_us: int, rerun: bool):
-    """mapInPandas over attempts ordered by (site, client, segment, chunk, ts, id).
-
-    First run (rerun=False): fold each chunk from an empty history and keep
-    the history after every attempt. Rerun: fold from the chunk's `start`
-    history and stop at the first attempt whose history equals the first
-    run's, since every later decision is then the first run's too.
-    """
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        key = None
-        lim = None
-        done = False
-        for pdf in batches:
-            cols = {c: pdf[c].tolist() for c in pdf.columns}
-            out = {f: [] for f in CHUNK_ROW.fieldNames()}
-            for i in range(len(cols["attempt_id"])):
-                k = (cols["site_id"][i], cols["client"][i], cols["segment"][i], cols["chunk"][i])
-                if k != key:
-                    key = k
-                    start = cols["start"][i] if rerun else None
-                    lim = Limiter(limit, window_us, [int(x) for x in start] if start is not None else ())
-                    done = False
-                if done:
-                    continue
-                status = lim.step(cols["ts_us"][i], bool(cols["password_ok"][i]))
-                hist = list(lim.history)
-                if rerun and status == cols["status"][i] and hist == [int(x) for x in cols["hist"][i]]:
-                    done = True
-                    continue
-                for f in ("attempt_id", "site_id", "client", "segment", "chunk", "ts_us"):
-                    out[f].append(cols[f][i])
-                out["status"].append(status)
-                out["hist"].append(hist)
-            if out["attempt_id"]:
-                yield pd.DataFrame(out, columns=CHUNK_ROW.fieldNames())
-
-    return run
-
-
-def chunked_statuses(att: DataFrame, limit: int = LIMIT, window_s: int = WINDOW_S,
-                     chunk_windows: int = CHUNK_WINDOWS) -> DataFrame:
-    """Exact statuses from the chunked fold (see `chunked_fold`)."""
-    return chunked_fold(att, limit, window_s, chunk_windows)[0]
-
-
-def chunked_fold(att: DataFrame, limit: int = LIMIT, window_s: int = WINDOW_S,
-                 chunk_windows: int = CHUNK_WINDOWS) -> tuple[DataFrame, DataFrame]:
-    """Exact statuses with long segments cut into time chunks folded in parallel.
-
-    Chunks are folded from an empty history, then each chunk whose
-    predecessor ends with a different history than it started from is
-    folded again from that history until its decisions converge with the
-    first fold. Rounds repeat only for chunks whose predecessor changed, so
-    the work is parallel over chunks and sequential only along chains of
-    chunks that never converge. Returns the statuses (attempt_id, site_id,
-    client, ts_us, status) and the chunk table, whose `end` is the true
-    history after each chunk.
-    """
-    from pagewright.session import checkpoint_dir
-
-    checkpoint_dir(att.sparkSession)
-    window_us = window_s * US
-    keys = ["site_id", "client", "segment", "chunk"]
-    seg = with_segments(att, window_us).withColumn(
-        "chunk", F.floor(F.col("ts_us") / F.lit(window_us * chunk_windows)))
-    base = seg.select("attempt_id", *keys, "ts_us", "password_ok").checkpoint(eager=True)
-    first = base.repartition(*keys).sortWithinPartitions(*keys, "ts_us", "attempt_id").mapInPandas(
-        _fold_chunks(limit, window_us, False), CHUNK_ROW).checkpoint(eager=True)
-    empty = F.array().cast(T.ArrayType(T.LongType()))
-    last_row = F.struct("ts_us", "attempt_id")
-    ends = first.groupBy(*keys).agg(F.max_by("hist", last_row).alias("end_first"), F.max(last_row).alias("last"))
-    # Per chunk: its first-run end, the start its current result was folded
-    # from, its current end, and the round that produced that result.
-    chunks = ends.select(*keys, "end_first", "last", F.col("end_first").alias("end"), empty.alias("used"),
-                         F.lit(0).alias("round")).checkpoint(eager=True)
-    w = Window.partitionBy("site_id", "client", "segment").orderBy("chunk")
-    fixes = None
-    rnd = 0
-    while True:
-        rnd += 1
-        wanted = chunks.withColumn("want", F.coalesce(F.lag("end").over(w), empty))
-        todo = wanted.where(F.col("want") != F.col("used")).select(*keys, F.col("want").alias("start")).checkpoint(
-            eager=True)
-        if todo.isEmpty():
-            break
-        rows = base.join(todo, keys, "inner").join(first.select("attempt_id", "status", "hist"), "attempt_id")
-        redo = rows.repartition(*keys).sortWithinPartitions(*keys, "ts_us", "attempt_id").mapInPandas(
-            _fold_chunks(limit, window_us, True), CHUNK_ROW).withColumn("round", F.lit(rnd)).checkpoint(eager=True)
-        # A rerun that reaches the chunk's last attempt never converged: its last history is the new end.
-        redo_end = redo.groupBy(*keys).agg(F.max_by("hist", last_row).alias("redo_end"),
-                                           F.max(last_row).alias("redo_last"))
-        chunks = wanted.join(todo.select(*keys, F.lit(True).alias("rerun")), keys, "left").join(
-            redo_end, keys, "left").select(
-            *keys, "end_first", "last",
-            F.when(F.col("rerun").isNull(), F.col("end"))
-            .when(F.col("redo_last") == F.col("last"), F.col("redo_end"))
-            .otherwise(F.col("end_first")).alias("end"),
-            F.when(F.col("rerun").isNull(), F.col("used")).otherwise(F.col("want")).alias("used"),
-            F.when(F.col("rerun").isNull(), F.col("round")).otherwise(F.lit(rnd)).alias("round"),
-        ).checkpoint(eager=True)
-        fixes = redo if fixes is None else fixes.unionByName(redo)
-    if fixes is None:
-        return first.select("attempt_id", "site_id", "client", "ts_us", "status"), chunks
-    latest = fixes.join(chunks.select(*keys, "round"), keys + ["round"], "inner").select("attempt_id", "status")
-    statuses = first.join(latest.withColumnRenamed("status", "fixed"), "attempt_id", "left").select(
-        "attempt_id", "site_id", "client", "ts_us", F.coalesce("fixed", "status").alias("status"))
-    return statuses, chunks

@@ -38,11 +38,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the cluster (spark.checkpoint.dir).
 
     On a cluster this setting points at shared storage and is used as is.
-    Only when it is unset (a local session, a test) is a fresh folder made
+    A session on a cluster without it is refused, as executors would write to
+    their own disks. In a local session, such as a test, a fresh folder is made
     and registered, so iterative jobs can still cut their lineage.
     """
     sc = spark.sparkContext
     current = spark.conf.get("spark.checkpoint.dir", None)
+    if not current and not sc.getCheckpointDir() and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not current:
         # The setting cannot change at runtime; register a folder with the
         # context instead, once per session.

@@ -6,7 +6,7 @@ they reach any state. Every other attempt arrives by ts + delay, so once
 the log has reached received time R, no attempt with ts < R - delay can
 still come. The watermark runs on received_at; per (site_id, client) the
 state buffers attempts and decides them in (ts, attempt_id) order only
-when they fall below that bound, with the same `Limiter` step as the
+when they fall below that bound, with the same `Limiter` as the
 batch job. Decisions therefore equal the batch fold over the non-late
 attempts, however the log is cut into micro-batches.
 
@@ -27,6 +27,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -101,8 +102,8 @@ def _state_fn(limit: int, window_s: int, delay_s: int, emit: str):
         ready = sorted(((t, i, o) for i, (t, o) in buf.items() if bound is not None and t < bound))
         lim = Limiter(limit, window_us, history)
         decisions, alerts = [], []
-        for t, i, o in ready:
-            status = lim.step(t, o)
+        times, passed = np.array([r[0] for r in ready], np.int64), [r[2] for r in ready]
+        for (t, i, _), status in zip(ready, lim.decide(times, passed).tolist()):
             del buf[i]
             decisions.append((i, site_id, client, status))
             if status == BLOCKED:
@@ -113,7 +114,7 @@ def _state_fn(limit: int, window_s: int, delay_s: int, emit: str):
                 alerts.append((ep_id, site_id, client, ep_ts, ep_n))
                 ep_id, ep_ts, ep_n = None, None, 0
             last_status = status
-        history = list(lim.history)
+        history = lim.history() if ready else history
         if buf:
             # Decide the earliest buffered attempt once the watermark passes it.
             earliest = min(t for t, _ in buf.values())
@@ -148,8 +149,7 @@ def throttle_stream(stream: DataFrame, limit: int = LIMIT, window_s: int = WINDO
     )
 
 
-def run_to_parquet(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
-                   max_files_per_trigger: int | None = None):
+def run_to_parquet(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
     """Start the stream into a Parquet sink; returns the StreamingQuery."""
     writer = stream.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
     if available_now:

@@ -175,70 +175,51 @@ def test_folder_filter_on_existing_docs(spark):
     assert sorted(r.path for r in D.without_dirs(docs, ["a"]).collect()) == ["GUIDE.md", "build/GUIDE.md"]
 
 
-def test_chunked_fold_equals_sequential_fold(spark):
-    import random
-
-    rng = random.Random(11)
-    rows, aid = [], 0
-    # made-up clients that never pause for a window, so each is one long segment
-    for client in ("c1", "c2"):
-        t = 0.0
-        for _ in range(1500):
-            t += rng.choice([0.0, 0.5, 1, 2, 4])
-            aid += 1
-            rows.append((aid, "s", T0 + datetime.timedelta(seconds=t), None, client, rng.random() < 0.2))
-    df = spark.createDataFrame(rows, "attempt_id long, site_id string, ts timestamp, forwarded_for string, "
-                                     "peer string, password_ok boolean")
-    att = TH.distinct_attempts(df)
-    assert TH.longest_segment(att) == 1500
-    got = {r.attempt_id: r.status for r in TH.chunked_statuses(att, chunk_windows=3).collect()}
-    want = {}
-    for client in ("c1", "c2"):
-        us = [((r[2] - datetime.datetime(1970, 1, 1)) // datetime.timedelta(microseconds=1), r[0], r[5])
-              for r in rows if r[4] == client]
-        want.update(brute.throttle(us)[0])
-    assert got == want
-    assert {r.attempt_id: r.status for r in TH.decide(att, long_segment=100).collect()} == want
-
-
-def test_what_if_with_chunked_fold(spark):
-    import random
-    from collections import Counter
-
-    rng = random.Random(5)
-    rows, t = [], 0.0
-    # a made-up client that never pauses for the widest window
-    for aid in range(1, 400):
-        t += rng.choice([0.0, 1, 3, 7])
-        rows.append((aid, "s", T0 + datetime.timedelta(seconds=t), None, "c", rng.random() < 0.25))
-    df = spark.createDataFrame(rows, "attempt_id long, site_id string, ts timestamp, forwarded_for string, "
-                                     "peer string, password_ok boolean")
-    got = {(r.limit, r.window_s): (r.n_ok, r.n_wrong, r.n_blocked)
-           for r in TH.throttle_what_if(df, (3, 5), (30, 60), long_segment=50).collect()}
-    us = [((r[2] - datetime.datetime(1970, 1, 1)) // datetime.timedelta(microseconds=1), r[0], r[5]) for r in rows]
-    want = {}
-    for lim in (3, 5):
-        for win in (30, 60):
-            c = Counter(brute.throttle(us, lim, win * 1_000_000)[0].values())
-            want[(lim, win)] = (c[200], c[401], c[429])
-    assert got == want
-
-
-def test_final_state_with_chunked_fold(spark):
-    import random
-
-    rng = random.Random(9)
-    rows, t = [], 0.0
-    # a made-up client that never pauses for a window
-    for aid in range(1, 500):
-        t += rng.choice([0.0, 1, 2, 5])
-        rows.append((aid, "s", T0 + datetime.timedelta(seconds=t), None, "c", rng.random() < 0.2))
-    df = spark.createDataFrame(rows, "attempt_id long, site_id string, ts timestamp, forwarded_for string, "
-                                     "peer string, password_ok boolean")
-    chunked = TH.throttle_final_state(df, long_segment=50).collect()[0]
-    plain = TH.throttle_final_state(df).collect()[0]
-    assert tuple(chunked) == tuple(plain)
-    us = [((r[2] - datetime.datetime(1970, 1, 1)) // datetime.timedelta(microseconds=1), r[0], r[5]) for r in rows]
-    out, hist = brute.throttle(us)
-    assert [(h - datetime.datetime(1970, 1, 1)) // datetime.timedelta(microseconds=1) for h in chunked.history] == hist
-    assert chunked.n_attempts == len(rows) and chunked.last_status == out[rows[-1][0]]
+def _attempts(spark, rows):
+    """rows: (seconds, password right) of one made-up client, in order."""
+    return spark.createDataFrame(
+        [(i, "s", datetime.datetime(2026, 3, 2) + datetime.timedelta(seconds=sec), None, "10.0.0.9", ok, None)
+         for i, (sec, ok) in enumerate(rows)],
+        "attempt_id long, site_id string, ts timestamp, forwarded_for string, peer string, password_ok boolean, received_at timestamp")
+
+
+def test_throttle_decisions_worked_by_hand(spark):
+    # Five failures fill the history. A right password within 60 s of the first is blocked too, and a
+    # failure exactly 60 s old still counts; then one slot frees up, and a success clears them all.
+    rows = [(0, False), (10, False), (20, False), (30, False), (40, False), (50, True), (60, False), (61, False), (62, True),
+            (70.5, True), (71, False)]
+    want = [401, 401, 401, 401, 401, 429, 429, 401, 429, 200, 401]
+    log = _attempts(spark, rows)
+    assert [r.status for r in TH.login_throttle(log).orderBy("attempt_id").collect()] == want
+    state = TH.throttle_final_state(log).collect()[0]
+    assert [h.second for h in state.history] == [11] and state.n_attempts == 11 and state.last_status == 401
+    grid = {(r.limit, r.window_s): (r.n_ok, r.n_wrong, r.n_blocked) for r in TH.throttle_what_if(log, (5, 20), (60,)).collect()}
+    assert grid == {(5, 60): (1, 7, 3), (20, 60): (3, 8, 0)}
+
+
+def test_steady_guesser_is_one_pass(spark):
+    # One wrong password a second: 5 are taken, then the next 56 are blocked, until the first is 61 s old.
+    # From then on, each failure that expires lets one attempt in: 5 in every 61.
+    log = _attempts(spark, [(i, False) for i in range(6100)])
+    got = [r.status for r in TH.login_throttle(log).orderBy("attempt_id").collect()]
+    assert got == ([401] * 5 + [429] * 56) * 100
+
+
+def test_lone_surrogate_does_not_stop_other_sites(spark):
+    # Made-up configs: the first title is half of a character.
+    files = spark.createDataFrame(
+        [(s, f"pages/p/{name}", bytearray(body)) for s, title in (("a", b"\\ud83d"), ("b", b"Fine"))
+         for name, body in (("config.json", b'{"title": "' + title + b'", "slug": "p"}'), ("content.html", b"x"))]
+        + [("c", "pages/q/a\nb.txt", bytearray(b"x"))], "site_id string, path string, body binary")
+    scanned = P.page_source_scan(files)
+    assert sorted(r.site_id for r in scanned.collect()) == ["a", "b", "c"]
+    status = {r.site_id: r.status for r in P.page_validate(scanned).collect()}
+    assert status == {"a": "ok", "b": "ok", "c": "incomplete"}
+
+
+def test_line_cap_from_text_and_out_of_range(spark):
+    # Made-up rules files.
+    files = spark.createDataFrame(
+        [(str(i), ".check_docs.json", bytearray(b'{"root_line_cap": ' + cap + b"}")) for i, cap in enumerate((b'"300"', b"5000000000", b"12.9", b'"x"'))],
+        "site_id string, path string, body binary")
+    assert [r.root_line_cap for r in D.doc_rules_resolve(files).orderBy("site_id").collect()] == [300, 2147483647, 12, 400]
