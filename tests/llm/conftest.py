@@ -1,0 +1,15 @@
+import pytest
+
+# Made-up rows with nulls, empty texts, ties, repeated rows and columns whose names operators use inside.
+LONG = " ".join(f"word{i}" for i in range(300))
+ROWS = [
+    (1, LONG, "s"), (2, LONG, "s"), (3, LONG.replace("word7 ", "other "), "s"), (4, None, None), (5, "", ""),
+    (6, "Die tz.", "t"), (7, "a  b\n\nline\nline\n", "t"), (7, "a  b\n\nline\nline\n", "t"), (8, "x" * 9000, "t"),
+    (9, 'é token = "abcdefgh1" ' + "0f" * 20, "t"), (10, " ".join(["one two three four five six seven eight"] * 5), "t"),
+]
+
+
+@pytest.fixture(scope="session")
+def odd_docs(spark):
+    rows = [(i, text, "en", source, 0, "m", "h") for i, text, source in ROWS]
+    return spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, n_lines string, id string")
