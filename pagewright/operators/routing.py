@@ -112,43 +112,27 @@ def resolve_paths(paths: DataFrame, files: DataFrame) -> DataFrame:
     serving, ignoring the gate (which depends on the request's cookie and is
     applied per request by `attribute`). API paths get NULLs.
     """
-    keys = paths.select("site_id", "path").distinct()
-    serving = keys.where(~F.startswith(F.col("path"), F.lit("api/")))
-    # The direct, .html and index candidates, normalized one by one.
-    # Outer explodes: a plain explode makes the optimizer copy the candidate
-    # arrays into an inferred filter and build them twice.
-    fixed = serving.select(
-        "site_id", "path", F.posexplode_outer(_candidates(F.col("path"))).alias("rank", "cand")
-    ).where(F.col("cand").isNotNull()).select(
-        "site_id", "path", "rank", normalize_relative(F.col("cand")).alias("file"))
-    # Prefix candidates. When the path has no empty, '.' or '..' segment they
-    # are already normalized, so only unusual paths pay for normalization.
-    stripped = strip_slashes(F.col("path"))
-    segs = F.split(F.col("stripped"), "/", -1)
-    with_segs = serving.where(~F.col("path").isin("", "/")).select("site_id", "path", stripped.alias("stripped")) \
-        .withColumn("n", F.size(segs)).withColumn(
-            "plain", ~F.exists(segs, lambda seg: seg.isin("", ".", "..")))
-    # A plain candidate of k segments can only match a file of k segments, so
-    # plain paths stop at the site's deepest file; ranks keep their order.
+    stripped = F.col("stripped")
+    segs = F.split(stripped, "/", -1)
+    keys = paths.select("site_id", "path").distinct().withColumn("stripped", strip_slashes(F.col("path"))).withColumns({
+        "n": F.size(segs), "plain": ~F.exists(segs, lambda seg: seg.isin("", ".", ".."))})
+    # A path without empty, '.' or '..' segments has normalized prefixes, and one of k segments can
+    # only match a file of k segments; so such paths stop at the site's deepest file.
     depth = files.groupBy("site_id").agg(F.max(F.size(F.split("path", "/", -1))).alias("depth"))
-    top = F.when(F.col("plain"), F.least(F.col("n") - 1, F.coalesce(F.col("depth"), F.lit(0)))).otherwise(
-        F.col("n") - 1)
-    prefixes = with_segs.where(F.col("n") >= 2).join(depth, "site_id", "left").select(
-        "site_id", "path", "stripped", "plain", "n", top.alias("top"),
-    ).select(
-        "site_id", "path", "plain", "n", "top",
-        F.posexplode_outer(_prefix_candidates(F.col("stripped"), F.col("top"))).alias("k", "cand"),
-    ).where(F.col("cand").isNotNull()).select(
-        "site_id", "path", (F.col("n") - 1 - F.col("top") + F.col("k") + 3).alias("rank"),
-        F.when(F.col("plain"), F.col("cand")).otherwise(normalize_relative(F.col("cand"))).alias("file"),
-    )
-    cands = fixed.unionByName(prefixes).where(F.col("file").isNotNull() & (F.col("file") != ""))
-    listing = files.select("site_id", F.col("path").alias("file")).distinct()
-    matched = cands.join(listing, ["site_id", "file"], "inner")
-    best = matched.groupBy("site_id", "path").agg(
-        F.min_by(F.struct("rank", "file"), F.col("rank")).alias("best")
-    )
-    resolved = keys.join(best, ["site_id", "path"], "left")
+    top = F.when(F.col("plain"), F.least(F.col("n") - 1, F.coalesce("depth", F.lit(0)))).otherwise(F.col("n") - 1)
+    home = F.col("path").isin("", "/")
+    tried = F.when(home, _candidates(F.col("path"))).otherwise(
+        F.concat(_candidates(F.col("path")), _prefix_candidates(stripped, F.col("top"))))
+    # The outer explode keeps API paths, which have no candidates.
+    cands = keys.join(depth, "site_id", "left").select("site_id", "path", "stripped", "plain", top.alias("top")).select(
+        "site_id", "path", "plain",
+        F.posexplode_outer(F.when(~F.startswith(F.col("path"), F.lit("api/")), tried)).alias("rank", "cand"),
+    ).select("site_id", "path", "rank", F.when(F.col("plain") & (F.col("rank") > 2), F.col("cand")).otherwise(
+        normalize_relative(F.col("cand"))).alias("file"))
+    listing = files.where(F.col("path") != "").select("site_id", F.col("path").alias("file")).distinct().withColumn(
+        "listed", F.lit(True))
+    resolved = cands.join(listing, ["site_id", "file"], "left").groupBy("site_id", "path").agg(
+        F.min(F.when(F.col("listed"), F.struct("rank", "file"))).alias("best"))
     kind = (
         F.when(F.startswith(F.col("path"), F.lit("api/")), F.lit(None).cast("string"))
         .when(F.col("best").isNotNull(), _kind_of_rank(F.col("path"), F.col("best.rank")))
@@ -178,14 +162,16 @@ def outcome_columns(decision: Column, served_kind: Column, served_file: Column)
     return [status.alias("status"), match_kind.alias("match_kind"), file.alias("file")]
 
 
-def attribute(table: DataFrame, files: DataFrame) -> DataFrame:
+def attribute(table: DataFrame, files: DataFrame, paths: DataFrame | None = None) -> DataFrame:
     """Add status, match_kind and file to any table with site_id, path, is_admin.
 
+    `paths` may name a table with the same paths that is cheaper to read.
+
     The table is typically already aggregated by (site_id, path, is_admin, ...)
     so the join to the resolved paths is between two small tables. Resolution
     happens once per distinct (site_id, path).
     """
-    resolved = resolve_paths(table, files)
+    resolved = resolve_paths(table if paths is None else paths, files)
     joined = table.join(resolved, ["site_id", "path"], "inner")
     decision = gate_decision(F.col("path"), F.col("is_admin"))
     return joined.select(
@@ -197,7 +183,7 @@ def attribute(table: DataFrame, files: DataFrame) -> DataFrame:
 def url_resolve(requests: DataFrame, files: DataFrame) -> DataFrame:
     """One row per distinct request: request_id, site_id, status, match_kind, file."""
     reqs = distinct_requests(requests, "site_id", "path", "is_admin")
-    return attribute(reqs, files).select("request_id", "site_id", "status", "match_kind", "file")
+    return attribute(reqs, files, requests).select("request_id", "site_id", "status", "match_kind", "file")
 
 
 # Reference statement of request_gate in DuckDB SQL, over a view named `requests`.

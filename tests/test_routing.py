@@ -93,3 +93,10 @@ def test_plan_has_no_cartesian_product(spark, small_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert F is not None
+
+
+def test_log_is_read_twice_at_most(spark, small_dir):
+    df = routing.url_resolve(tables.requests(spark, small_dir), tables.site_files(spark, small_dir))
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("requests.parquet") <= 2
