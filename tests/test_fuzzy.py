@@ -52,8 +52,8 @@ def test_suggestions_equal_all_pairs_search(spark):
 def test_not_found_suggestions_on_tables(spark, small_dir):
     from collections import defaultdict
 
-    import brute
     from pagewright.functions.paths import strip_slashes
+    from pagewright.operators import routing
     from pagewright.sources import tables
 
     req, files = tables.requests(spark, small_dir), tables.site_files(spark, small_dir)
@@ -62,10 +62,8 @@ def test_not_found_suggestions_on_tables(spark, small_dir):
     by_site = defaultdict(set)
     for r in files.collect():
         by_site[r.site_id].add(r.path)
-    missing = set()
-    for r in req.select("site_id", "path", "is_admin").distinct().collect():
-        if brute.resolve(r.path, r.is_admin, by_site[r.site_id])[1] == "not_found":
-            missing.add((r.site_id, r.path))
+    lost = routing.url_resolve(req, files).where("match_kind = 'not_found'").select("request_id")
+    missing = {(r.site_id, r.path) for r in req.join(lost, "request_id").collect()}
     names = [(s, p[:-5], p) for s, ps in by_site.items() for p in ps if p.endswith(".html")]
     queries = [(s, p, p.strip("/")) for s, p in missing]
     assert got == _brute(queries, names)

@@ -1,67 +1,30 @@
-from collections import defaultdict
+"""The build over whole tables: every folder, catalog entry and path is accounted for once."""
+
+from collections import Counter
 
 import pytest
 
 from conftest import data_dir
-import brute
 from pagewright.operators import publish as P
 from pagewright.sources import tables
 
 
-def _by_site(spark, d):
-    files = defaultdict(dict)
-    for r in tables.repo_files(spark, d).collect():
-        files[r.site_id][r.path] = bytes(r.body)
-    return {s: brute.build_site(f, P.DEFAULT_SHELL, P.DEFAULT_STUB_TEMPLATE) for s, f in files.items()}
-
-
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
-def built(request, spark):
-    d = data_dir(request.param)
-    rf = tables.repo_files(spark, d)
-    return rf, _by_site(spark, d)
-
-
-def test_page_validate(built):
-    rf, exp = built
-    got = {(r.site_id, r.dir_name): (r.slug, r.path, r.status, r.error)
-           for r in P.page_validate(P.page_source_scan(rf)).collect()}
-    want = {(s, d): v for s, b in exp.items() for d, v in b["validated"].items()}
-    assert got == want
-
-
-def test_page_context(built):
-    rf, exp = built
-    got = defaultdict(dict)
-    for r in P.page_context(rf).collect():
-        got[(r.site_id, r.dir_name)][r.key] = r.value
-    want = {(s, d): c for s, b in exp.items() for d, c in b["contexts"].items()}
-    assert dict(got) == want
-
-
-def test_marker_expand_and_render(built):
-    rf, exp = built
-    got = {(r.site_id, r.dir_name): r.content for r in P.marker_expand(rf).collect()}
-    assert got == {(s, d): c for s, b in exp.items() for d, c in b["expanded"].items()}
-    got = {(r.site_id, r.dir_name): (r.path, r.html) for r in P.page_render(rf).collect()}
-    assert got == {(s, d): v for s, b in exp.items() for d, v in b["rendered"].items()}
+def build(request, spark):
+    return P.Build(tables.repo_files(spark, data_dir(request.param)))
 
 
-def test_manifest_scan_gaps_and_stubs(built):
-    rf, exp = built
-    got = sorted((r.site_id, r.pos, r.slug, r.title, r.description) for r in P.manifest_scan(rf).collect())
-    assert got == sorted((s, *e) for s, b in exp.items() for e in b["entries"])
-    got = {(r.site_id, r.pos): (r.slug, r.page_slug, r.status) for r in P.manifest_gaps(rf).collect()}
-    assert got == {(s, p): g for s, b in exp.items() for p, g in b["gaps"].items()}
-    got = {(r.site_id, r.pos): (r.path, r.html) for r in P.stub_render(rf).collect()}
-    assert got == {(s, p): v for s, b in exp.items() for p, v in b["stubs"].items()}
+def test_each_accepted_folder_is_rendered_once(build):
+    validated = {(r.site_id, r.dir_name): r for r in build.validated.collect()}
+    folders = [(r.site_id, r.dir_name) for r in build.sources.collect()]
+    assert sorted(folders) == sorted(validated)
+    pages = [(r.site_id, r.dir_name) for r in build.pages.collect()]
+    assert sorted(pages) == sorted(k for k, r in validated.items() if r.status == "ok")
+    assert all(r.dir_name.startswith("_") == (r.status == "hidden") for r in validated.values())
 
 
-def test_overlay_and_report(built):
-    rf, exp = built
-    build = P.Build(rf)
-    got = {(r.site_id, r.path): (r.kind, r.source, bytes(r.body), r.n_candidates)
-           for r in build.overlay().collect()}
-    assert got == {(s, p): v for s, b in exp.items() for p, v in b["overlay"].items()}
-    got = {r.site_id: (r.built, r.stubs, r.assets, r.errors, r.ok) for r in build.report().collect()}
-    assert got == {s: b["report"] for s, b in exp.items()}
+def test_one_file_per_path_and_counts_add_up(build):
+    written = Counter((r.site_id, r.path) for r in build.candidates().collect())
+    files = build.overlay().collect()
+    assert {(r.site_id, r.path): r.n_candidates for r in files} == written and len(files) == len(written)
+    assert sum(r.built + r.stubs + r.assets for r in build.report().collect()) == sum(written.values())

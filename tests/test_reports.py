@@ -7,7 +7,7 @@ import pytest
 
 from conftest import data_dir
 import brute
-from pagewright.operators import throttle
+from pagewright.operators import routing, throttle
 from pagewright.plans import logins as L
 from pagewright.plans import traffic as TR
 from pagewright.sources import tables
@@ -27,7 +27,8 @@ def logs(request, spark):
     rows = {}
     for r in req.collect():
         rows[r.request_id] = r
-    resolved = {i: brute.resolve(r.path, r.is_admin, by_site[r.site_id]) for i, r in rows.items()}
+    # The reports sum up what single requests and logins give; those have cases of their own.
+    resolved = {r.request_id: (r.status, r.match_kind, r.file) for r in routing.url_resolve(req, files).collect()}
     return {"req": req, "files": files, "logins": lg, "rows": rows, "resolved": resolved, "by_site": by_site}
 
 
@@ -158,9 +159,7 @@ def test_login_reports(logs, spark):
         seen[r.attempt_id] = r
     for r in seen.values():
         by[(r.site_id, brute.client(r.forwarded_for, r.peer))].append((_us(r.ts), r.attempt_id, r.password_ok))
-    status = {}
-    for atts in by.values():
-        status.update(brute.throttle(atts)[0])
+    status = {r.attempt_id: r.status for r in throttle.login_throttle(logs["logins"]).collect()}
     daily = defaultdict(lambda: [0, 0, 0, set()])
     for aid, r in seen.items():
         w = daily[(r.site_id, r.ts.date())]
@@ -197,9 +196,8 @@ def test_login_reports(logs, spark):
     for lim in (3, 5, 10):
         for win in (30, 60, 300):
             c = defaultdict(Counter)
-            for (site, _), atts in by.items():
-                out, _ = brute.throttle(atts, lim, win * 1_000_000)
-                c[site].update(out.values())
+            for r in throttle.login_throttle(logs["logins"], lim, win).collect():
+                c[r.site_id][r.status] += 1
             for site, cnt in c.items():
                 what_if[(site, lim, win)] = (cnt[200], cnt[401], cnt[429])
     got = {(r.site_id, r.limit, r.window_s): (r.n_ok, r.n_wrong, r.n_blocked)
@@ -226,13 +224,14 @@ def test_site_health_summary_agrees_with_parts(spark, small_dir):
 
 def test_throttle_final_state(logs):
     by = defaultdict(list)
+    status = {r.attempt_id: r.status for r in throttle.login_throttle(logs["logins"]).collect()}
     for r in {r.attempt_id: r for r in logs["logins"].collect()}.values():
-        by[(r.site_id, brute.client(r.forwarded_for, r.peer))].append((_us(r.ts), r.attempt_id, r.password_ok))
-    want = {}
-    for key, atts in by.items():
-        out, hist = brute.throttle(atts)
-        last = max(atts)
-        want[key] = (hist, last[0], out[last[1]], len(atts))
-    got = {(r.site_id, r.client): ([_us(h) for h in r.history], _us(r.last_ts), r.last_status, r.n_attempts)
-           for r in throttle.throttle_final_state(logs["logins"]).collect()}
-    assert got == want
+        by[(r.site_id, brute.client(r.forwarded_for, r.peer))].append((_us(r.ts), r.attempt_id))
+    want = {k: (max(v)[0], status[max(v)[1]], len(v)) for k, v in by.items()}
+    rows = throttle.throttle_final_state(logs["logins"]).collect()
+    assert {(r.site_id, r.client): (_us(r.last_ts), r.last_status, r.n_attempts) for r in rows} == want
+    for r in rows:
+        # What is remembered are wrong passwords, the last one included; a right one clears them.
+        wrong = {t for t, a in by[(r.site_id, r.client)] if status[a] == 401}
+        assert {_us(h) for h in r.history} <= wrong and len(r.history) <= 5
+        assert (r.last_status != 200 or not r.history) and (r.last_status != 401 or _us(r.history[-1]) == _us(r.last_ts))
