@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,9 +36,34 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     Cuts the lineage, so a lost executor costs a reread; and gives later plans a known size,
     by which Spark decides whether a side may be broadcast.
     """
+    return _written(df, _new_folder(df.sparkSession, name))
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Gives a staged() for intermediate tables, whose folders go when the block ends without an error.
+
+    What outlives the block must be staged by staged() itself, inside the block.
+    """
+    made: list[str] = []
+
+    def write(df: DataFrame, name: str) -> DataFrame:
+        made.append(_new_folder(spark, name))
+        return _written(df, made[-1])
+
+    yield write
+    for folder in made:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _new_folder(spark: SparkSession, name: str) -> str:
+    return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
     small_batches(df.sparkSession)
-    path = f"{checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -9,20 +9,23 @@ At every level, suffixes whose name no other document has are dropped: nothing c
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import sha256
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pagewright.llm.frames import staged, table
+from pagewright.llm.frames import scratch, staged, table
 
 LENGTH = 50
 #: Of the 31 pieces of 20 bytes in a passage, the one with the least hash stands for it in the first sieve.
 PIECE = 20
 OUTSIDE = 256  # stands for a byte before the text or after it
+GAP = 64  # free places after each text, so that no triple runs into the next one
+STRETCH = 1 << 17  # places whose names one group puts together
+TRIPLES = "place long, first long, a long, b long, c long, around long"
 
 
 def _packed(data: np.ndarray, width: int) -> np.ndarray:
@@ -53,13 +56,14 @@ def _bytes(text: str) -> np.ndarray:
 
 def _sieve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        yield pd.DataFrame({"id": batch["id"], "h": batch["h"], "anchors": [np.unique(_anchors(_bytes(t))) for t in batch["text"]]})
+        data = [_bytes(t) for t in batch["text"]]
+        yield pd.DataFrame({"id": batch["id"], "h": batch["h"], "sha": batch["sha"], "n": [len(d) for d in data], "anchors": [np.unique(_anchors(d)) for d in data]}).astype({"id": "Int64"})
 
 
 def _suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Named suffixes that passages with a shared anchor need: their triple, and the bytes around 48 bytes from there."""
     for batch in batches:
-        for i, h, text, shared in zip(batch["id"], batch["h"], batch["text"], batch["shared"], strict=True):
+        for base, first, text, shared in zip(batch["base"], batch["first"], batch["text"], batch["shared"], strict=True):
             data = _bytes(text)
             starts = np.flatnonzero(np.isin(_anchors(data), shared))
             needed = np.unique((starts[:, None] + np.array([0, 1, 2, 15, 16, 17, 30, 31, 32])).reshape(-1))
@@ -67,36 +71,61 @@ def _suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             letters = _packed(data, 6).view(np.int64)
             edged = np.concatenate([[OUTSIDE] * 2, data.astype(np.int64), [OUTSIDE] * 50])
             around = [edged[np.minimum(needed + 2 + k, len(edged) - 1)] for k in (-2, -1, 48, 49)]
-            yield pd.DataFrame({"id": i, "h": h, "pos": needed, "a": letters[needed], "b": letters[needed + 6], "c": letters[needed + 12],
+            yield pd.DataFrame({"place": base + needed, "first": first, "a": letters[needed], "b": letters[needed + 6], "c": letters[needed + 12],
                                 "around": sum(x << (9 * k) for k, x in enumerate(around))})
 
 
+def _placed(sizes: DataFrame) -> DataFrame:
+    """id, h, base, first: where each text starts if all stand in one row by id, and where its id starts."""
+    ledger = staged(sizes.repartitionByRange("id").withColumn("part", F.spark_partition_id()), "places")
+    room = F.col("n") + GAP
+    totals = ledger.groupBy("part").agg(F.sum(room).alias("room"))  # a row for each partition
+    before = F.coalesce(F.sum("room").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    within = Window.partitionBy("part").orderBy("id", "h").rowsBetween(Window.unboundedPreceding, 0)
+    placed = ledger.join(F.broadcast(totals.select("part", before.alias("before"))), "part")
+    placed = placed.withColumn("base", F.col("before") + F.sum(room).over(within) - room)
+    return placed.select("id", "h", "base", F.min("base").over(Window.partitionBy("part", "id")).alias("first"))
+
+
 def _named(triples: DataFrame) -> DataFrame:
-    """triples (id, h, pos, a, b, c, around) with `name`, equal for equal triples; those of one document only go."""
-    place = F.struct("id", "h", "pos")
-    names = triples.groupBy("a", "b", "c").agg(F.min(place).alias("name"), F.min("id").alias("low"), F.max("id").alias("high"))
-    return triples.join(names.where("low < high").drop("low", "high"), ["a", "b", "c"]).select("id", "h", "pos", "around", "name")
+    """triples with `name`, the least place with an equal triple; those of one document only go."""
+    names = triples.groupBy("a", "b", "c").agg(F.min("place").alias("name"), F.min("first").alias("low"), F.max("first").alias("high"))
+    return triples.join(names.where("low < high").drop("low", "high"), ["a", "b", "c"]).select("place", "first", "around", "name")
+
 
+def _triples_of_names(key: tuple, stretch: pd.DataFrame) -> pd.DataFrame:
+    """The names at each place of one stretch, and 15 and 30 places on, where all three exist."""
+    stretch = stretch.sort_values("place")
+    place, name = stretch["place"].to_numpy(), stretch["name"].to_numpy()
+    second, third = (np.minimum(np.searchsorted(place, place + k), len(place) - 1) for k in (15, 30))
+    full = (place // STRETCH == key[0]) & (place[second] == place + 15) & (place[third] == place + 30)
+    return pd.DataFrame({"place": place, "first": stretch["first"].to_numpy(), "a": name, "b": name[second], "c": name[third], "around": stretch["around"].to_numpy()})[full]
 
-def repeated_starts(docs: DataFrame) -> DataFrame:
-    """id, h, starts: where 50-byte strings start that also start in a document with a smaller id. docs: id, h, text."""
-    anchors = staged(docs.mapInPandas(_sieve, "id long, h long, anchors array<long>"), "anchors").select("id", "h", F.explode("anchors").alias("anchor"))
-    twice = anchors.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("anchor")
-    shared = anchors.join(twice, "anchor").groupBy("id", "h").agg(F.collect_list("anchor").alias("shared"))
-    schema = "id long, h long, pos long, a long, b long, c long, around long"
-    first = staged(_named(docs.join(shared, ["id", "h"]).mapInPandas(_suffixes, schema)), "names")
 
-    moved = first.select("id", "h", F.explode(F.array(*[F.struct((F.col("pos") - 15 * k).alias("pos"), F.lit(k).alias("k")) for k in range(3)])).alias("to"), "around", "name")
-    part = lambda k, column: F.max(F.when(F.col("to.k") == k, F.col(column)))
-    triples = moved.groupBy("id", "h", F.col("to.pos").alias("pos")).agg(*[part(k, "name").alias(c) for k, c in enumerate("abc")], part(0, "around").alias("around"))
-    second = staged(_named(triples.where("a IS NOT NULL AND b IS NOT NULL AND c IS NOT NULL")), "names")
+def repeated_starts(docs: DataFrame, sieved: DataFrame, places: DataFrame, write: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """first, starts: places where 50-byte strings start that also start in a document with a smaller id.
+
+    docs: id, h, text. sieved: their anchors. places: id, h, base, first of the texts to compare.
+    write: stages an intermediate table.
+    """
+    anchors = sieved.join(places, ["id", "h"]).select("id", "h", "base", "first", F.explode("anchors").alias("anchor"))
+    twice = anchors.groupBy("anchor").agg(F.min("first").alias("low"), F.max("first").alias("high")).where("low < high").select("anchor")
+    shared = anchors.join(twice, "anchor").groupBy("id", "h", "base", "first").agg(F.collect_set("anchor").alias("shared"))
+    texts = docs.join(shared, ["id", "h"]).dropDuplicates(["id", "h"]).select("base", "first", "text", "shared")
+    first = _named(texts.mapInPandas(_suffixes, TRIPLES))
+
+    # The names that a stretch needs from the next one go to both.
+    stretch = F.floor(F.col("place") / STRETCH)
+    both = F.when(F.col("place") % STRETCH < 30, F.array(stretch, stretch - 1)).otherwise(F.array(stretch))
+    triples = first.select("*", F.explode(both).alias("stretch")).groupBy("stretch").applyInPandas(_triples_of_names, TRIPLES)
+    second = _named(write(triples, "names"))
 
     byte = lambda k: F.shiftright("around", 9 * k).bitwiseAND(F.lit(511))
-    views = [F.struct((F.col("pos") - move).alias("start"), F.lit(move).alias("move"), byte(x).alias("x"), byte(y).alias("y")) for move, x, y in ((0, 2, 3), (1, 1, 2), (2, 0, 1))]
-    merged = second.select("id", "h", "name", F.explode(F.array(*views)).alias("v")).select("id", "h", "name", "v.*").where((F.col("x") != OUTSIDE) & (F.col("y") != OUTSIDE))
-    key = ["name", "move", "x", "y"]
-    owner = merged.groupBy(*key).agg(F.min("id").alias("owner"), F.max("id").alias("last")).where("owner < last").drop("last")
-    return merged.join(owner, key).where("owner < id").groupBy("id", "h").agg(F.collect_set("start").alias("starts"))
+    views = [F.struct((F.col("place") - move).alias("start"), F.lit(move).alias("move"), byte(x).alias("x"), byte(y).alias("y")) for move, x, y in ((0, 2, 3), (1, 1, 2), (2, 0, 1))]
+    merged = second.select("first", "name", F.explode(F.array(*views)).alias("v")).select("first", "name", "v.*").where((F.col("x") != OUTSIDE) & (F.col("y") != OUTSIDE))
+    merged = merged.select("first", "name", "start", ((F.col("move") * 256 + F.col("x")) * 256 + F.col("y")).cast("int").alias("edge"))
+    owner = merged.groupBy("name", "edge").agg(F.min("start").alias("owner"), F.max("first").alias("last")).where("owner < last").drop("last")
+    return merged.join(owner, ["name", "edge"]).where("owner < first").groupBy("first").agg(F.collect_set("start").alias("starts"))
 
 
 def _runs(starts: np.ndarray) -> list[tuple[int, int]]:
@@ -115,25 +144,31 @@ def drop_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     text counts as an empty one. Rows with the same id never remove each other's text.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    docs = docs.withColumns({"h": F.xxhash64("text"), "sha": F.unhex(F.sha2("text", 256))})  # id and h tell rows apart
-    firsts = docs.groupBy("sha").agg(F.min("id").alias("first"))
-    once = docs.join(firsts, "sha").where("id = first").select("id", "h", "text").dropDuplicates(["id", "h"])
-    starts = staged(repeated_starts(once), "repeats")
+    docs = docs.withColumn("h", F.xxhash64("text"))  # id and h tell rows apart
+    with scratch(docs.sparkSession) as write:
+        sieved = write(docs.withColumn("sha", F.unhex(F.sha2("text", 256))).mapInPandas(_sieve, "id long, h long, sha binary, n long, anchors array<long>"), "anchors")
+        copies = sieved.groupBy("sha").agg(F.min("id").alias("first_id"))
+        texts = write(sieved.select("id", "h", "n", "sha").distinct().join(copies, "sha").drop("sha"), "texts")
+        places = write(_placed(texts.where("id = first_id").select("id", "h", "n")), "placed")
+        starts = repeated_starts(docs, sieved.select("id", "h", "anchors"), places, write)
+        verdicts = staged(texts.drop("n").join(places.join(starts, "first", "left").drop("first"), ["id", "h"], "left"), "repeats")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for i, t, first, at in zip(batch["id"], batch["text"], batch["first"], batch["starts"], strict=True):
+            for i, t, first, base, at in zip(batch["id"], batch["text"], batch["first_id"], batch["base"], batch["starts"], strict=True):
                 data = t.encode()
                 whole = first < i and len(data) >= LENGTH if pd.notna(first) and pd.notna(i) else False
-                runs = [(0, len(data))] if whole else _runs(np.asarray(at)) if at is not None else []
+                own = np.empty(0, np.int64) if at is None else np.asarray(at) - int(base)  # of all rows with this id
+                own = own[(own >= 0) & (own < len(data))]
+                runs = [(0, len(data))] if whole else _runs(own) if len(own) else []
                 edges = [0, *[e for run in runs for e in run], len(data)]
                 kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
                 rows.append((i, len(data), len(data) - len(kept), len(runs), sha256(kept).hexdigest(), kept))
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]).astype({"doc_id": "Int64"})
 
-    whole = docs.join(firsts, "sha", "left").join(starts, ["id", "h"], "left")
-    return whole.select("id", "text", "first", "starts").mapInPandas(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+    judged = docs.join(verdicts, ["id", "h"], "left").select("id", "text", "first_id", "base", "starts")
+    return judged.mapInPandas(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
 
 
 def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
