@@ -50,11 +50,11 @@ def login_abuse_model(logins: DataFrame) -> DataFrame:
     """A guessing score per (site_id, client), beyond the fixed rate limit.
 
     Features per client: attempts, share of wrong passwords, share blocked,
-    sites touched fleet-wide, and the share of attempts that follow the
-    previous one within two seconds (bursts). The score is a fixed logistic
-    combination of them in [0, 1]; `suspect` marks scores of at least 0.5.
-    The burst feature is counted per one-minute slice pair, never by ordering
-    a client's whole log in one task.
+    sites touched fleet-wide, and the share of attempts in the same two-second
+    slot as an earlier one (bursts). Shares count four harmless attempts more
+    than there were, so that one mistyped password proves little. The score is
+    a fixed logistic combination of them in [0, 1]; `suspect` marks scores of
+    at least 0.5.
     """
     d = decided_attempts(logins)
     fleet = d.where(F.col("status") != OK).groupBy("client").agg(
@@ -74,12 +74,12 @@ def login_abuse_model(logins: DataFrame) -> DataFrame:
     n = F.col("n_attempts").cast("double")
     z = (
         -3.0
-        + 4.0 * (F.col("n_wrong") / n)
-        + 3.0 * (F.col("n_blocked") / n)
-        + 2.0 * (F.col("n_burst") / n)
+        + 4.0 * (F.col("n_wrong") / (n + 4))
+        + 3.0 * (F.col("n_blocked") / (n + 4))
+        + 2.0 * (F.col("n_burst") / (n + 4))
         + 0.8 * F.log1p(F.col("fleet_sites").cast("double"))
         + 0.3 * F.log1p(n)
-        - 2.0 * (F.col("n_ok") / n)
+        - 2.0 * (F.col("n_ok") / (n + 4))
     )
     score = 1.0 / (1.0 + F.exp(-z))
     return feats.select(

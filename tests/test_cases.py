@@ -223,3 +223,11 @@ def test_line_cap_from_text_and_out_of_range(spark):
         [(str(i), ".check_docs.json", bytearray(b'{"root_line_cap": ' + cap + b"}")) for i, cap in enumerate((b'"300"', b"5000000000", b"12.9", b'"x"'))],
         "site_id string, path string, body binary")
     assert [r.root_line_cap for r in D.doc_rules_resolve(files).orderBy("site_id").collect()] == [300, 2147483647, 12, 400]
+
+
+def test_one_typo_is_no_abuse_but_steady_guessing_is(spark):
+    from pagewright.plans.logins import login_abuse_model
+
+    # Made-up clients: one mistyped password, then none; and sixty guesses in a minute.
+    assert [r.suspect for r in login_abuse_model(_attempts(spark, [(0, False)])).collect()] == [False]
+    assert [r.suspect for r in login_abuse_model(_attempts(spark, [(i, False) for i in range(60)])).collect()] == [True]
