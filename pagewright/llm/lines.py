@@ -7,24 +7,66 @@ from pyspark.sql import functions as F
 
 from pagewright.llm.frames import bound, free_name, staged, table
 
+#: Hashes that stand for a page's text when near copies are told apart from pages with text of their own.
+SKETCH = 64
+#: A page with less text of its own than this is a near copy.
+OWN_PERCENT = 20
+
 
 def _key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
+def _sketch(text: Column) -> Column:
+    """The SKETCH smallest hashes of the text's runs of three words."""
+
+    def runs(words: Column) -> Column:
+        return F.transform(words, lambda word, i: F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2)))
+
+    return F.slice(F.sort_array(F.array_distinct(bound(F.split(F.trim(text), r"\s+"), runs))), 1, SKETCH)
+
+
+def _line_counts(contents: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+    """site, key: lines on more than max_ratio of a site's contents and on min_pages at least; rows of one `content` count once."""
+    totals = contents.select("site", "content").distinct().groupBy("site").agg(F.count("*").alias("pages"))
+    carried = contents.select("site", "content", F.explode("keys").alias("key")).distinct()
+    counts = carried.groupBy("site", "key").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
+    return counts.join(totals, "site").where(F.col("n") > max_ratio * F.col("pages")).select("site", "key")
+
+
+def _near_copies(pages: DataFrame, contents: DataFrame, lines: DataFrame, max_ratio: float) -> DataFrame:
+    """content, copy_of: pages with one of `lines` and hardly any text of their own, and what names their group.
+
+    Text is a page's own unless more than half of max_ratio of the site's contents have it too. Copies
+    with a few words changed nearly all share the smallest hash of common text, which names the group.
+    """
+    by_site = lines.groupBy("site").agg(F.collect_set("key").alias("common"))
+    carriers = pages.join(by_site, "site").where(F.arrays_overlap("keys", "common"))
+    sketches = staged(carriers.select("site", "content", _sketch(F.col("text")).alias("runs")).dropDuplicates(["content"]), "sketches")
+    runs = sketches.select("site", "content", F.size("runs").alias("size"), F.explode("runs").alias("run"))
+    totals = contents.groupBy("site").agg(F.count("*").alias("pages"))
+    counts = runs.groupBy("site", "run").agg(F.count("*").alias("n")).where("n > 1")
+    usual = counts.join(totals, "site").where(F.col("n") > max_ratio / 2 * F.col("pages")).select("site", "run")
+    shared = runs.join(usual, ["site", "run"]).groupBy("content", "size").agg(F.count("*").alias("n"), F.min("run").alias("copy_of"))
+    return shared.where(100 * (F.col("size") - F.col("n")) < OWN_PERCENT * F.col("size")).select("content", "copy_of")
+
+
 def boilerplate_lines(pages: DataFrame, host: str, text: str, max_ratio: float, min_pages: int) -> DataFrame:
     """site, keys: for each site the hashes of lines on more than max_ratio of its pages and on min_pages at least.
 
-    A page counts once for a line, however often it has it. With m lines on the mean page, a site
-    has fewer than m / max_ratio such lines, so `keys` stays short at any number of pages.
+    Only pages that otherwise differ count: those with the same lines are one page, and so are near
+    copies, or else each line of a much copied document would pass for boilerplate. A page counts once
+    for a line, however often it has it. With m lines on the mean page, a site has fewer than
+    m / max_ratio such lines, so `keys` stays short at any number of pages.
     """
     lines = F.array_distinct(F.transform(F.filter(F.split(F.col(text), "\n"), lambda line: F.trim(line) != ""), _key))
     site = F.coalesce(F.col(host).cast("string"), F.lit(""))
-    by_page = pages.select(site.alias("site"), lines.alias("keys"))
-    totals = by_page.groupBy("site").agg(F.count("*").alias("pages"))
-    counts = by_page.select("site", F.explode("keys").alias("key")).groupBy("site", "key").agg(F.count("*").alias("n"))
-    common = counts.where(F.col("n") >= min_pages).join(totals, "site").where(F.col("n") > max_ratio * F.col("pages"))
-    return common.groupBy("site").agg(F.collect_set("key").alias("keys"))
+    by_page = pages.select(site.alias("site"), F.col(text).alias("text"), lines.alias("keys")).withColumn("content", F.xxhash64("site", "keys"))
+    contents = staged(by_page.select("site", "content", "keys").dropDuplicates(["content"]), "contents")
+    repeated = staged(_line_counts(contents, max_ratio, min_pages), "repeated-lines")
+    copies = _near_copies(by_page, contents, repeated, max_ratio)
+    groups = contents.join(copies, "content", "left").select("site", F.coalesce("copy_of", "content").alias("content"), "keys")
+    return _line_counts(groups, max_ratio, min_pages).groupBy("site").agg(F.collect_set("key").alias("keys"))
 
 
 def drop_boilerplate(
@@ -33,8 +75,9 @@ def drop_boilerplate(
     """pages with boilerplate lines taken out of `text`, and columns `n_lines` and `n_dropped` (underscored if taken).
 
     Lines are compared without spaces at their ends; blank lines always stay. A null text stays
-    null with both counts 0; a page of boilerplate only is left with an empty text. A null host and
-    an empty one are the same site. Every row stays, repeated rows too.
+    null with both counts 0; a page of boilerplate only is left with an empty text. Copies and near
+    copies of a page count as one page. A null host and an empty one are the same site. Every row
+    stays, repeated rows too.
     """
     site, keys, kept = (free_name(pages, x) for x in ("boilerplate_site", "boilerplate_keys", "boilerplate_kept"))
     n_lines, n_dropped = free_name(pages, "n_lines"), free_name(pages, "n_dropped")

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pagewright.llm import language, lines, near, neighbours, packing, pieces, quality, repeats, secrets, shards
 from pagewright.llm.components import components
 from pagewright.llm.tokens import WordCachingEncoder, default_ranks, read_ranks
@@ -141,6 +142,23 @@ def test_boilerplate_lines(spark, odd_docs):
     assert out.count() == odd_docs.count() and out.columns == [*odd_docs.columns, "_n_lines", "n_dropped"]
 
 
+def test_copies_of_a_document_are_no_boilerplate(spark):
+    """A third of the made-up pages copies one document exactly, a third another with one word changed."""
+    rng = np.random.default_rng(3)
+    prose = lambda: [[f"w{x}" for x in rng.integers(0, 5000, 12)] for _ in range(15)]
+    exact, near_copy, rows = prose(), prose(), []
+    for i in range(120):
+        page = [list(line) for line in (exact, near_copy)[i % 3]] if i % 3 < 2 else prose()
+        if i % 3 == 1:
+            page[int(rng.integers(0, 15))][int(rng.integers(0, 12))] = f"changed{i}"
+        rows.append((i, "\n".join(["home news contact", *map(" ".join, page)]), "en", "s", 0))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    bare = {r[0]: r[1].split("\n", 1)[1] for r in rows}
+    assert dict(_rows(lines.drop_boilerplate(docs))) == bare
+    left = corpus_pipeline.without_near_copies(spark, corpus_pipeline.without_boilerplate(spark, docs, ""), "")
+    assert dict(_rows(left)) == {i: text for i, text in bare.items() if i < 2 or i % 3 == 2}
+
+
 def test_quality_measures_and_ablation(odd_docs):
     want = []
     for i, text in _rows(odd_docs):
