@@ -34,12 +34,14 @@ def balanced_shards(docs: DataFrame, shards: int, doc_id: str = "doc_id", text:
     )
     within = Window.partitionBy("part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     middle = 2 * (F.col("bytes_before") + F.sum("size").over(within)) - F.col("size")
+    # Whole numbers throughout: a rounded quotient would put a small last document beyond the last shard.
+    shard = F.expr(f"CAST(middle AS DECIMAL(38,0)) * {int(shards)} div (2 * all_bytes)")
     placed = ledger.join(F.broadcast(starts), "part").select(
         *order,
         (F.col("rows_before") + F.count("*").over(within)).alias("place"),
         middle.alias("middle"),
         "all_bytes",
-    ).select(*order, "place", F.floor(F.col("middle").cast("decimal(38,0)") * shards / (2 * F.col("all_bytes"))).cast("int").alias("shard"))
+    ).select(*order, "place", shard.cast("int").alias("shard"))
     firsts = placed.groupBy("shard").agg(F.min("place").alias("first"))
     return placed.join(F.broadcast(firsts), "shard").select(*order, "shard", (F.col("place") - F.col("first")).cast("long").alias("slot"))
 

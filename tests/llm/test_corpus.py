@@ -60,6 +60,12 @@ def test_shards_are_gapless_contiguous_and_even(odd_docs):
     assert shards.balanced_shards(odd_docs.limit(0), 3).count() == 0
 
 
+def test_a_small_last_document_stays_in_the_last_shard(spark):
+    docs = spark.range(801).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 800, F.repeat(F.lit("x"), 1_000_000)).alias("text"))
+    found = {r.doc_id: r.shard for r in shards.balanced_shards(docs, 40).collect()}
+    assert found == {i: min(i // 20, 39) for i in range(801)}
+
+
 def test_neighbours_equal_a_full_search_on_one_part(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(60, 8)).astype(np.float32)
