@@ -245,38 +245,48 @@ def arrival_lag_profile(requests: DataFrame, logins: DataFrame) -> DataFrame:
     )
 
 
-def traffic_forecast(requests: DataFrame, history_days: int = 14) -> DataFrame:
-    """Next-day request volume per site from a least-squares trend over its daily counts.
+def traffic_forecast(requests: DataFrame, half_life_days: float = 7.0) -> DataFrame:
+    """Request volume per site on the day after the log's last, from a weighted least-squares trend.
 
-    Daily counts come from a combining aggregate; the trend uses only the
-    sums over each site's last `history_days` days, so no site's history is
-    collected anywhere. Also reports the recent mean and the same weekday's
-    mean, and the forecast is the trend clipped at zero.
+    Every full day since a site's first request counts, days without requests as zero; a day's weight
+    halves every `half_life_days`. The log's last day is full only if the log reaches its last hour,
+    and is left out otherwise. Also reports the weighted mean of all days and of the same weekday; the
+    forecast is the trend clipped at zero. A site without a full day has no forecast: its figures are null.
     """
-    reqs = routing.distinct_requests(requests, "site_id", "ts")
-    daily = reqs.groupBy("site_id", _day()).agg(F.count(F.lit(1)).alias("n"))
-    last = daily.groupBy("site_id").agg(F.max("day").alias("last_day"))
-    recent = daily.join(last, "site_id").withColumn("x", F.datediff("day", "last_day").cast("double")).where(
-        F.col("x") > -history_days)
-    target_dow = F.dayofweek(F.date_add("last_day", 1))
-    sums = recent.groupBy("site_id", "last_day").agg(
-        F.count(F.lit(1)).alias("k"), F.sum("x").alias("sx"), F.sum("n").alias("sy"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("x") * F.col("n")).alias("sxy"),
-        F.avg(F.when(F.dayofweek("day") == target_dow, F.col("n"))).alias("same_weekday_mean"),
+    reqs = routing.distinct_requests(requests, "site_id", "ts").where(F.col("ts").isNotNull())
+    daily = reqs.groupBy("site_id", _day()).agg(F.count(F.lit(1)).alias("n"), F.max("ts").alias("last_ts"))
+    sites = daily.groupBy("site_id").agg(F.min("day").alias("first_day")).withColumn(
+        "end", daily.agg(F.max("last_ts")).scalar()
+    ).select(
+        "site_id", "first_day",
+        F.date_add("end", 1).alias("forecast_day"),
+        F.date_sub("end", F.when(F.hour("end") == 23, 0).otherwise(1)).alias("last_full_day"),
     )
-    k = F.col("k").cast("double")
-    denom = k * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(denom != 0, (k * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(F.lit(0.0))
-    intercept = (F.col("sy") - slope * F.col("sx")) / k
-    trend = intercept + slope * F.lit(1.0)
+    days = sites.select("site_id", "forecast_day", F.explode_outer(
+        F.when(F.col("first_day") <= F.col("last_full_day"), F.sequence("first_day", "last_full_day"))).alias("day"))
+    x = F.datediff("day", "forecast_day").cast("double")
+    series = days.join(daily.select("site_id", "day", "n"), ["site_id", "day"], "left").withColumn("x", x).withColumn(
+        "y", F.when(F.col("day").isNotNull(), F.coalesce("n", F.lit(0)))
+    ).withColumn("w", F.pow(F.lit(2.0), (F.col("x") + 1) / half_life_days))
+    w, x, y = F.col("w"), F.col("x"), F.col("y")
+    same_weekday = F.datediff("forecast_day", "day") % 7 == 0
+    sums = series.groupBy("site_id", "forecast_day").agg(
+        F.count("day").alias("n_days"), F.sum(w).alias("sw"), F.sum(w * x).alias("sx"), F.sum(w * y).alias("sy"),
+        F.sum(w * x * x).alias("sxx"), F.sum(w * x * y).alias("sxy"),
+        (F.sum(F.when(same_weekday, w * y)) / F.sum(F.when(same_weekday, w))).alias("same_weekday_mean"),
+    )
+    sw, sx, sy = F.col("sw"), F.col("sx"), F.col("sy")
+    slope = F.when(F.col("n_days") > 1, (sw * F.col("sxy") - sx * sy) / (sw * F.col("sxx") - sx * sx)).when(
+        F.col("n_days") == 1, F.lit(0.0))
+    trend = (sy - slope * sx) / sw  # at x = 0, the day of the forecast
     return sums.select(
         "site_id",
-        F.date_add("last_day", 1).alias("forecast_day"),
-        F.col("k").alias("n_days"),
-        F.round(F.col("sy") / k, 3).alias("recent_mean"),
+        "forecast_day",
+        "n_days",
+        F.round(sy / sw, 3).alias("recent_mean"),
         F.round("same_weekday_mean", 3).alias("same_weekday_mean"),
         F.round(slope, 4).alias("slope_per_day"),
-        F.round(F.greatest(trend, F.lit(0.0)), 3).alias("forecast"),
+        F.round(F.when(trend.isNotNull(), F.greatest(trend, F.lit(0.0))), 3).alias("forecast"),
     )
 
 

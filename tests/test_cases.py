@@ -12,6 +12,7 @@ from pagewright.functions.text import html_escape, py_splitlines, py_strip
 from pagewright.operators import docs as D
 from pagewright.operators import publish as P
 from pagewright.operators import throttle as TH
+from pagewright.plans import traffic
 
 REPO = "site_id string, path string, body binary, modified_at timestamp"
 T0 = datetime.datetime(2026, 3, 1)
@@ -231,3 +232,21 @@ def test_one_typo_is_no_abuse_but_steady_guessing_is(spark):
     # Made-up clients: one mistyped password, then none; and sixty guesses in a minute.
     assert [r.suspect for r in login_abuse_model(_attempts(spark, [(0, False)])).collect()] == [False]
     assert [r.suspect for r in login_abuse_model(_attempts(spark, [(i, False) for i in range(60)])).collect()] == [True]
+
+
+def test_forecast_counts_every_full_day(spark):
+    """Made-up series over 30 full days and a morning: steady, growing, three busy days only, and new that morning."""
+    per_day = {"steady": lambda d: 4, "growing": lambda d: d + 1, "rare": lambda d: 20 * (d in (0, 20, 27)), "new": lambda d: 0}
+    rows = [(f"{s}-{d}-{i}", s, T0 + datetime.timedelta(days=d, minutes=i)) for s, n in per_day.items() for d in range(30) for i in range(n(d))]
+    rows += [(f"{s}-last", s, T0 + datetime.timedelta(days=30, hours=9)) for s in per_day]
+    log = spark.createDataFrame(rows, "request_id string, site_id string, ts timestamp")
+    got = {r.site_id: r for r in traffic.traffic_forecast(log).collect()}
+    assert {r.forecast_day for r in got.values()} == {datetime.date(2026, 4, 1)}
+    assert {s: r.n_days for s, r in got.items()} == {"steady": 30, "growing": 30, "rare": 30, "new": 0}
+    assert (got["steady"].recent_mean, got["steady"].same_weekday_mean, got["steady"].forecast) == (4, 4, 4)
+    assert (got["growing"].slope_per_day, got["growing"].forecast) == (1, 32)
+    weights = [2 ** (d / 7) for d in range(30)]
+    assert got["rare"].recent_mean == round(20 * sum(weights[d] for d in (0, 20, 27)) / sum(weights), 3)
+    assert got["new"].recent_mean is None and got["new"].forecast is None
+    late = log.union(spark.createDataFrame([("late", "steady", T0 + datetime.timedelta(days=30, hours=23, minutes=5))], log.schema))
+    assert {r.n_days for r in traffic.traffic_forecast(late).where("site_id <> 'new'").collect()} == {31}
