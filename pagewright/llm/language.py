@@ -16,7 +16,7 @@ from pagewright.llm.frames import table
 
 UNKNOWN = "und"
 DICTIONARY_BYTES = 200_000
-#: Labelled texts taken for each language, and the longest one taken. They bound what is fetched.
+#: Labelled texts taken for each language, and characters taken of each. They bound what is fetched.
 SAMPLE_TEXTS, SAMPLE_CHARS = 200, 20_000
 #: Long texts are encoded in blocks, so that they keep leaning on the dictionary and not on themselves.
 BLOCK = 8192
@@ -34,15 +34,15 @@ def _plain(text: str) -> bytes:
 def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", doc_id: str = "doc_id") -> dict[str, bytes]:
     """A raw-content dictionary for each language, the most frequent language first.
 
-    They come from at most 200 labelled texts of 20,000 characters or less a language, chosen by a
+    They come from the first 20,000 characters of at most 200 labelled texts a language, chosen by a
     hash of the id. Rows without text or language teach nothing; without any row the result is empty.
     """
-    rows = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(doc_id).alias("place"))
+    rows = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(F.col(lang).alias("lang"), F.substring(text, 1, SAMPLE_CHARS).alias("text"), F.xxhash64(doc_id).alias("place"))
     order = Window.partitionBy("lang").orderBy("place", "text")
-    short = rows.where(F.length("text") <= SAMPLE_CHARS).withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_TEXTS)
+    sample = rows.withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_TEXTS)
     counts = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
     texts: dict[str, list[bytes]] = {row["lang"]: [] for row in counts}
-    for row in short.orderBy("lang", "n").select("lang", "text").collect():
+    for row in sample.orderBy("lang", "n").select("lang", "text").collect():
         texts[row["lang"]].append(_plain(row["text"]))
     return {name: b" ".join(parts)[-DICTIONARY_BYTES:] for name, parts in texts.items() if any(parts)}
 

@@ -122,6 +122,8 @@ def test_language_accuracy_and_rejection(spark):
     assert all(r.p.lang == r.lang and r.sure and 0 <= r.p.margin <= 1 for r in found if r.doc_id < 900)
     assert all(r.p.lang == "und" and not r.sure for r in found if r.doc_id >= 900)
     assert language.learn_languages(docs.limit(0)) == {}
+    long = spark.createDataFrame([(i, "la maison et les avec pour dans " * 700, "fr") for i in range(3)], docs.schema)
+    assert set(language.learn_languages(docs.union(long))) == {"en", "de", "fr"}
 
 
 def test_secrets_equal_regular_expressions(spark, odd_docs):
