@@ -184,12 +184,16 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80, doc_id: str
 
 
 def without_near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
-    """docs with the smallest doc_id of each group of near copies; of rows that share an id, one stays."""
+    """docs with the smallest doc_id of each group of near copies; of rows that share an id, one stays.
+
+    Rows without a doc_id can't be told apart by it: all of them stay, and none stands for a group.
+    """
+    everything, docs = docs, docs.where("doc_id IS NOT NULL")
     verdict, keep, rows = near_duplicates(docs, k, percent), free_name(docs, "keep_id"), free_name(docs, "id_rows")
     kept = staged(verdict.groupBy(F.col("doc_id").alias(keep)).agg(F.min("component_id").alias("c"), F.count("*").alias(rows)).where(F.col(keep) == F.col("c")).drop("c"), "kept")
     left = docs.join(kept, F.col("doc_id") == F.col(keep))
     once = left.where(F.col(rows) == 1).unionByName(left.where(F.col(rows) > 1).dropDuplicates([keep]))
-    return once.select(*[F.col(f"`{c}`") for c in docs.columns])
+    return once.select(*[F.col(f"`{c}`") for c in docs.columns]).unionByName(everything.where("doc_id IS NULL"))
 
 
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:

@@ -218,6 +218,9 @@ def test_near_duplicates_equal_all_pairs(spark, odd_docs):
     got = near.near_duplicates(docs, k=3, percent=90).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), group[i]) for i in sets} and len(got) == docs.count()
     assert sorted(r.doc_id for r in near.without_near_duplicates(odd_docs).collect()) == [1, 4, 5, 6, 7, 8, 9, 10]
+    unnamed = odd_docs.where("doc_id IN (1, 4)").withColumn("doc_id", F.lit(None).cast("long"))
+    left = near.without_near_duplicates(odd_docs.union(unnamed)).collect()
+    assert sorted(r.doc_id or 0 for r in left) == [0, 0, 1, 4, 5, 6, 7, 8, 9, 10]
 
 
 def test_components_of_a_long_chain(spark):
