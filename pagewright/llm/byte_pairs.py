@@ -10,6 +10,8 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -23,9 +25,10 @@ from tokenizers import pre_tokenizers
 
 from pagewright.llm.frames import table
 
-#: Spaces before other characters: no token reaches over such a place.
-WORD_START = re.compile(r"(?= [^\s᠎​﻿])")
-CACHED_WORDS = 600_000
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: No token reaches over the ends of such a part, nor does what is beyond them matter to its tokens.
+PART = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?=[{SPACE}][^{SPACE}])|[{SPACE}](?=[^{SPACE}])|[{SPACE}]+")
+CACHED = 500_000
 NEVER = 1 << 62
 
 
@@ -55,16 +58,21 @@ class BytePairs:
         self._length: dict[int, int] = {}
         for token, i in ids.items():
             if i not in self._made or self._may_follow(*self._made[i][1:], self._made[i][0]):
-                self._automaton.add_word(token, i)
+                self._automaton.add_word(token, (i, len(token)))
                 self._length[i] = len(token)
         self._automaton.make_automaton()
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self._special = {text: np.array([i], np.int32).tobytes() for text, i in special.items()}
         self._special_text = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
-        byte = {letter: b for b, letter in enumerate(_letters())}
-        self._bytes = {i: bytes(map(byte.__getitem__, token)) for token, i in ids.items()} | {i: text.encode() for text, i in special.items()}
-        self._words: dict[str, bytes] = {}
-        self._pairs: dict[tuple[int, int], bool] = {}
+        byte, self._line_end = {letter: b for b, letter in enumerate(_letters())}, _letters()[10]
+        self._bytes = np.full(max(*ids.values(), *special.values()) + 1, b"", object)
+        for token, i in ids.items():
+            self._bytes[i] = bytes(map(byte.__getitem__, token))
+        for text, i in special.items():
+            self._bytes[i] = text.encode()
+        self._parts: dict[str, bytes] = {}  # ids of stretches of text
+        self._words: dict[str, bytes] = {}  # ids of words in byte letters
+        self._follow: defaultdict[int, dict[int, bool]] = defaultdict(dict)  # for each token, which others may follow it
 
     def _may_follow(self, left: int, right: int, before: int = NEVER) -> bool:
         """Whether left and right stay apart when their joint text is encoded, up to merge number `before`.
@@ -87,42 +95,57 @@ class BytePairs:
             else:
                 return True
 
-    def _encode_word(self, word: str) -> list[int]:
-        length, pairs = self._length, self._pairs
-        last: list[int] = []  # the last token of the text up to each letter
-        for end, token in self._automaton.iter(word):
-            if end == len(last):
-                before = end - length[token]
-                if before >= 0:
-                    pair = last[before], token
-                    if pair not in pairs:
-                        pairs[pair] = self._may_follow(*pair)
-                    if not pairs[pair]:
+    def _encode_word(self, word: str) -> bytes:
+        follow, last, n = self._follow, [], 0  # last: the last token of the text up to each letter
+        for end, (token, length) in self._automaton.iter(word):
+            if end == n:
+                if length <= n:
+                    known = follow[last[n - length]]
+                    apart = known.get(token)
+                    if apart is None:
+                        apart = known[token] = self._may_follow(last[n - length], token)
+                    if not apart:
                         continue
                 last.append(token)
-        ids, at = [], len(word) - 1
-        while at >= 0:
-            ids.append(last[at])
-            at -= length[last[at]]
-        return ids[::-1]
+                n += 1
+        ids = []
+        while n:
+            ids.append(last[n - 1])
+            n -= self._length[ids[-1]]
+        return array("i", reversed(ids)).tobytes()
+
+    def _joined(self, words: list[str]) -> bytes:
+        for word in words:
+            if word not in self._words:
+                self._words[word] = self._encode_word(word)
+        return b"".join(map(self._words.__getitem__, words))
 
     def _encode_plain(self, text: str) -> bytes:
-        known, parts = self._words, WORD_START.split(text)
-        for part in {part for part in parts if part not in known}:
-            known[part] = np.array([i for word, _ in self._split(part) for i in self._encode_word(word)], np.int32).tobytes()
+        known, parts = self._parts, PART.findall(text)
+        new, written = dict.fromkeys(part for part in parts if part not in known), []
+        for part in new:
+            if part.isspace():
+                known[part] = self._joined([word for word, _ in self._split(part)])
+            else:
+                written.append(part)
+        # All others at once, with line ends between them, which are no part of any.
+        words = [word for word, _ in self._split("\n".join(written))]
+        edges = [-1, *(i for i, word in enumerate(words) if word == self._line_end), len(words)]
+        for part, a, b in zip(written, edges, edges[1:]):
+            known[part] = self._joined(words[a + 1 : b])
         return b"".join(map(known.__getitem__, parts))
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of the text; a special token's own text gives its id."""
-        for cache in (self._words, self._pairs):
-            if len(cache) > CACHED_WORDS:
+        for cache in (self._parts, self._words):
+            if len(cache) > CACHED:
                 cache.clear()
         parts = self._special_text.split(text) if self._special_text else [text]
         return np.frombuffer(b"".join([self._special[part] if i % 2 else self._encode_plain(part) for i, part in enumerate(parts)]), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """Bytes that are no UTF-8 become replacement characters."""
-        return b"".join(map(self._bytes.__getitem__, ids.tolist())).decode(errors="replace")
+        return b"".join(self._bytes[ids]).decode(errors="replace")
 
 
 @lru_cache(maxsize=1)
