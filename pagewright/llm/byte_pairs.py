@@ -19,15 +19,19 @@ from pathlib import Path
 import ahocorasick
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
 
 from pagewright.llm.frames import table
+from pagewright.llm.tokens import PATTERN
 
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: No token reaches over the ends of such a part, nor does what is beyond them matter to its tokens.
 PART = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?=[{SPACE}][^{SPACE}])|[{SPACE}](?=[^{SPACE}])|[{SPACE}]+")
+#: Splits Latin text as the tokenizers library does. On later characters the two may know different versions of Unicode.
+WORD, LATIN_END = regex.compile(PATTERN), "\u0370"
 CACHED = 500_000
 NEVER = 1 << 62
 
@@ -47,7 +51,7 @@ class BytePairs:
         ids = spec["model"]["vocab"]
         if spec["pre_tokenizer"]["type"] != "ByteLevel" or spec.get("normalizer") or not set(_letters()) <= ids.keys():
             raise ValueError("not a byte-level vocabulary")
-        self._split = pre_tokenizers.ByteLevel(add_prefix_space=spec["pre_tokenizer"]["add_prefix_space"]).pre_tokenize_str
+        self._split_any = pre_tokenizers.ByteLevel(add_prefix_space=spec["pre_tokenizer"]["add_prefix_space"]).pre_tokenize_str
         self._rank: dict[tuple[int, int], int] = {}
         self._made: dict[int, tuple[int, int, int]] = {}  # token: rank of its merge, left part, right part
         for rank, (left, right) in enumerate(spec["model"]["merges"]):
@@ -64,7 +68,7 @@ class BytePairs:
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self._special = {text: np.array([i], np.int32).tobytes() for text, i in special.items()}
         self._special_text = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
-        byte, self._line_end = {letter: b for b, letter in enumerate(_letters())}, _letters()[10]
+        byte, self._letters = {letter: b for b, letter in enumerate(_letters())}, dict(enumerate(_letters()))
         self._bytes = np.full(max(*ids.values(), *special.values()) + 1, b"", object)
         for token, i in ids.items():
             self._bytes[i] = bytes(map(byte.__getitem__, token))
@@ -114,25 +118,21 @@ class BytePairs:
             n -= self._length[ids[-1]]
         return array("i", reversed(ids)).tobytes()
 
-    def _joined(self, words: list[str]) -> bytes:
-        for word in words:
-            if word not in self._words:
-                self._words[word] = self._encode_word(word)
-        return b"".join(map(self._words.__getitem__, words))
+    def _split(self, part: str) -> list[str]:
+        """Words of the part, in byte letters."""
+        if max(part) < LATIN_END:
+            return [word.encode().decode("latin-1").translate(self._letters) for word in WORD.findall(part)]
+        return [word for word, _ in self._split_any(part)]
 
     def _encode_plain(self, text: str) -> bytes:
-        known, parts = self._parts, PART.findall(text)
-        new, written = dict.fromkeys(part for part in parts if part not in known), []
-        for part in new:
-            if part.isspace():
-                known[part] = self._joined([word for word, _ in self._split(part)])
-            else:
-                written.append(part)
-        # All others at once, with line ends between them, which are no part of any.
-        words = [word for word, _ in self._split("\n".join(written))]
-        edges = [-1, *(i for i, word in enumerate(words) if word == self._line_end), len(words)]
-        for part, a, b in zip(written, edges, edges[1:]):
-            known[part] = self._joined(words[a + 1 : b])
+        known, words, parts = self._parts, self._words, PART.findall(text)
+        for part in {part for part in parts if part not in known}:
+            ids = []
+            for word in self._split(part):
+                if word not in words:
+                    words[word] = self._encode_word(word)
+                ids.append(words[word])
+            known[part] = b"".join(ids)
         return b"".join(map(known.__getitem__, parts))
 
     def encode(self, text: str) -> np.ndarray:
