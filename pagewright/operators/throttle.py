@@ -30,6 +30,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -43,7 +44,6 @@ LIMIT = 5
 WINDOW_S = 60
 OK, WRONG, BLOCKED = 200, 401, 429
 US = 1_000_000
-OUTPUT_ROWS = 10_000  # of one batch that a task hands on
 
 
 class Limiter:
@@ -92,18 +92,29 @@ def distinct_attempts(logins: DataFrame) -> DataFrame:
     )
 
 
-def with_segments(att: DataFrame, window_us: int) -> DataFrame:
-    """Add `segment`: attempts more than `window_us` after the previous one of
-    the same client start a new segment, in which the history starts empty."""
+def with_segments(att: DataFrame, window_us: int, state: DataFrame | None = None) -> DataFrame:
+    """Add `segment` and `history`: attempts more than `window_us` after the previous one of
+    the same client start a new segment, in which the history starts empty.
+
+    With a saved limiter state, a client's first segment also lasts until all its remembered failures
+    have expired, and `history` holds them on the segment's first attempts; elsewhere it is NULL."""
     att = att.withColumn("slice", F.floor(F.col("ts_us") / F.lit(window_us)))
     slices = att.groupBy("site_id", "client", "slice").agg(F.min("ts_us").alias("lo"), F.max("ts_us").alias("hi"))
+    if state is None:
+        slices = slices.withColumn("saved", F.lit(None).cast("array<bigint>"))
+    else:
+        failures = F.array_sort(F.transform(F.array_compact("history"), lambda t: F.unix_micros(t)))
+        slices = slices.join(state.select("site_id", "client", failures.alias("saved")), ["site_id", "client"], "left")
     w = Window.partitionBy("site_id", "client").orderBy("slice")
     prev_hi = F.lag("hi").over(w)
-    starts = slices.withColumn("is_start", prev_hi.isNull() | ((F.col("lo") - prev_hi) > window_us)).withColumn(
+    busy_until = F.greatest(prev_hi, F.try_element_at("saved", F.lit(-1))) if state is not None else prev_hi
+    starts = slices.withColumn("is_first", prev_hi.isNull()).withColumn(
+        "is_start", F.col("is_first") | ((F.col("lo") - busy_until) > window_us)
+    ).withColumn(
         "segment",
         F.last(F.when(F.col("is_start"), F.col("slice")), ignorenulls=True).over(
             w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-    ).select("site_id", "client", "slice", "segment")
+    ).select("site_id", "client", "slice", "segment", F.when(F.col("is_first"), F.col("saved")).alias("history"))
     return att.join(starts, ["site_id", "client", "slice"], "inner").drop("slice")
 
 
@@ -132,43 +143,57 @@ FINAL_SCHEMA = T.StructType([
 ])
 
 
-def _decided(batches: Iterator[pd.DataFrame], params: Sequence[tuple[int, int]]):
-    """For each stretch of one segment's rows: its key, its rows, and the limiters with their statuses.
+class Decided(NamedTuple):
+    """A batch of attempts with a row of statuses for each parameter pair.
 
-    Rows come ordered by segment and time; a segment may go on in the next batch.
+    starts: where each segment begins in the batch. folds: the limiters of those segments that were folded.
+    """
+
+    rows: pd.DataFrame
+    statuses: np.ndarray
+    starts: np.ndarray
+    folds: dict[int, list[Limiter]]
+
+
+def _decided(batches: Iterator[pd.DataFrame], params: Sequence[tuple[int, int]], fold_all: bool = False) -> Iterator[Decided]:
+    """Decides rows that come ordered by segment and time; a segment may go on in the next batch.
+
+    Nothing is blocked before `limit` failures, so short segments without saved failures need no fold.
     """
     current, limiters = None, []
+    least = min(limit for limit, _ in params)
     for rows in batches:
-        keys = list(zip(rows["site_id"], rows["client"], rows["segment"]))
-        edges = [0, *(i for i in range(1, len(keys)) if keys[i] != keys[i - 1]), len(keys)]
-        ts, password_ok = rows["ts_us"].to_numpy(), rows["password_ok"].to_numpy()
-        for a, b in zip(edges, edges[1:]):
-            if a == b:
-                continue
-            if keys[a] != current:
-                current, limiters = keys[a], [Limiter(*p) for p in params]
-            yield current, rows.iloc[a:b], limiters, [lim.decide(ts[a:b], password_ok[a:b]) for lim in limiters]
+        if rows.empty:
+            continue
+        keys = [rows[c].to_numpy() for c in ("site_id", "client", "segment")]
+        changed = np.concatenate([[True], np.any([k[1:] != k[:-1] for k in keys], axis=0)])
+        starts = np.flatnonzero(changed)
+        ends = np.append(starts[1:], len(rows))
+        ts, password_ok = rows["ts_us"].to_numpy(), rows["password_ok"].to_numpy(bool)
+        history = rows["history"].to_numpy()
+        statuses = np.tile(np.where(password_ok, OK, WRONG).astype(np.int32), (len(params), 1))
+        fold = (ends - starts > least) | np.array([h is not None for h in history[starts]]) | fold_all
+        fold[[0, -1]] = True  # these may have begun before the batch, or go on after it
+        folds = {}
+        for a, b in zip(starts[fold].tolist(), ends[fold].tolist()):
+            key = tuple(k[a] for k in keys)
+            if key != current:
+                saved = [] if history[a] is None else history[a].tolist()
+                current, limiters = key, [Limiter(*p, saved) for p in params]
+            for status, limiter in zip(statuses, limiters):
+                status[a:b] = limiter.decide(ts[a:b], password_ok[a:b])
+            folds[a] = limiters
+        yield Decided(rows, statuses, starts, folds)
 
 
 def _fold_statuses(params: Sequence[tuple[int, int]]):
     """mapInPandas function: statuses of every attempt under every (limit, window_us)."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts, size = [], 0
-        for _, rows, _, statuses in _decided(batches, params):
-            parts.append((rows[["attempt_id", "site_id", "client", "ts_us"]], statuses))
-            size += len(rows)
-            if size >= OUTPUT_ROWS:
-                yield joined(parts)
-                parts, size = [], 0
-        if parts:
-            yield joined(parts)
-
-    def joined(parts):
-        rows = pd.concat([r for r, _ in parts])
-        return pd.concat([
-            rows.assign(param=j, status=np.concatenate([s[j] for _, s in parts])) for j in range(len(params))
-        ])
+        for found in _decided(batches, params):
+            rows = found.rows[["attempt_id", "site_id", "client", "ts_us"]]
+            for j, status in enumerate(found.statuses):
+                yield rows.assign(param=j, status=status)
 
     return run
 
@@ -188,10 +213,11 @@ def _fold_counts(params: Sequence[tuple[int, int]]):
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: Counter = Counter()
-        for (site, _, _), _, _, statuses in _decided(batches, params):
-            for j, status in enumerate(statuses):
+        for found in _decided(batches, params):
+            sites, site = np.unique(found.rows["site_id"].to_numpy(str), return_inverse=True)
+            for j, status in enumerate(found.statuses):
                 for value in (OK, WRONG, BLOCKED):
-                    counts[site, j, value] += int((status == value).sum())
+                    counts.update({(s, j, value): n for s, n in zip(sites, np.bincount(site[status == value], minlength=len(sites)).tolist())})
         groups = dict.fromkeys((site, j) for site, j, _ in counts)
         yield pd.DataFrame([(s, j, *(counts[s, j, v] for v in (OK, WRONG, BLOCKED))) for s, j in groups],
                            columns=COUNT_SCHEMA.fieldNames())
@@ -203,27 +229,28 @@ def _fold_final(limit: int, window_us: int):
     """mapInPandas function: the history left at the end of every segment."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ended, last = [], None
-        for key, rows, (limiter,), (status,) in _decided(batches, [(limit, window_us)]):
-            seen = len(rows)
-            if last and last[:3] == key:
-                seen += last[-1]
-            elif last:
-                ended.append(last)
-            last = (*key, limiter.history(), limiter.latest, int(status[-1]), seen)
-            if len(ended) >= OUTPUT_ROWS:
-                yield pd.DataFrame(ended, columns=FINAL_SCHEMA.fieldNames())
-                ended = []
-        yield pd.DataFrame([*ended, last] if last else [], columns=FINAL_SCHEMA.fieldNames())
+        last = None
+        for found in _decided(batches, [(limit, window_us)], fold_all=True):
+            ended = []
+            for a, b in zip(found.starts.tolist(), [*found.starts[1:].tolist(), len(found.rows)]):
+                key, seen = tuple(found.rows[c].iat[a] for c in ("site_id", "client", "segment")), b - a
+                if last and last[:3] == key:
+                    seen += last[-1]
+                elif last:
+                    ended.append(last)
+                limiter = found.folds[a][0]
+                last = (*key, limiter.history(), int(found.rows["ts_us"].iat[b - 1]), int(found.statuses[0, b - 1]), seen)
+            yield pd.DataFrame(ended, columns=FINAL_SCHEMA.fieldNames())
+        yield pd.DataFrame([last] if last else [], columns=FINAL_SCHEMA.fieldNames())
 
     return run
 
 
-def throttle_statuses(att: DataFrame, params: Sequence[tuple[int, int]]) -> DataFrame:
+def throttle_statuses(att: DataFrame, params: Sequence[tuple[int, int]], state: DataFrame | None = None) -> DataFrame:
     """Per attempt and parameter index: status under (limit, window seconds) params[i]."""
     params_us = [(int(lim), int(win) * US) for lim, win in params]
     seg_window = max(w for _, w in params_us)
-    ordered = _ordered(with_segments(att, seg_window))
+    ordered = _ordered(with_segments(att, seg_window, state))
     return ordered.mapInPandas(_fold_statuses(params_us), STATUS_SCHEMA)
 
 
@@ -243,10 +270,29 @@ def decided_attempts(logins: DataFrame, limit: int = LIMIT, window_s: int = WIND
     return st.select("attempt_id", "site_id", "client", F.timestamp_micros("ts_us").alias("ts"), "status")
 
 
-def throttle_final_state(logins: DataFrame, limit: int = LIMIT, window_s: int = WINDOW_S) -> DataFrame:
-    """Each client's history after its last attempt, so a live limiter can resume."""
+def resumed_throttle(logins: DataFrame, state: DataFrame, limit: int = LIMIT, window_s: int = WINDOW_S) -> DataFrame:
+    """login_throttle of a log whose clients start with the failures remembered in `state`.
+
+    state: site_id, client, history (failure times in any order; NULL ones don't count).
+    """
+    statuses = throttle_statuses(distinct_attempts(logins), [(limit, window_s)], state)
+    return statuses.select("attempt_id", "site_id", "client", "status")
+
+
+def next_state(logins: DataFrame, state: DataFrame, limit: int = LIMIT, window_s: int = WINDOW_S) -> DataFrame:
+    """The state after the log, in the form of `state`, from which the next log can be decided.
+
+    Clients without new attempts keep what was remembered of them.
+    """
+    seen = throttle_final_state(logins, limit, window_s, state).select("site_id", "client", "history")
+    idle = state.select("site_id", "client", "history").join(seen, ["site_id", "client"], "left_anti")
+    return seen.unionByName(idle)
+
+
+def throttle_final_state(logins: DataFrame, limit: int = LIMIT, window_s: int = WINDOW_S, state: DataFrame | None = None) -> DataFrame:
+    """Each client's history after its last attempt, so a live limiter can resume; `state` as in resumed_throttle."""
     window_us = window_s * US
-    ordered = _ordered(with_segments(distinct_attempts(logins), window_us))
+    ordered = _ordered(with_segments(distinct_attempts(logins), window_us, state))
     seg = ordered.mapInPandas(_fold_final(limit, window_us), FINAL_SCHEMA)
     per_client = seg.groupBy("site_id", "client").agg(
         F.max_by(F.struct("history", "last_ts_us", "last_status"), F.col("segment")).alias("last"),

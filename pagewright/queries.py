@@ -15,7 +15,7 @@ from pagewright.operators import kv as kv_ops
 from pagewright.operators import publish as pub
 from pagewright.operators import routing
 from pagewright.operators import throttle
-from pagewright.plans import build_reports, fleet, ingest, logins as login_reports, traffic
+from pagewright.plans import access, build_reports, fleet, ingest, logins as login_reports, traffic
 from pagewright.session import scratch_path
 from pagewright.sources import tables
 
@@ -124,6 +124,13 @@ def login_throttle(spark: SparkSession, d: str) -> DataFrame:
     return throttle.login_throttle(_logins(spark, d))
 
 
+def login_throttle_resume(spark: SparkSession, d: str) -> DataFrame:
+    """Decides the next day's log from the saved state, and saves the state after it in a new folder."""
+    log, state = tables.next_logins(spark, d), tables.limiter_state(spark, d)
+    throttle.next_state(log, state).write.parquet(scratch_path(spark, "limiter-state"))
+    return throttle.resumed_throttle(log, state)
+
+
 def throttle_final_state(spark: SparkSession, d: str) -> DataFrame:
     return throttle.throttle_final_state(_logins(spark, d))
 
@@ -148,6 +155,14 @@ def login_abuse_model(spark: SparkSession, d: str) -> DataFrame:
     return login_reports.login_abuse_model(_logins(spark, d))
 
 
+def admin_cookie_misuse(spark: SparkSession, d: str) -> DataFrame:
+    return access.admin_cookie_misuse(_req(spark, d), _logins(spark, d))
+
+
+def api_endpoint_usage(spark: SparkSession, d: str) -> DataFrame:
+    return access.api_endpoint_usage(_repo(spark, d), _req(spark, d))
+
+
 # --- publishing -----------------------------------------------------------------------------
 
 def page_source_scan(spark: SparkSession, d: str) -> DataFrame:

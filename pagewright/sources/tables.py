@@ -59,7 +59,15 @@ KV_PROBES = T.StructType([
     T.StructField("key", T.StringType()),
 ])
 
+LIMITER_STATE = T.StructType([
+    T.StructField("site_id", T.StringType()),
+    T.StructField("client", T.StringType()),
+    T.StructField("history", T.ArrayType(T.TimestampType())),
+])
+
 SCHEMAS = {
+    "limiter_state": LIMITER_STATE,
+    "next_logins": LOGINS,
     "repo_files": REPO_FILES,
     "site_files": SITE_FILES,
     "requests": REQUESTS,
@@ -100,3 +108,11 @@ def kv_batches(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def kv_probes(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "kv_probes")
+
+
+def limiter_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "limiter_state")
+
+
+def next_logins(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "next_logins")
