@@ -11,8 +11,9 @@ rendered by one `concat` expression.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,6 +56,7 @@ PLACEHOLDER_RE = re.compile(r"\{\{\s*(!?)\s*([a-zA-Z_][a-zA-Z0-9_]*)\s*\}\}")
 SCALAR_TYPES = ["string", "integer", "float", "boolean"]
 
 Renderer = Callable[[Column], Column]
+PageFunction = Callable[[dict[str, str]], str | None]
 
 def default_context(site_name: str = SITE_NAME) -> dict[str, str]:
     return {"title": "Untitled", "description": "", "body_class": "", "site_name": site_name}
@@ -191,16 +193,44 @@ def page_context(repo_files: DataFrame, site_name: str = SITE_NAME) -> DataFrame
 
 # --- markers ---------------------------------------------------------------------------
 
+def _run_functions(functions: Mapping[str, PageFunction]) -> Callable[..., Column]:
+    """UDF of (marker names, context keys, context values): for each name its function's text or error, NULL without one."""
+
+    def outcome(function: PageFunction, context: dict[str, str]) -> dict[str, str | None]:
+        try:
+            text = function(context) or ""
+            if not isinstance(text, str):
+                raise TypeError(f"not text but {type(text).__name__}")
+            text.encode()
+            return {"text": text, "error": None}
+        except (Exception, SystemExit) as e:
+            return {"text": None, "error": f"{type(e).__name__}: {e}".encode(errors="replace").decode()}
+
+    def run(names: pd.Series, keys: pd.Series, values: pd.Series) -> pd.Series:
+        out = []
+        for found, k, v in zip(names, keys, values):
+            known = {name: outcome(functions[name], dict(zip(k, v))) for name in set(found) & functions.keys()}
+            out.append([known.get(name) for name in found])
+        return pd.Series(out)
+
+    # Not deterministic, so that the optimizer neither repeats it nor moves it into a lambda.
+    return F.pandas_udf(run, "array<struct<text: string, error: string>>").asNondeterministic()
+
+
 def with_expanded(df: DataFrame, content: str, context: str, renderers: Mapping[str, Renderer],
-                  namespace: str = MARKER_NAMESPACE, out: str = "expanded") -> DataFrame:
+                  namespace: str = MARKER_NAMESPACE, out: str = "expanded",
+                  functions: Mapping[str, PageFunction] | None = None) -> DataFrame:
     """Add `out`: `content` with registered markers replaced in one left-to-right pass.
 
     The body is split around every marker; each marker is replaced by its
     renderer's output (NULL or '' deletes it) or kept verbatim when the name
     has no renderer. Inserted text is never rescanned. The split pieces are
     materialized as columns first, so the per-marker lambda only reads them.
+
+    `functions` are renderers in Python, which take precedence. They also add
+    `failures`: name and error of each marker that stays because its function failed.
     """
-    if not renderers:
+    if not renderers and not functions:
         return df.withColumn(out, F.col(content))
     regex = marker_regex(namespace)
     parts = (
@@ -210,25 +240,31 @@ def with_expanded(df: DataFrame, content: str, context: str, renderers: Mapping[
         .withColumn("_ctx", F.map_from_entries(F.col(context)))
     )
     values = {key: F.struct(F.lit(True).alias("ok"), render(F.col("_ctx")).alias("value"))
-              for key, render in renderers.items()}
-    parts = parts.withColumn("_rendered", F.struct(*[v.alias(f"r{i}") for i, v in enumerate(values.values())]))
-    keys = list(values)
+              for key, render in renderers.items() if key not in (functions or {})}
+    parts = parts.withColumn("_rendered", F.struct(F.lit(0).alias("none"), *[v.alias(f"r{i}") for i, v in enumerate(values.values())]))
+    if functions:
+        run = _run_functions(functions)
+        parts = parts.withColumn("_called", run("_names", F.col(context)["key"], F.col(context)["value"]))
+        failed = F.filter(F.arrays_zip(F.col("_names").alias("name"), F.col("_called.error").alias("error")), lambda f: f["error"].isNotNull())
+        parts = parts.withColumn("failures", failed)
 
     def replacement(i: Column) -> Column:
         name = F.get(F.col("_names"), i)
         marker = F.get(F.col("_markers"), i)
-        expr = None
-        for j, key in enumerate(keys):
+        expr = F.when(F.lit(False), marker)
+        if functions:
+            called = F.get(F.col("_called"), i)
+            expr = expr.when(called.isNotNull(), F.coalesce(called["text"], marker))
+        for j, key in enumerate(values):
             r = F.col("_rendered")[f"r{j}"]
-            value = F.when(r["ok"], F.coalesce(r["value"], F.lit(""))).otherwise(marker)
-            expr = F.when(name == key, value) if expr is None else expr.when(name == key, value)
+            expr = expr.when(name == key, F.when(r["ok"], F.coalesce(r["value"], F.lit(""))).otherwise(marker))
         return expr.otherwise(marker)
 
     tail = F.transform(indices(F.size(F.col("_markers"))),
                        lambda i: F.concat(replacement(i), F.get(F.col("_pieces"), i + 1)))
     expanded = F.when(F.size(F.col("_markers")) == 0, F.col(content)).otherwise(
         F.concat(F.get(F.col("_pieces"), 0), F.array_join(tail, "")))
-    return parts.withColumn(out, expanded).drop("_pieces", "_markers", "_names", "_ctx", "_rendered")
+    return parts.withColumn(out, expanded).drop("_pieces", "_markers", "_names", "_ctx", "_rendered", "_called")
 
 
 def marker_expand(repo_files: DataFrame, renderers: Mapping[str, Renderer] | None = None,
@@ -238,6 +274,24 @@ def marker_expand(repo_files: DataFrame, renderers: Mapping[str, Renderer] | Non
     return pages.select("site_id", "dir_name", F.col("expanded").alias("content"))
 
 
+def marker_functions(repo_files: DataFrame, functions: Iterable[tuple[str, PageFunction]],
+                     namespace: str = MARKER_NAMESPACE) -> DataFrame:
+    """Accepted page bodies expanded by (name, function) pairs, of which the last for a name counts.
+
+    A function gets its own copy of the page's context and returns text, or nothing to delete the
+    marker. It is called once for a page, however often the page has its marker. If it fails, its
+    markers stay as written; `failures` names each of them with the error.
+    """
+    pages = with_expanded(accepted_pages(repo_files), "content", "context", {}, namespace, functions=dict(functions))
+    return pages.select("site_id", "dir_name", F.col("expanded").alias("content"), "failures")
+
+
+def marker_failures(expanded: DataFrame) -> DataFrame:
+    """site_id, dir_name, name, error, n_markers: what failed in the output of marker_functions."""
+    failed = expanded.select("site_id", "dir_name", F.inline("failures"))
+    return failed.groupBy("site_id", "dir_name", "name", "error").agg(F.count(F.lit(1)).alias("n_markers"))
+
+
 # --- rendering ---------------------------------------------------------------------------
 
 def compile_template(template: str) -> list[tuple[str, str | None, bool, str]]:
@@ -282,9 +336,9 @@ def render_pages(repo_files: DataFrame, shell: str = DEFAULT_SHELL,
 
 def render_accepted(accepted: DataFrame, shell: str = DEFAULT_SHELL,
                     renderers: Mapping[str, Renderer] | None = None,
-                    namespace: str = MARKER_NAMESPACE) -> DataFrame:
+                    namespace: str = MARKER_NAMESPACE, functions: Mapping[str, PageFunction] | None = None) -> DataFrame:
     rend = default_renderers() if renderers is None else renderers
-    pages = with_expanded(accepted, "content", "context", rend, namespace)
+    pages = with_expanded(accepted, "content", "context", rend, namespace, functions=functions)
     html = render_shell(shell, with_content(F.col("context"), F.col("expanded")))
     return pages.select("site_id", "dir_name", "slug", "path", html.alias("html"), "n_config_keys")
 
@@ -431,7 +485,7 @@ class Build:
     def __init__(self, repo_files: DataFrame, shell: str = DEFAULT_SHELL,
                  stub_template: str = DEFAULT_STUB_TEMPLATE, prefix: str = STUB_PREFIX,
                  renderers: Mapping[str, Renderer] | None = None, namespace: str = MARKER_NAMESPACE,
-                 site_name: str = SITE_NAME):
+                 site_name: str = SITE_NAME, functions: Mapping[str, PageFunction] | None = None):
         _check_prefix(prefix)
         self.repo_files = repo_files
         self.sources = page_source_scan(repo_files)
@@ -439,7 +493,7 @@ class Build:
         self.parsed = page_validate(self.sources, keep_parsed=True)
         self.validated = self.parsed.select("site_id", "dir_name", "slug", "path", "status", "error")
         self.accepted = accepted_from(self.parsed, site_name)
-        self.pages = render_accepted(self.accepted, shell, renderers, namespace)
+        self.pages = render_accepted(self.accepted, shell, renderers, namespace, functions)
         self.manifest = manifest_scan(repo_files)
         self.gaps = gaps_from(self.manifest, self.pages, prefix)
         self.stubs = render_stubs(self.gaps, shell, stub_template, prefix, site_name)

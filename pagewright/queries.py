@@ -9,6 +9,7 @@ which on a cluster is shared storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pagewright.operators import docs as docs_ops
 from pagewright.operators import kv as kv_ops
@@ -185,6 +186,24 @@ def marker_expand(spark: SparkSession, d: str) -> DataFrame:
     return pub.marker_expand(_repo(spark, d))
 
 
+#: Sample page functions: fixed text, nothing, one that needs a config key, and one that replaces the first.
+PAGE_FUNCTIONS = [
+    ("badge", lambda page: "old"),
+    ("toc", lambda page: None),
+    ("updated", lambda page: "Part " + page["order"]),
+    ("badge", lambda page: f"<b>{page['title']}</b>"),
+]
+
+
+def marker_renderer_functions(spark: SparkSession, d: str) -> DataFrame:
+    """Page bodies with markers expanded by PAGE_FUNCTIONS; what failed is written beside them by site, folder, name and error."""
+    target = scratch_path(spark, "expanded-pages")
+    pub.marker_functions(_repo(spark, d), PAGE_FUNCTIONS).write.parquet(f"{target}/pages")
+    pages = spark.read.parquet(f"{target}/pages")
+    pub.marker_failures(pages).write.parquet(f"{target}/failures")
+    return pages.select("site_id", "dir_name", "content", F.size("failures").cast("bigint").alias("n_failed"))
+
+
 def page_render(spark: SparkSession, d: str) -> DataFrame:
     return pub.page_render(_repo(spark, d))
 
