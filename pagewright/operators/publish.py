@@ -337,8 +337,17 @@ def render_pages(repo_files: DataFrame, shell: str = DEFAULT_SHELL,
 def render_accepted(accepted: DataFrame, shell: str = DEFAULT_SHELL,
                     renderers: Mapping[str, Renderer] | None = None,
                     namespace: str = MARKER_NAMESPACE, functions: Mapping[str, PageFunction] | None = None) -> DataFrame:
+    return render_expanded(expand_accepted(accepted, renderers, namespace, functions), shell)
+
+
+def expand_accepted(accepted: DataFrame, renderers: Mapping[str, Renderer] | None = None, namespace: str = MARKER_NAMESPACE,
+                    functions: Mapping[str, PageFunction] | None = None) -> DataFrame:
+    """Accepted pages with `expanded`, their body with its markers replaced."""
     rend = default_renderers() if renderers is None else renderers
-    pages = with_expanded(accepted, "content", "context", rend, namespace, functions=functions)
+    return with_expanded(accepted, "content", "context", rend, namespace, functions=functions)
+
+
+def render_expanded(pages: DataFrame, shell: str = DEFAULT_SHELL) -> DataFrame:
     html = render_shell(shell, with_content(F.col("context"), F.col("expanded")))
     return pages.select("site_id", "dir_name", "slug", "path", html.alias("html"), "n_config_keys")
 
@@ -404,14 +413,18 @@ def fill_stub(template: str, fields: Mapping[str, Column]) -> Column:
     return out
 
 
+def stub_texts(template: str = DEFAULT_STUB_TEMPLATE, prefix: str = STUB_PREFIX) -> tuple[Column, Column, Column]:
+    """Title, description and filled template of a gap row."""
+    title, description = F.coalesce(F.col("title"), F.col("slug")), F.coalesce(F.col("description"), F.lit(""))
+    fields = {"slug": F.col("slug"), "prefix": F.lit(prefix), "title": title, "description": description}
+    return title, description, fill_stub(template, fields)
+
+
 def render_stubs(gaps: DataFrame, shell: str = DEFAULT_SHELL, template: str = DEFAULT_STUB_TEMPLATE,
                  prefix: str = STUB_PREFIX, site_name: str = SITE_NAME) -> DataFrame:
     """Stub pages for gap rows with status ok: site_id, pos, path, html."""
     ok = gaps.where(F.col("status") == "ok")
-    title = F.coalesce(F.col("title"), F.col("slug"))
-    description = F.coalesce(F.col("description"), F.lit(""))
-    body = fill_stub(template, {"slug": F.col("slug"), "prefix": F.lit(prefix), "title": title,
-                                "description": description})
+    title, description, body = stub_texts(template, prefix)
     values = dict(default_context(site_name))
     ctx = F.create_map(
         *[x for k, v in values.items() if k not in ("title", "description", "body_class")
@@ -446,25 +459,30 @@ def assets(repo_files: DataFrame, root: str = ASSET_ROOT) -> DataFrame:
     )
 
 
-def overlay_candidates(pages: DataFrame, stubs: DataFrame, static: DataFrame) -> DataFrame:
-    """Every write of the build: site_id, path, kind, source, rank key and body."""
+def overlay_candidates(pages: DataFrame, stubs: DataFrame, static: DataFrame, html: Column | None = None,
+                       asset: Column | None = None) -> DataFrame:
+    """Every write of the build: site_id, path, kind, source, rank key and body.
+
+    html and asset: what stands as the body of pages and stubs, and of assets; by default their bytes.
+    """
+    html = F.encode(F.col("html"), "UTF-8") if html is None else html
     page_rows = pages.select(
         "site_id", "path", F.lit("page").alias("kind"), F.col("dir_name").alias("source"),
         F.struct(F.lit(LAYER["page"]).alias("layer"), F.col("dir_name").alias("name"),
                  F.lit(None).cast("long").alias("pos")).alias("rank_key"),
-        F.encode(F.col("html"), "UTF-8").alias("body"),
+        html.alias("body"),
     )
     stub_rows = stubs.select(
         "site_id", "path", F.lit("stub").alias("kind"), F.col("pos").cast("string").alias("source"),
         F.struct(F.lit(LAYER["stub"]).alias("layer"), F.lit(None).cast("string").alias("name"),
                  F.col("pos").alias("pos")).alias("rank_key"),
-        F.encode(F.col("html"), "UTF-8").alias("body"),
+        html.alias("body"),
     )
     asset_rows = static.select(
         "site_id", "path", F.lit("asset").alias("kind"), "source",
         F.struct(F.lit(LAYER["asset"]).alias("layer"), F.col("source").alias("name"),
                  F.lit(None).cast("long").alias("pos")).alias("rank_key"),
-        "body",
+        (F.col("body") if asset is None else asset).alias("body"),
     )
     return page_rows.unionByName(stub_rows).unionByName(asset_rows)
 
@@ -493,11 +511,13 @@ class Build:
         self.parsed = page_validate(self.sources, keep_parsed=True)
         self.validated = self.parsed.select("site_id", "dir_name", "slug", "path", "status", "error")
         self.accepted = accepted_from(self.parsed, site_name)
-        self.pages = render_accepted(self.accepted, shell, renderers, namespace, functions)
+        self.expanded = expand_accepted(self.accepted, renderers, namespace, functions)
+        self.pages = render_expanded(self.expanded, shell)
         self.manifest = manifest_scan(repo_files)
         self.gaps = gaps_from(self.manifest, self.pages, prefix)
         self.stubs = render_stubs(self.gaps, shell, stub_template, prefix, site_name)
         self.static = assets(repo_files)
+        self._stub_texts = stub_texts(stub_template, prefix)
 
     def candidates(self) -> DataFrame:
         return overlay_candidates(self.pages, self.stubs, self.static)
@@ -505,6 +525,18 @@ class Build:
     def overlay(self) -> DataFrame:
         return overlay(self.candidates())
 
+    def texts(self) -> DataFrame:
+        """site_id, path, title, text of each published page and stub: the title, and the body without the shell."""
+        title, _, body = self._stub_texts
+        page_title = F.try_element_at(F.map_from_entries("context"), F.lit("title"))
+        text = lambda title, text: F.struct(title.alias("title"), text.alias("text"))
+        pages = self.expanded.select("site_id", "path", "dir_name", text(page_title, F.col("expanded")).alias("words"))
+        stubs = self.gaps.where(F.col("status") == "ok").select(
+            "site_id", "pos", output_path(F.col("page_slug")).alias("path"), text(title, body).alias("words"))
+        none = F.lit(None).cast("struct<title: string, text: string>")
+        files = overlay(overlay_candidates(pages, stubs, self.static, F.col("words"), none))
+        return files.where(F.col("kind") != "asset").select("site_id", "path", "body.title", "body.text")
+
     def snapshot(self) -> DataFrame:
         return self.overlay().select("site_id", "path", "kind", "body")
 

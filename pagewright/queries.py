@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pagewright.operators import docs as docs_ops
 from pagewright.operators import kv as kv_ops
 from pagewright.operators import publish as pub
-from pagewright.operators import routing
+from pagewright.operators import routing, search
 from pagewright.operators import throttle
 from pagewright.plans import access, build_reports, fleet, ingest, logins as login_reports, traffic
 from pagewright.session import scratch_path
@@ -204,6 +204,12 @@ def marker_renderer_functions(spark: SparkSession, d: str) -> DataFrame:
     return pages.select("site_id", "dir_name", "content", F.size("failures").cast("bigint").alias("n_failed"))
 
 
+def site_search_index(spark: SparkSession, d: str) -> DataFrame:
+    target = scratch_path(spark, "search-index")
+    search.write_index(search.build_index(pub.Build(_repo(spark, d)).texts()), target)
+    return search.read_index(spark, target)
+
+
 def page_render(spark: SparkSession, d: str) -> DataFrame:
     return pub.page_render(_repo(spark, d))
 
