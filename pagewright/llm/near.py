@@ -75,8 +75,17 @@ def _common(docs: DataFrame, k: int) -> Common:
     return Common(words, np.unique(shared(_with_sets(texts, k, Common(none, none), None), 2) & low))
 
 
+def _sketch(shingles: np.ndarray) -> bytes:
+    """For each of about as many buckets as there are shingles, one bit: whether it holds an odd number of them.
+
+    Where two sketches differ, the sets do: the differing bits never outnumber the shingles that only one set has.
+    """
+    size = max(64, 1 << (len(shingles) - 1).bit_length())
+    return np.packbits(np.bincount((shingles & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1, bitorder="little").tobytes()
+
+
 def _with_sets(docs: DataFrame, k: int, common: Common, percent: int | None, raw: bool = False) -> DataFrame:
-    """id, n, sha, shingles: all of a set or, given percent, those of which similar sets share one; raw: hashed words."""
+    """id, n, sha, sketch, shingles: all of a set or, given percent, those of which similar sets share one; raw: hashed words."""
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -87,10 +96,10 @@ def _with_sets(docs: DataFrame, k: int, common: Common, percent: int | None, raw
                 n = len(found)
                 first = n if percent is None else n - -(-n * percent // 100) + 1 if n else 0
                 key = xxh3_64_intdigest(found.tobytes()) ^ n, xxh3_64_intdigest(found.tobytes(), 1)
-                rows.append((i, n, b"".join(x.to_bytes(8, "big") for x in key), found[:first].view(np.int64)))
-            yield pd.DataFrame(rows, columns=["id", "n", "sha", "shingles"]).astype({"id": "Int64"})
+                rows.append((i, n, b"".join(x.to_bytes(8, "big") for x in key), _sketch(found) if n and percent else None, found[:first].view(np.int64)))
+            yield pd.DataFrame(rows, columns=["id", "n", "sha", "sketch", "shingles"]).astype({"id": "Int64"})
 
-    return docs.select("id", "text").mapInPandas(sets, "id long, n long, sha binary, shingles array<long>")
+    return docs.select("id", "text").mapInPandas(sets, "id long, n long, sha binary, sketch binary, shingles array<long>")
 
 
 def _linked(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
@@ -123,27 +132,67 @@ def _linked(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
                     yield x, y
 
 
-def _region_links(stars: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links among the documents of each pivot's region, other than with the pivot.
+def _in_cells(members: DataFrame, centre: bool) -> DataFrame:
+    """pivot, pair, id: documents of one region grouped so that all of the same ring or of neighbouring ones meet.
 
-    Rings as wide as the allowed distance lie around the pivot. By the triangle inequality a link joins
-    documents of the same ring or of neighbouring ones. The innermost ring is linked through the pivot
-    already. Rings are cut into cells of about 512 documents, and each pair of cells is one group.
+    members: pivot, id, ring. Rings are cut into cells of about 512 documents, and each pair of cells is one
+    group. centre: documents of ring 0 need not meet each other.
     """
-    ring = F.expr(f"CAST(ceil((n_union - n_both) * 100 / CAST(n_union * {100 - percent} AS DECIMAL(38,0))) AS INT)")
-    members = stars.select("pivot", "id", F.greatest(F.lit(0), ring - 1).alias("ring"))
+    inner = "ring > 0" if centre else "true"
     rings = members.groupBy("pivot", "ring").agg(F.ceil(F.count("*") / CELL).cast("int").alias("cells"), F.count("*").alias("members"))
     up = rings.select("pivot", (F.col("ring") - 1).alias("ring"), F.col("cells").alias("cells_up"))
     down = rings.select("pivot", (F.col("ring") + 1).alias("ring"), F.col("cells").alias("cells_down"))
     around = rings.join(up, ["pivot", "ring"], "left").join(down, ["pivot", "ring"], "left").na.fill(0)
     # A ring alone with one document and without neighbours holds no pair.
-    around = around.where("(ring > 0 AND members > 1) OR cells_up > 0 OR cells_down > 0")
+    around = around.where(f"({inner} AND members > 1) OR cells_up > 0 OR cells_down > 0")
     cell = members.join(around, ["pivot", "ring"]).withColumn("cell", F.pmod(F.xxhash64("id"), F.col("cells")).cast("int"))
-    own = """transform(IF(ring = 0, CAST(array() AS ARRAY<INT>), sequence(0, cells - 1)),
+    own = f"""transform(IF({inner}, sequence(0, cells - 1), CAST(array() AS ARRAY<INT>)),
         c -> struct(ring AS r, least(c, cell) AS a, ring AS q, greatest(c, cell) AS b))"""
     above = "transform(IF(cells_up = 0, CAST(array() AS ARRAY<INT>), sequence(0, cells_up - 1)), c -> struct(ring AS r, cell AS a, ring + 1 AS q, c AS b))"
     below = "transform(IF(cells_down = 0, CAST(array() AS ARRAY<INT>), sequence(0, cells_down - 1)), c -> struct(ring - 1 AS r, c AS a, ring AS q, cell AS b))"
-    placed = cell.select("pivot", "id", F.explode(F.expr(f"concat({own}, {above}, {below})")).alias("pair"))
+    return cell.select("pivot", "id", F.explode(F.expr(f"concat({own}, {above}, {below})")).alias("pair"))
+
+
+def _paired(sizes: np.ndarray, sketches: list[bytes], percent: int) -> np.ndarray:
+    """Which sets may be similar to another one, as far as their sketches tell."""
+    bits = [np.frombuffer(s, np.uint64) for s in sketches]
+    width, found = min(map(len, bits)), np.zeros(len(bits), bool)
+    words = np.stack([np.bitwise_xor.reduce(b.reshape(-1, width)) for b in bits])  # a wider sketch folds into a narrower one
+    for i in range(len(bits)):
+        if not found[i]:
+            apart = np.bitwise_count(words ^ words[i]).sum(1, dtype=np.int64)
+            close = (100 + percent) * apart <= (100 - percent) * (sizes + sizes[i])
+            close[i] = False
+            found |= close
+            found[i] = close.any()
+    return found
+
+
+def _promising(candidates: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The candidates that may have a link in their pivot's region. Sketches decide, so that few whole sets travel.
+
+    Here rings are classes of set sizes: similar sets are of the same class or of neighbouring ones.
+    """
+    members = candidates.select("pivot", "id").union(candidates.select("pivot", F.col("pivot").alias("id")).distinct())
+    ring = F.floor(F.log(F.col("n").cast("double")) / (np.log(100 / percent) * (1 + 1e-9))).cast("int")
+    placed = _in_cells(members.join(sketches.select("id", "n"), "id").select("pivot", "id", ring.alias("ring")), centre=False)
+
+    def paired(group: pd.DataFrame) -> pd.DataFrame:
+        return group.loc[_paired(group["n"].to_numpy(), group["sketch"].tolist(), percent), ["pivot", "id"]]
+
+    found = placed.join(sketches, "id").groupBy("pivot", "pair").applyInPandas(paired, "pivot long, id long")
+    return found.where("id <> pivot").distinct()
+
+
+def _region_links(stars: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links among the documents of each pivot's region, other than with the pivot.
+
+    Rings as wide as the allowed distance lie around the pivot. By the triangle inequality a link joins
+    documents of the same ring or of neighbouring ones. The innermost ring is linked through the pivot
+    already.
+    """
+    ring = F.expr(f"CAST(ceil((n_union - n_both) * 100 / CAST(n_union * {100 - percent} AS DECIMAL(38,0))) AS INT)")
+    placed = _in_cells(stars.select("pivot", "id", F.greatest(F.lit(0), ring - 1).alias("ring")), centre=True)
 
     def join(group: pd.DataFrame) -> pd.DataFrame:
         ids = group["id"].to_numpy()
@@ -166,10 +215,14 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80, doc_id: str
     common = _common(docs, k)
     first = staged(_with_sets(docs, k, common, percent), "shingles")
     members = first.select("id", "n", "sha")
-    same = first.where("n > 0").groupBy("sha").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.min_by("shingles", "id").alias("shingles"))
-    keys = same.select("id", "n", F.explode("shingles").alias("key"))
+    one = F.min_by(F.struct("n", "shingles", "sketch"), "id")
+    same = staged(first.where("n > 0").groupBy("sha").agg(F.min("id").alias("id"), one.alias("set")).select("sha", "id", "set.*"), "distinct")
+    keys = same.select("id", F.explode("shingles").alias("key"))
     pivots = keys.groupBy("key").agg(F.min("id").alias("pivot"), F.count("*").alias("m")).where("m > 1").drop("m")
-    candidates = staged(keys.join(pivots, "key").where("id <> pivot").select("id", "pivot").distinct(), "candidates")
+    sharing = staged(keys.join(pivots, "key").where("id <> pivot").select("id", "pivot").distinct(), "sharing")
+    involved = sharing.select("id").union(sharing.select("pivot")).distinct()
+    sketches = staged(same.select("id", "n", "sketch").join(involved, "id", "left_semi"), "sketches")
+    candidates = staged(_promising(sharing, sketches, percent), "candidates")
     close = candidates.select("id").union(candidates.select("pivot")).distinct()
     sets = staged(_with_sets(docs.join(close, "id", "left_semi"), k, common, None), "sets")
     own = sets.select("id", F.size("shingles").alias("n"), F.col("shingles").alias("x"))

@@ -226,3 +226,17 @@ def test_near_duplicates_equal_all_pairs(spark, odd_docs):
 def test_components_of_a_long_chain(spark):
     chain = spark.range(1, 40).selectExpr("id AS a", "id + 1 AS b")
     assert {(r.node, r.component) for r in components(chain).collect()} == {(i, 1) for i in range(1, 41)}
+
+
+def test_sketches_never_tell_similar_sets_apart():
+    rng = np.random.default_rng(9)
+    for n in (1, 12, 64, 65, 900):
+        base = rng.integers(0, 1 << 61, n, np.uint64)
+        for change in range(0, n // 9 + 1, max(1, n // 40)):
+            other = np.concatenate([base[change:], rng.integers(0, 1 << 61, change // 2, np.uint64)])
+            both, union = len(np.intersect1d(base, other)), len(np.union1d(base, other))
+            unrelated = rng.integers(0, 1 << 61, n, np.uint64)
+            sets = [np.unique(s) for s in (base, other, unrelated)]
+            found = near._paired(np.array([len(s) for s in sets]), [near._sketch(s) for s in sets], 80)
+            assert found[:2].all() or 100 * both < 80 * union
+            assert n < 64 or not found[2]
