@@ -7,48 +7,45 @@ from pyspark.sql import functions as F
 
 from pagewright.llm.frames import bound, free_name, staged, table
 
-#: Hashes that stand for a page's text when near copies are told apart from pages with text of their own.
-SKETCH = 64
-#: A page with less text of its own than this is a near copy.
-OWN_PERCENT = 20
-
-
 def _key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def _sketch(text: Column) -> Column:
-    """The SKETCH smallest hashes of the text's runs of three words."""
+def _lines(text: Column | str) -> Column:
+    return F.filter(F.split(text, "\n"), lambda line: F.trim(line) != "")
 
-    def runs(words: Column) -> Column:
-        return F.transform(words, lambda word, i: F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2)))
 
-    return F.slice(F.sort_array(F.array_distinct(bound(F.split(F.trim(text), r"\s+"), runs))), 1, SKETCH)
+def _pairs(line: Column) -> Column:
+    """Hashes of the line's pairs of neighbouring words, and of its last word."""
+    return bound(F.split(F.trim(line), r"\s+"), lambda words: F.transform(words, lambda word, i: F.hash(word, F.get(words, i + 1))))
 
 
 def _line_counts(contents: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
-    """site, key: lines on more than max_ratio of a site's contents and on min_pages at least; rows of one `content` count once."""
+    """site, key, n: lines on more than max_ratio of a site's contents and on min_pages at least; rows of one `content` count once."""
     totals = contents.select("site", "content").distinct().groupBy("site").agg(F.count("*").alias("pages"))
     carried = contents.select("site", "content", F.explode("keys").alias("key")).distinct()
     counts = carried.groupBy("site", "key").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
-    return counts.join(totals, "site").where(F.col("n") > max_ratio * F.col("pages")).select("site", "key")
+    return counts.join(totals, "site").where(F.col("n") > max_ratio * F.col("pages")).select("site", "key", "n")
 
 
-def _near_copies(pages: DataFrame, contents: DataFrame, lines: DataFrame, max_ratio: float) -> DataFrame:
-    """content, copy_of: pages with one of `lines` and hardly any text of their own, and what names their group.
+def _near_copies(pages: DataFrame, lines: DataFrame) -> DataFrame:
+    """content, copy_of: pages that hold little but `lines`, and what names the group of such pages.
 
-    Text is a page's own unless more than half of max_ratio of the site's contents have it too. Copies
-    with a few words changed nearly all share the smallest hash of common text, which names the group.
+    A page is judged by what it has besides these lines. Where a copy was changed, most of the changed line
+    is still in the line it was made from; text of a page's own is not. So a page is a copy if at least
+    half of its other word pairs are found in `lines` too, however much boilerplate it has. The rarest of
+    `lines` on the page names its group: copies share it, and a menu that all pages have comes last.
     """
-    by_site = lines.groupBy("site").agg(F.collect_set("key").alias("common"))
+    by_site = lines.groupBy("site").agg(F.array_sort(F.collect_list(F.struct("n", "key")))["key"].alias("common"))
     carriers = pages.join(by_site, "site").where(F.arrays_overlap("keys", "common"))
-    sketches = staged(carriers.select("site", "content", _sketch(F.col("text")).alias("runs")).dropDuplicates(["content"]), "sketches")
-    runs = sketches.select("site", "content", F.size("runs").alias("size"), F.explode("runs").alias("run"))
-    totals = contents.groupBy("site").agg(F.count("*").alias("pages"))
-    counts = runs.groupBy("site", "run").agg(F.count("*").alias("n")).where("n > 1")
-    usual = counts.join(totals, "site").where(F.col("n") > max_ratio / 2 * F.col("pages")).select("site", "run")
-    shared = runs.join(usual, ["site", "run"]).groupBy("content", "size").agg(F.count("*").alias("n"), F.min("run").alias("copy_of"))
-    return shared.where(100 * (F.col("size") - F.col("n")) < OWN_PERCENT * F.col("size")).select("content", "copy_of")
+    with_common = lambda keep: F.filter(_lines("text"), lambda line: F.array_contains("common", _key(line)) == keep)
+    written = carriers.select("site", F.explode(with_common(True)).alias("line")).groupBy("site", _key(F.col("line"))).agg(F.min("line").alias("line"))
+    known = written.select("site", F.explode(_pairs(F.col("line"))).alias("pair")).groupBy("site").agg(F.collect_set("pair").alias("known"))
+    rest = F.array_distinct(F.flatten(F.transform(with_common(False), _pairs)))
+    name = F.get(F.array_intersect("common", "keys"), F.lit(0)).alias("copy_of")
+    judged = carriers.join(staged(known, "known-text"), "site").select("content", name, rest.alias("rest"), "known")
+    copies = judged.where(2 * F.size(F.array_except("rest", "known")) <= F.size("rest"))
+    return copies.groupBy("content").agg(F.min("copy_of").alias("copy_of"))
 
 
 def boilerplate_lines(pages: DataFrame, host: str, text: str, max_ratio: float, min_pages: int) -> DataFrame:
@@ -64,7 +61,7 @@ def boilerplate_lines(pages: DataFrame, host: str, text: str, max_ratio: float,
     by_page = pages.select(site.alias("site"), F.col(text).alias("text"), lines.alias("keys")).withColumn("content", F.xxhash64("site", "keys"))
     contents = staged(by_page.select("site", "content", "keys").dropDuplicates(["content"]), "contents")
     repeated = staged(_line_counts(contents, max_ratio, min_pages), "repeated-lines")
-    copies = _near_copies(by_page, contents, repeated, max_ratio)
+    copies = _near_copies(by_page, repeated)
     groups = contents.join(copies, "content", "left").select("site", F.coalesce("copy_of", "content").alias("content"), "keys")
     return _line_counts(groups, max_ratio, min_pages).groupBy("site").agg(F.collect_set("key").alias("keys"))
 

@@ -167,6 +167,15 @@ def test_copies_of_a_document_are_no_boilerplate(spark):
     assert dict(_rows(left)) == {i: text for i, text in bare.items() if i < 2 or i % 3 == 2}
 
 
+def test_pages_that_are_mostly_boilerplate_lose_it(spark):
+    rng = np.random.default_rng(4)
+    menu = "\n".join(f"menu entry {i} of this site" for i in range(12))
+    for own in (1, 5, 40):
+        bodies = [" ".join(f"w{x}" for x in rng.integers(0, 5000, own)) for _ in range(200)]
+        pages = spark.createDataFrame([(i, f"{menu}\n{body}", "s") for i, body in enumerate(bodies)], "doc_id long, text string, source string")
+        assert dict(_rows(lines.drop_boilerplate(pages))) == dict(enumerate(bodies))
+
+
 def test_quality_measures_and_ablation(odd_docs):
     want = []
     for i, text in _rows(odd_docs):
