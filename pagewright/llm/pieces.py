@@ -5,10 +5,13 @@ from __future__ import annotations
 import heapq
 import os
 import re
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import count
 from typing import NamedTuple
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 import sentencepiece
@@ -18,9 +21,10 @@ from pyspark.sql import functions as F
 from pagewright.llm.frames import table
 
 SPACE = "▁"
-#: Spaces only begin a piece, so a path over the lattice of a text passes every start of such a part.
-PART = re.compile(r" *[^ ]+| +")
-CACHED_PARTS = 600_000
+#: Spaces only begin a piece, and line ends are pieces of their own, so every path over a text's lattice passes all starts of such parts.
+PART = re.compile(r" *[^ \n]+|\n| +")
+CACHED_PARTS = 500_000
+Piece = tuple[int, float, tuple[int, ...]]  # length in characters, score, ids
 SEGMENTED = """doc_id long, ids array<int>, score double, round_trip boolean,
     alternatives array<struct<score: double, changes: array<struct<at: int, replaced: int, ids: array<int>>>>>"""
 
@@ -61,32 +65,41 @@ class PieceModel:
                 self.byte_ids[int(piece[3:5], 16)], self.text[i] = i, bytes([int(piece[3:5], 16)])
             else:
                 piece = piece.replace(SPACE, " ")
-                if " " in piece.lstrip(" "):
-                    raise ValueError(f"a piece with a space inside: {piece!r}")
+                if " " in piece.lstrip(" ") or "\n" in piece[:-1] + piece[1:]:
+                    raise ValueError(f"a piece with a space or line end inside: {piece!r}")
                 self.plain[piece], self.text[i] = ((i,), -float(np.log(rank + 2))), piece.encode()
-        self.longest = max(map(len, self.plain))
+        self._automaton = ahocorasick.Automaton()
+        for piece, (ids, score) in self.plain.items():
+            self._automaton.add_word(piece, (len(piece), score, ids))
+        self._automaton.make_automaton()
         self.fallback = -float(np.log(len(order) + 2)) - 10
         self._parts: dict[str, Part] = {}
+        self._ranked: dict[str, list[Segmentation]] = {}
+
+    def _lattice(self, part: str) -> list[list[Piece]]:
+        """The pieces that end at each character. One without a piece of its own has its bytes."""
+        ending: list[list[Piece]] = [[] for _ in part]
+        for end, piece in self._automaton.iter(part):
+            ending[end].append(piece)
+        for end, pieces in enumerate(ending):
+            if not pieces or pieces[-1][0] > 1:  # the shortest comes last
+                raw = part[end].encode()
+                pieces.append((1, self.fallback * len(raw), tuple(self.byte_ids[x] for x in raw)))
+        return ending
 
     def forward(self, part: str) -> Part:
         """Viterbi over the lattice, keeping the score of the second best path beside the best one."""
-        get, longest = self.plain.get, self.longest
-        first, second, back = [0.0], [-np.inf], [(0, ())]
-        for b in range(1, len(part) + 1):
+        first, second, back = [0.0], [-np.inf], []
+        for end, pieces in enumerate(self._lattice(part), 1):
             best = next_best = -np.inf
-            for a in range(b - longest if b > longest else 0, b):
-                found = get(part[a:b])
-                if found is None:
-                    if a < b - 1:
-                        continue
-                    raw = part[a].encode()
-                    found = tuple(self.byte_ids[x] for x in raw), self.fallback * len(raw)
-                score = first[a] + found[1]
+            for piece in pieces:
+                length, gain, _ = piece
+                score = first[end - length] + gain
                 if score > best:
-                    next_best, best, step = best, score, (a, found[0])
+                    next_best, best, step = best, score, piece
                 elif score > next_best:
                     next_best = score
-                score = second[a] + found[1]
+                score = second[end - length] + gain
                 if score > next_best:
                     next_best = score
             first.append(best)
@@ -94,23 +107,18 @@ class PieceModel:
             back.append(step)
         ids, at = [], len(part)
         while at:
-            at, piece = back[at]
-            ids.append(piece)
-        return Part(first[-1], first[-1] - second[-1], np.array([i for piece in reversed(ids) for i in piece], np.int32).tobytes())
+            length, _, piece = back[at - 1]
+            ids.extend(reversed(piece))
+            at -= length
+        return Part(first[-1], first[-1] - second[-1], array("i", reversed(ids)).tobytes())
 
     def segment(self, part: str) -> list[Segmentation]:
         """The best segmentations, best first: backward A* search, with forward Viterbi scores as exact heuristics."""
-        ahead, edges = [0.0], [[]]
-        for b in range(1, len(part) + 1):
-            into = []
-            for a in range(max(0, b - self.longest), b):
-                if found := self.plain.get(part[a:b]):
-                    into.append((a, found[1], found[0]))
-                elif a == b - 1:
-                    raw = part[a].encode()
-                    into.append((a, self.fallback * len(raw), tuple(self.byte_ids[x] for x in raw)))
-            edges.append(into)
-            ahead.append(max(ahead[a] + score for a, score, _ in into))
+        if part in self._ranked:
+            return self._ranked[part]
+        ahead, lattice = [0.0], self._lattice(part)
+        for end, pieces in enumerate(lattice, 1):
+            ahead.append(max(ahead[end - length] + gain for length, gain, _ in pieces))
         order, out = count(), []
         heap = [(-ahead[-1], next(order), len(part), 0.0, None)]
         while heap and len(out) < self.best:
@@ -122,24 +130,27 @@ class PieceModel:
                     path = path[1]
                 out.append(Segmentation(-cost, tuple(ids)))
                 continue
-            for a, score, ids in edges[at]:
-                heapq.heappush(heap, (-(ahead[a] + score + behind), next(order), a, score + behind, (ids, path)))
+            for length, gain, ids in lattice[at - 1]:
+                heapq.heappush(heap, (-(ahead[at - length] + gain + behind), next(order), at - length, gain + behind, (ids, path)))
+        self._ranked[part] = out
         return out
 
     def encode(self, text: str) -> tuple[np.ndarray, list[tuple[float, list[Change]]]]:
         """Ids of the best segmentation; for each of the n best its score and its changes to those ids."""
-        if len(self._parts) > CACHED_PARTS:
-            self._parts.clear()
+        for cache in (self._parts, self._ranked):
+            if len(cache) > CACHED_PARTS:
+                cache.clear()
         cached, names = self._parts, PART.findall(" " + text)
         for name in {name for name in names if name not in cached}:
             cached[name] = self.forward(name)
         parts = [cached[name] for name in names]
         # Only the parts whose second best costs least can change in the n best.
         losses = np.fromiter([p.loss for p in parts], float, len(parts))
+        at = np.cumsum([0, *[len(p.ids) // 4 for p in parts]]).tolist()
         total, combined = sum([p.score for p in parts]), [(0.0, [])]
         for i in np.argsort(losses, kind="stable")[: self.best - 1].tolist():
             options = self.segment(names[i])
-            change = lambda k, i=i, options=options: Change(sum(len(p.ids) for p in parts[:i]) // 4, len(parts[i].ids) // 4, options[k].ids)
+            change = lambda k, i=i, options=options: Change(at[i], at[i + 1] - at[i], options[k].ids)
             more = [(lost + options[0].score - s.score, [*taken, change(k)] if k else taken) for lost, taken in combined for k, s in enumerate(options)]
             combined = heapq.nsmallest(self.best, more, key=lambda x: x[0])
         return np.frombuffer(b"".join([p.ids for p in parts]), np.int32), [(total - lost, sorted(taken)) for lost, taken in combined]
@@ -148,10 +159,17 @@ class PieceModel:
         return b"".join(map(self.text.__getitem__, ids))[1:].decode()
 
 
+@lru_cache(maxsize=1)
+def piece_model(model: bytes, best: int) -> PieceModel:
+    """Made once in a Python worker, so that later tasks find the parts of earlier ones."""
+    return PieceModel(model, best)
+
+
 def segment_texts(docs: DataFrame, model_path: str, best: int = 3, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """doc_id, ids, score, round_trip, alternatives for every row of docs.
 
-    `ids` are the pieces of the best segmentation, for a text with one space put before it; `round_trip`
+    `ids` are the pieces of the best segmentation by the scores of PieceModel, for a text with one space put
+    before it. For a BPE model they can differ from SentencePiece's own ids, which come from merges; `round_trip`
     tells that they decode to the text exactly. `alternatives` are the next best ones, as changes to
     `ids`: from index `at`, `replaced` ids give way to others. A null text counts as an empty one.
     Equal scores keep the order in which the search meets them, the same on every run.
@@ -160,7 +178,7 @@ def segment_texts(docs: DataFrame, model_path: str, best: int = 3, doc_id: str =
         model = file.read()
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pieces = PieceModel(model, best)
+        pieces = piece_model(model, best)
         for batch in batches:
             rows = []
             for i, value in zip(batch["doc_id"], batch["text"], strict=True):
