@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -23,7 +22,6 @@ BLOCK = 8192
 LEVEL = 6
 #: Only letters tell languages apart here: other ASCII characters become spaces.
 LETTERS = bytes(b if chr(b).isalpha() or b > 127 else 32 for b in range(256))
-A_LETTER = re.compile(r"[^\W\d_]")
 PREDICTION = StructType().add("lang", StringType()).add("margin", DoubleType())
 
 
@@ -65,7 +63,7 @@ def predict_language(text: Column, dictionaries: dict[str, bytes]) -> Column:
         ]
 
         def one(text: str | None) -> tuple[str, float]:
-            if not coders or not text or not A_LETTER.search(text):
+            if not coders or not text or not any(map(str.isalpha, text)):
                 return UNKNOWN, 0.0
             data = _plain(text)
             blocks = [data[i : i + BLOCK] for i in range(0, len(data), BLOCK)]

@@ -81,9 +81,10 @@ def _scanned(texts: pd.Series) -> Iterator[tuple[str, list[tuple[int, int, int]]
         size += len(block[-1])
         if size >= SCAN_BYTES or i == len(values) - 1:
             for raw, spans in zip(block, _spans(block), strict=True):
-                plain = raw.isascii() or not spans
-                chars = (lambda at: at) if plain else lambda at, raw=raw: len(raw[:at].decode())
-                yield raw.decode(), [(chars(a), k, chars(b)) for a, k, b in spans]
+                if spans and not raw.isascii():
+                    before = np.concatenate([[0], np.cumsum(np.frombuffer(raw, np.int8) >= -64)])  # characters that begin before each byte
+                    spans = [(int(before[a]), k, int(before[b])) for a, k, b in spans]
+                yield raw.decode(), spans
             block, size = [], 0
 
 

@@ -14,6 +14,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: A space and a white space after it: there, splitting at spaces would cut what belongs together.
 MERGING = tuple(" " + chr(c) for c in range(0x3001) if chr(c).isspace())
 CACHED_WORDS = 600_000
+#: The vocabulary's special token: this text in a document gives its id. The file of ranks leaves it out.
+SPECIAL_TEXT, SPECIAL_ID = "<|endoftext|>", 50256
 
 
 def default_ranks() -> str:
@@ -39,14 +41,14 @@ class WordCachingEncoder:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         if len(self._words) > CACHED_WORDS:
             self._words.clear()
+        special = np.array([SPECIAL_ID], "<u4").tobytes()
+        return [special.join(map(self._encode_plain, text.split(SPECIAL_TEXT))) for text in texts]
+
+    def _encode_plain(self, text: str) -> bytes:
+        if any(pair in text for pair in MERGING):
+            return self._ids(text)
         words = self._words
-        out = []
-        for text in texts:
-            if any(pair in text for pair in MERGING):
-                out.append(self._ids(text))
-                continue
-            first, *rest = text.split(" ")
-            for word in {word for word in rest if word not in words}:
-                words[word] = self._ids(" " + word)
-            out.append(self._ids(first) + b"".join(map(words.__getitem__, rest)))
-        return out
+        first, *rest = text.split(" ")
+        for word in {word for word in rest if word not in words}:
+            words[word] = self._ids(" " + word)
+        return self._ids(first) + b"".join(map(words.__getitem__, rest))

@@ -90,8 +90,7 @@ def test_balanced_parts_keep_clusters(spark):
 def test_packing_round_trip(odd_docs):
     tokenizers = pytest.importorskip("tokenizers")
     plain = tokenizers.Tokenizer.from_file(default_ranks().replace(".tiktoken", ".json"))
-    plain.encode_special_tokens = True
-    texts = [t for _, t in _rows(odd_docs)] + ["a \n b", "  x", "don't  \t", "<|endoftext|>", "中文 🙂"]
+    texts = [t for _, t in _rows(odd_docs)] + ["a \n b", "  x", "don't  \t", "<|endoftext|>", "a <|endoftext|>b <|endoftext|>", "中文 🙂"]
     encoded = WordCachingEncoder(read_ranks(default_ranks())).encode(texts)
     assert [np.frombuffer(e, "<u4").tolist() for e in encoded] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
 
@@ -116,7 +115,7 @@ def test_language_accuracy_and_rejection(spark):
     words = {"en": "the house and this that with from have".split(), "de": "das haus und nicht diese mit wird haben".split()}
     rng = np.random.default_rng(3)
     rows = [(i, " ".join(rng.choice(words[lang], 40)), lang) for i, lang in enumerate(["en", "de"] * 60)]
-    docs = spark.createDataFrame(rows + [(900, None, "en"), (901, "12 %", "en"), (902, "", None)], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame(rows + [(900, None, "en"), (901, "12 ²½ %", "en"), (902, "", None)], "doc_id long, text string, lang string")
     known = language.learn_languages(docs.where(language.learnable()))
     found = docs.withColumn("p", language.predict_language(F.col("text"), known)).withColumn("sure", language.confident(F.col("p"))).collect()
     assert all(r.p.lang == r.lang and r.sure and 0 <= r.p.margin <= 1 for r in found if r.doc_id < 900)
@@ -249,3 +248,19 @@ def test_sketches_never_tell_similar_sets_apart():
             found = near._paired(np.array([len(s) for s in sets]), [near._sketch(s) for s in sets], 80)
             assert found[:2].all() or 100 * both < 80 * union
             assert n < 64 or not found[2]
+
+
+def test_segmenting_a_table_keeps_every_row(odd_docs):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    with open(path, "rb") as file:
+        model = pieces.PieceModel(file.read(), 3)
+    got = pieces.segment_texts(odd_docs, path).collect()
+    assert sorted((r.doc_id, model.decode(r.ids)) for r in got) == sorted(_rows(odd_docs)) and all(r.round_trip for r in got)
+    for r in got:
+        for other in r.alternatives:
+            ids, moved = list(r.ids), 0
+            for c in other.changes:
+                ids[c["at"] + moved : c["at"] + moved + c.replaced] = c.ids
+                moved += len(c.ids) - c.replaced
+            assert other.score <= r.score and model.decode(ids) == model.decode(r.ids)
+    assert pieces.segment_texts(odd_docs.limit(0), path).count() == 0
