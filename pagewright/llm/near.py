@@ -177,10 +177,14 @@ def _promising(candidates: DataFrame, sketches: DataFrame, percent: int) -> Data
     ring = F.floor(F.log(F.col("n").cast("double")) / (np.log(100 / percent) * (1 + 1e-9))).cast("int")
     placed = _in_cells(members.join(sketches.select("id", "n"), "id").select("pivot", "id", ring.alias("ring")), centre=False)
 
-    def paired(group: pd.DataFrame) -> pd.DataFrame:
-        return group.loc[_paired(group["n"].to_numpy(), group["sketch"].tolist(), percent), ["pivot", "id"]]
+    def paired(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [ids[_paired(n, sketches.tolist(), percent)] for ids, n, sketches in zip(batch["ids"], batch["n"], batch["sketches"], strict=True)]
+            yield pd.DataFrame({"pivot": batch["pivot"].repeat([len(f) for f in found]).to_numpy(), "id": np.concatenate([np.empty(0, np.int64), *found])})
 
-    found = placed.join(sketches, "id").groupBy("pivot", "pair").applyInPandas(paired, "pivot long, id long")
+    # A group has two cells at most, so its lists are short; regions are many, and a batch holds many of them.
+    lists = [F.collect_list(c).alias(name) for c, name in (("id", "ids"), ("n", "n"), ("sketch", "sketches"))]
+    found = placed.join(sketches, "id").groupBy("pivot", "pair").agg(*lists).mapInPandas(paired, "pivot long, id long")
     return found.where("id <> pivot").distinct()
 
 
