@@ -11,9 +11,8 @@ import json
 import os
 import re
 from array import array
-from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from pathlib import Path
 
 import ahocorasick
@@ -24,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
 
-from pagewright.llm.frames import table
+from pagewright.llm.frames import Found, table
 from pagewright.llm.tokens import PATTERN
 
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -32,7 +31,6 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PART = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?=[{SPACE}][^{SPACE}])|[{SPACE}](?=[^{SPACE}])|[{SPACE}]+")
 #: Splits Latin text as the tokenizers library does. On later characters the two may know different versions of Unicode.
 WORD, LATIN_END = regex.compile(PATTERN), "\u0370"
-CACHED = 500_000
 NEVER = 1 << 62
 
 
@@ -59,11 +57,9 @@ class BytePairs:
             self._rank[pair] = rank
             self._made.setdefault(ids[left + right], (rank, *pair))
         self._automaton = ahocorasick.Automaton()
-        self._length: dict[int, int] = {}
         for token, i in ids.items():
             if i not in self._made or self._may_follow(*self._made[i][1:], self._made[i][0]):
-                self._automaton.add_word(token, (i, len(token)))
-                self._length[i] = len(token)
+                self._automaton.add_word(token, (i, len(token), Found(partial(self._may_follow, i))))
         self._automaton.make_automaton()
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self._special = {text: np.array([i], np.int32).tobytes() for text, i in special.items()}
@@ -74,9 +70,9 @@ class BytePairs:
             self._bytes[i] = bytes(map(byte.__getitem__, token))
         for text, i in special.items():
             self._bytes[i] = text.encode()
-        self._parts: dict[str, bytes] = {}  # ids of stretches of text
-        self._words: dict[str, bytes] = {}  # ids of words in byte letters
-        self._follow: defaultdict[int, dict[int, bool]] = defaultdict(dict)  # for each token, which others may follow it
+        self._parts = Found(self._encode_part)  # ids of stretches of text, and of the words in them
+        self._words = Found(self._encode_word)  # ids of words in byte letters
+        self._start = None, 0, dict.fromkeys(ids.values(), True)  # any token may begin a word
 
     def _may_follow(self, left: int, right: int, before: int = NEVER) -> bool:
         """Whether left and right stay apart when their joint text is encoded, up to merge number `before`.
@@ -100,46 +96,35 @@ class BytePairs:
                 return True
 
     def _encode_word(self, word: str) -> bytes:
-        follow, last, n = self._follow, [], 0  # last: the last token of the text up to each letter
-        for end, (token, length) in self._automaton.iter(word):
-            if end == n:
-                if length <= n:
-                    known = follow[last[n - length]]
-                    apart = known.get(token)
-                    if apart is None:
-                        apart = known[token] = self._may_follow(last[n - length], token)
-                    if not apart:
-                        continue
+        last, n = [self._start], 0  # last: for the text up to each letter its last token, with its length and what may follow it
+        for end, token in self._automaton.iter(word):
+            if end == n and last[n + 1 - token[1]][2][token[0]]:
                 last.append(token)
                 n += 1
         ids = []
         while n:
-            ids.append(last[n - 1])
-            n -= self._length[ids[-1]]
+            token, length, _ = last[n]
+            ids.append(token)
+            n -= length
         return array("i", reversed(ids)).tobytes()
 
-    def _split(self, part: str) -> list[str]:
-        """Words of the part, in byte letters."""
-        if max(part) < LATIN_END:
-            return [word.encode().decode("latin-1").translate(self._letters) for word in WORD.findall(part)]
-        return [word for word, _ in self._split_any(part)]
+    def _encode_part(self, part: str) -> bytes:
+        letters = part.removeprefix(" ")
+        if letters.isascii() and letters.isalpha():  # most parts are one plain word
+            return self._encode_word(part.replace(" ", self._letters[32]))
+        if max(part) >= LATIN_END:
+            return b"".join([self._words[word] for word, _ in self._split_any(part)])
+        words = [part] if letters.isalpha() else WORD.findall(part)
+        if len(words) > 1:
+            return b"".join(map(self._parts.__getitem__, words))
+        return self._encode_word(part.encode().decode("latin-1").translate(self._letters))
 
     def _encode_plain(self, text: str) -> bytes:
-        known, words, parts = self._parts, self._words, PART.findall(text)
-        for part in {part for part in parts if part not in known}:
-            ids = []
-            for word in self._split(part):
-                if word not in words:
-                    words[word] = self._encode_word(word)
-                ids.append(words[word])
-            known[part] = b"".join(ids)
-        return b"".join(map(known.__getitem__, parts))
+        return b"".join(map(self._parts.__getitem__, PART.findall(text)))
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of the text; a special token's own text gives its id."""
-        for cache in (self._parts, self._words):
-            if len(cache) > CACHED:
-                cache.clear()
+        self._parts, self._words = self._parts.renewed(), self._words.renewed()
         parts = self._special_text.split(text) if self._special_text else [text]
         return np.frombuffer(b"".join([self._special[part] if i % 2 else self._encode_plain(part) for i, part in enumerate(parts)]), np.int32)
 

@@ -18,6 +18,10 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 BATCH_ROWS = 1000
 
 
+#: Results that one generation of a cache holds.
+CACHED = 400_000
+
+
 def small_batches(spark: SparkSession) -> None:
     """Sets the session's Arrow batches to BATCH_ROWS, unless they are smaller."""
     name = "spark.sql.execution.arrow.maxRecordsPerBatch"
@@ -78,3 +82,22 @@ def free_name(df: DataFrame, name: str) -> str:
 def bound(value: Column, use) -> Column:
     """use(value) with value computed once a row, however often a lambda inside use reads it."""
     return F.transform(F.array(value), use)[0]
+
+
+class Found(dict):
+    """Keeps what `find` gives for each key that was asked for."""
+
+    def __init__(self, find: Callable, older: dict | None = None) -> None:
+        super().__init__()
+        self._find, self._older = find, older or {}
+
+    def __missing__(self, key):
+        value = self._older.get(key)
+        if value is None:
+            value = self._find(key)
+        self[key] = value
+        return value
+
+    def renewed(self) -> Found:
+        """Itself, or once it is full an empty one that takes over the keys asked for again."""
+        return self if len(self) <= CACHED else Found(self._find, dict(self))
