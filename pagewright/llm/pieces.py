@@ -18,12 +18,11 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagewright.llm.frames import table
+from pagewright.llm.frames import Found, table
 
 SPACE = "▁"
 #: Spaces only begin a piece, and line ends are pieces of their own, so every path over a text's lattice passes all starts of such parts.
 PART = re.compile(r" *[^ \n]+|\n| +")
-CACHED_PARTS = 500_000
 Piece = tuple[int, float, tuple[int, ...]]  # length in characters, score, ids
 SEGMENTED = """doc_id long, ids array<int>, score double, round_trip boolean,
     alternatives array<struct<score: double, changes: array<struct<at: int, replaced: int, ids: array<int>>>>>"""
@@ -73,8 +72,8 @@ class PieceModel:
             self._automaton.add_word(piece, (len(piece), score, ids))
         self._automaton.make_automaton()
         self.fallback = -float(np.log(len(order) + 2)) - 10
-        self._parts: dict[str, Part] = {}
-        self._ranked: dict[str, list[Segmentation]] = {}
+        self._single = {piece for piece in self.plain if len(piece) == 1}
+        self._parts, self._ranked = Found(self.forward), Found(self.segment)
 
     def _lattice(self, part: str) -> list[list[Piece]]:
         """The pieces that end at each character. One without a piece of its own has its bytes."""
@@ -90,21 +89,26 @@ class PieceModel:
     def forward(self, part: str) -> Part:
         """Viterbi over the lattice, keeping the score of the second best path beside the best one."""
         first, second, back = [0.0], [-np.inf], []
-        for end, pieces in enumerate(self._lattice(part), 1):
-            best = next_best = -np.inf
-            for piece in pieces:
-                length, gain, _ = piece
-                score = first[end - length] + gain
-                if score > best:
-                    next_best, best, step = best, score, piece
-                elif score > next_best:
-                    next_best = score
-                score = second[end - length] + gain
-                if score > next_best:
-                    next_best = score
-            first.append(best)
-            second.append(next_best)
-            back.append(step)
+        pieces = self._automaton.iter(part)
+        if not self._single.issuperset(part):
+            pieces = [(end, piece) for end, ending in enumerate(self._lattice(part)) for piece in ending]
+        best = next_best = -np.inf
+        for end, piece in pieces:
+            length, gain, _ = piece
+            before = end + 1 - length
+            score = first[before] + gain
+            if score > best:
+                next_best, best, step = best, score, piece
+            elif score > next_best:
+                next_best = score
+            score = second[before] + gain
+            if score > next_best:
+                next_best = score
+            if length == 1:  # the last piece that ends here
+                first.append(best)
+                second.append(next_best)
+                back.append(step)
+                best = next_best = -np.inf
         ids, at = [], len(part)
         while at:
             length, _, piece = back[at - 1]
@@ -114,8 +118,6 @@ class PieceModel:
 
     def segment(self, part: str) -> list[Segmentation]:
         """The best segmentations, best first: backward A* search, with forward Viterbi scores as exact heuristics."""
-        if part in self._ranked:
-            return self._ranked[part]
         ahead, lattice = [0.0], self._lattice(part)
         for end, pieces in enumerate(lattice, 1):
             ahead.append(max(ahead[end - length] + gain for length, gain, _ in pieces))
@@ -132,24 +134,19 @@ class PieceModel:
                 continue
             for length, gain, ids in lattice[at - 1]:
                 heapq.heappush(heap, (-(ahead[at - length] + gain + behind), next(order), at - length, gain + behind, (ids, path)))
-        self._ranked[part] = out
         return out
 
     def encode(self, text: str) -> tuple[np.ndarray, list[tuple[float, list[Change]]]]:
         """Ids of the best segmentation; for each of the n best its score and its changes to those ids."""
-        for cache in (self._parts, self._ranked):
-            if len(cache) > CACHED_PARTS:
-                cache.clear()
-        cached, names = self._parts, PART.findall(" " + text)
-        for name in {name for name in names if name not in cached}:
-            cached[name] = self.forward(name)
-        parts = [cached[name] for name in names]
+        self._parts, self._ranked = self._parts.renewed(), self._ranked.renewed()
+        names = PART.findall(" " + text)
+        parts = list(map(self._parts.__getitem__, names))
         # Only the parts whose second best costs least can change in the n best.
         losses = np.fromiter([p.loss for p in parts], float, len(parts))
         at = np.cumsum([0, *[len(p.ids) // 4 for p in parts]]).tolist()
         total, combined = sum([p.score for p in parts]), [(0.0, [])]
         for i in np.argsort(losses, kind="stable")[: self.best - 1].tolist():
-            options = self.segment(names[i])
+            options = self._ranked[names[i]]
             change = lambda k, i=i, options=options: Change(at[i], at[i + 1] - at[i], options[k].ids)
             more = [(lost + options[0].score - s.score, [*taken, change(k)] if k else taken) for lost, taken in combined for k, s in enumerate(options)]
             combined = heapq.nsmallest(self.best, more, key=lambda x: x[0])
