@@ -16,7 +16,7 @@ from pagewright.operators import kv as kv_ops
 from pagewright.operators import publish as pub
 from pagewright.operators import routing, search
 from pagewright.operators import throttle
-from pagewright.plans import access, build_reports, fleet, ingest, logins as login_reports, traffic
+from pagewright.plans import access, build_reports, fleet, ingest, logins as login_reports, path_groups, traffic
 from pagewright.session import scratch_path
 from pagewright.sources import tables
 
@@ -67,6 +67,10 @@ def top_not_found_paths(spark: SparkSession, d: str) -> DataFrame:
     return traffic.top_not_found_paths(_req(spark, d), _files(spark, d))
 
 
+def heavy_path_groups(spark: SparkSession, d: str) -> DataFrame:
+    return path_groups.heavy_path_groups(_req(spark, d))
+
+
 def trailing_slash_misses(spark: SparkSession, d: str) -> DataFrame:
     return traffic.trailing_slash_misses(_req(spark, d), _files(spark, d))
 
