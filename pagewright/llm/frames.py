@@ -98,6 +98,6 @@ class Found(dict):
         self[key] = value
         return value
 
-    def renewed(self) -> Found:
-        """Itself, or once it is full an empty one that takes over the keys asked for again."""
-        return self if len(self) <= CACHED else Found(self._find, dict(self))
+    def renewed(self, size: int = CACHED) -> Found:
+        """Itself, or once it has more than size keys an empty one that takes over those asked for again."""
+        return self if len(self) <= size else Found(self._find, dict(self))
