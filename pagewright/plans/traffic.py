@@ -8,6 +8,8 @@ hot page or a hot site only ever contributes one partial row per map task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -206,11 +208,16 @@ def request_sessions(requests: DataFrame, gap_us: int = SESSION_GAP_US) -> DataF
 
 
 def approx_distinct_clients(requests: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Requests and an HyperLogLog++ estimate of distinct clients per site and day."""
+    """Requests and a HyperLogLog estimate of distinct clients per site and day.
+
+    The sketch of a group with few clients is a short list, so many small sites need little memory.
+    """
     reqs = with_client(routing.distinct_requests(requests, "site_id", "ts", "forwarded_for", "peer"))
+    registers_log2 = math.ceil(2 * math.log2(1.04 / rsd))
+    # Sketches skip empty strings, which are clients too; their hashes are not.
     return reqs.groupBy("site_id", _day()).agg(
         F.count(F.lit(1)).alias("n_requests"),
-        F.approx_count_distinct("client", rsd).alias("est_clients"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("client"), registers_log2)).alias("est_clients"),
     )
 
 

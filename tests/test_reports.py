@@ -235,3 +235,10 @@ def test_throttle_final_state(logs):
         wrong = {t for t, a in by[(r.site_id, r.client)] if status[a] == 401}
         assert {_us(h) for h in r.history} <= wrong and len(r.history) <= 5
         assert (r.last_status != 200 or not r.history) and (r.last_status != 401 or _us(r.history[-1]) == _us(r.last_ts))
+
+
+def test_client_sketches_take_room_only_for_the_clients_they_hold(spark, logs):
+    plan = TR.approx_distinct_clients(logs["req"])._jdf.queryExecution().sparkPlan()
+    while "partial_hll" not in plan.simpleString(10_000) or "merge_hll" in plan.simpleString(10_000):
+        plan = plan.children().head()
+    assert plan.output().size() < 10
