@@ -49,3 +49,10 @@ def test_one_call_decides_many_clients():
     assert not state.exists and len(found) == len({r[0] for r in found}) == 300 * 8
     blocked = [r[2] for r in found if r[3] == BLOCKED]
     assert sorted(blocked) == sorted(clients * 3)
+
+
+def test_an_open_episode_of_each_client_goes_on_in_the_next_call():
+    calls = [(0, [_attempts("ab", range(1000, 1007))]), (1606, [_attempts("ab", range(1010, 1013), 100)]), (9000, [])]
+    state, found = _run("alerts", calls)
+    assert not state.exists
+    assert sorted(found) == [(5, "s", "a", 1005 * US, 5), (12, "s", "b", 1005 * US, 5)]
