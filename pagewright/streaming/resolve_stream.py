@@ -33,10 +33,12 @@ def distinct_stream(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
 
 def _batch_writer(files: DataFrame, resolved_sink: str, counts_sink: str | None):
     def write(batch: DataFrame, batch_id: int) -> None:
-        reqs = batch.select("request_id", "site_id", "ts", "path", "is_admin")
+        # The requests are read twice, for their paths and for the result; without a copy they would be deduplicated twice.
+        reqs = batch.select("request_id", "site_id", "ts", "path", "is_admin").persist()
         out = routing.attribute(reqs, files).select("request_id", "site_id", "ts", "status", "match_kind", "file")
         name = f"batch-{batch_id:010d}"
         out.write.mode("overwrite").parquet(posixpath.join(resolved_sink, name))
+        reqs.unpersist()
         if counts_sink is not None:
             resolved = batch.sparkSession.read.parquet(posixpath.join(resolved_sink, name))
             partial = resolved.groupBy("site_id", F.date_trunc("minute", "ts").alias("minute"), "match_kind").agg(
