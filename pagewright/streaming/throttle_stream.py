@@ -37,12 +37,15 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pagewright.functions.clients import client_key
 from pagewright.operators.throttle import BLOCKED, LIMIT, OK, US, WINDOW_S, WRONG, Limiter
+from pagewright.session import setting
 
 DELAY_S = 600
 # Slack of the received_at watermark, so rows arriving in order are never
 # treated as behind it.
 WATERMARK_SLACK_MS = 1000
 BUCKETS = 1024
+# Every partition keeps a state store that each micro-batch opens and commits, however few attempts it has.
+STATE_PARTITIONS = 24
 
 ATTEMPT = ["site_id", "client", "attempt_id", "ts_us", "password_ok"]
 
@@ -174,8 +177,13 @@ def throttle_stream(stream: DataFrame, limit: int = LIMIT, window_s: int = WINDO
 
 
 def run_to_parquet(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
-    """Start the stream into a Parquet sink; returns the StreamingQuery."""
+    """Start the stream into a Parquet sink; returns the StreamingQuery.
+
+    A new stream has STATE_PARTITIONS partitions, or the session's number if that is less; a restarted one keeps its own.
+    """
     writer = stream.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    partitions = int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    with setting(stream.sparkSession, "spark.sql.shuffle.partitions", str(min(partitions, STATE_PARTITIONS))):
+        return writer.start()

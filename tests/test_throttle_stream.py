@@ -1,8 +1,12 @@
 """The state function of the login stream, called as Spark calls it, for many clients at once."""
 
+import datetime
+
 import pandas as pd
 
 from pagewright.operators.throttle import BLOCKED, US
+from pagewright.session import setting
+from pagewright.sources import tables
 from pagewright.streaming import throttle_stream as ts
 
 
@@ -56,3 +60,13 @@ def test_an_open_episode_of_each_client_goes_on_in_the_next_call():
     state, found = _run("alerts", calls)
     assert not state.exists
     assert sorted(found) == [(5, "s", "a", 1005 * US, 5), (12, "s", "b", 1005 * US, 5)]
+
+
+def test_the_stream_keeps_few_state_stores(spark, tmp_path):
+    at = datetime.datetime(2026, 3, 2)
+    spark.createDataFrame([(1, "s", at, None, "a", False, at)], tables.LOGINS).write.parquet(f"{tmp_path}/in")
+    with setting(spark, "spark.sql.shuffle.partitions", "40"):
+        query = ts.run_to_parquet(ts.throttle_stream(spark.readStream.schema(tables.LOGINS).parquet(f"{tmp_path}/in")), f"{tmp_path}/out", f"{tmp_path}/state")
+        query.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    assert {p["stateOperators"][0]["numShufflePartitions"] for p in query.recentProgress if p["stateOperators"]} == {ts.STATE_PARTITIONS}
