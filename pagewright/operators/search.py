@@ -33,7 +33,10 @@ def build_index(pages: DataFrame) -> DataFrame:
 
     pages: site_id, path, title (plain text), text (HTML); one row for each path of a site.
     """
-    found = pages.select("site_id", "path", terms(F.col("title")).alias("title"), terms(plain_text(F.col("text"))).alias("body"))
+    # A page's terms take many times the room of its text, so pages are dealt to a fixed number of tasks, not by their size.
+    # The path comes first as Spark would leave out a repetition of the order by site and path, which pages may have.
+    n = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = pages.repartition(n, "path", "site_id").select("site_id", "path", terms(F.col("title")).alias("title"), terms(plain_text(F.col("text"))).alias("body"))
     marked = F.concat(
         F.transform(F.coalesce("title", F.array()), lambda t: F.struct(t.alias("term"), F.lit(1).alias("title"))),
         F.transform(F.coalesce("body", F.array()), lambda t: F.struct(t.alias("term"), F.lit(0).alias("title"))))

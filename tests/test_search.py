@@ -44,3 +44,8 @@ def test_only_published_pages_are_indexed(spark):
     got = {r.path: (r.title, r.text) for r in publish.Build(repo).texts().collect()}
     assert got["x.html"] == ("Untitled", 'kept <span class="badge">Untitled</span>')
     assert got["item-n.html"][0] == "<T>" and "<h1>&lt;T&gt;</h1>" in got["item-n.html"][1] and len(got) == 2
+
+
+def test_pages_are_dealt_to_all_tasks(spark):
+    pages = spark.createDataFrame([("s", f"{i}.html", "t", "x") for i in range(50)], "site_id string, path string, title string, text string")
+    assert search.build_index(pages).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
