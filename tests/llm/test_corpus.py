@@ -50,6 +50,16 @@ def test_repeats_equal_a_search_for_every_string(odd_docs):
     assert repeats.drop_repeats(odd_docs.limit(0)).count() == 0
 
 
+def test_few_stretches_stand_for_all_passages():
+    noise = np.random.default_rng(1).integers(97, 123, 20_000).astype(np.uint8)
+    for data, most in ((noise, len(noise) // 14), (np.full(9000, 45, np.uint8), 9000 // 31 + 1), (noise[:50], 1), (noise[:49], 0)):
+        anchor, first, last = repeats._anchors(data)
+        assert len(anchor) <= most and (last - first < 31).all()
+        assert [s for a, b in zip(first, last, strict=True) for s in range(a, b + 1)] == list(range(len(data) - 49))
+    whole, part = (dict(zip(f.tolist(), a.tolist(), strict=True)) for a, f, _ in map(repeats._anchors, (noise, noise[1000:2000])))
+    assert {f + 1000: a for f, a in part.items() if f}.items() <= whole.items()  # wherever a passage stands
+
+
 def test_shards_are_gapless_contiguous_and_even(odd_docs):
     rows = sorted(map(tuple, shards.balanced_shards(odd_docs, 3).select("doc_id", "size", "shard", "slot").collect()))
     assert [r[2] for r in rows] == sorted(r[2] for r in rows) and len(rows) == odd_docs.count()
