@@ -23,7 +23,8 @@ from pagewright.llm.frames import Found, table
 SPACE = "▁"
 #: Spaces only begin a piece, and line ends are pieces of their own, so every path over a text's lattice passes all starts of such parts.
 PART = re.compile(r" *[^ \n]+|\n| +")
-CACHED_PARTS = 250_000
+#: Parts are small and many; ranked lists take far more memory each, and few parts need one.
+CACHED_PARTS, CACHED_LISTS = 400_000, 25_000
 Piece = tuple[int, float, tuple[int, ...]]  # length in characters, score, ids
 SEGMENTED = """doc_id long, ids array<int>, score double, round_trip boolean,
     alternatives array<struct<score: double, changes: array<struct<at: int, replaced: int, ids: array<int>>>>>"""
@@ -139,7 +140,7 @@ class PieceModel:
 
     def encode(self, text: str) -> tuple[np.ndarray, list[tuple[float, list[Change]]]]:
         """Ids of the best segmentation; for each of the n best its score and its changes to those ids."""
-        self._parts, self._ranked = self._parts.renewed(CACHED_PARTS), self._ranked.renewed(CACHED_PARTS // 10)
+        self._parts, self._ranked = self._parts.renewed(CACHED_PARTS), self._ranked.renewed(CACHED_LISTS)
         names = PART.findall(" " + text)
         parts = list(map(self._parts.__getitem__, names))
         # Only the parts whose second best costs least can change in the n best.
